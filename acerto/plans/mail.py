@@ -215,7 +215,12 @@ def assert_unique(df: DataFrame, key: str, what: str) -> DataFrame:
 def intake(creditor_kept: DataFrame, ledger_valid: DataFrame, blocked: DataFrame, cases: DataFrame,
            profile: MailProfile = PROFILE, check: bool = True) -> DataFrame:
     """Eligible creditor items whose key the valid ledger lacks, with ``route``."""
-    elig = eligible(creditor_kept, blocked, profile)
+    return intake_of(eligible(creditor_kept, blocked, profile), ledger_valid, cases, profile, check)
+
+
+def intake_of(elig: DataFrame, ledger_valid: DataFrame, cases: DataFrame, profile: MailProfile = PROFILE,
+              check: bool = True) -> DataFrame:
+    """Intake from already eligible rows."""
     new = elig.join(key_set(ledger_valid, "chave", "_lk"), F.col("chave") == F.col("_lk"), "left_anti")
     routed = route_by_membership(new, judicial_ids(cases, profile.intake_judicial_lengths), "cpfcnpj")
     out = routed.select("chave", "cpfcnpj", "nome_razao_social", "numero_contrato", "parcela", "vencimento",
@@ -223,6 +228,16 @@ def intake(creditor_kept: DataFrame, ledger_valid: DataFrame, blocked: DataFrame
     return assert_unique(out, "chave", "mail intake") if check else out
 
 
+def aging_removed(creditor_kept: DataFrame, profile: MailProfile = PROFILE) -> DataFrame:
+    """Debtors whose open rows of allowed types never reach the aging threshold."""
+    as_of = lit_date(profile.as_of)
+    rows = creditor_kept.filter(F.coalesce((F.col("status_titulo") == profile.open_status)
+                                           & F.col("tipo_parcela").isin(*profile.types), F.lit(False)))
+    per = rows.groupBy("cpfcnpj").agg(F.max(days_overdue("vencimento", as_of)).alias("max_age"),
+                                      F.count(F.lit(1)).alias("rows"))
+    return per.filter(F.coalesce(F.col("max_age") < profile.min_aging_days, F.lit(True)))
+
+
 def funnel(creditor_kept: DataFrame, ledger_valid: DataFrame, blocked: DataFrame,
            profile: MailProfile = PROFILE) -> DataFrame:
     """Rows left after each eligibility step, computed in one aggregation."""
@@ -278,8 +293,13 @@ def snapshot_date(raw: DataFrame, fallback: dt.date | None = None) -> DataFrame:
 def returns(ledger_valid: DataFrame, creditor_kept: DataFrame, blocked: DataFrame, cases: DataFrame,
             settled: DataFrame, raw: DataFrame, profile: MailProfile = PROFILE) -> DataFrame:
     """Open ledger items in neither the eligible creditor rows nor the settlement."""
+    return returns_of(ledger_valid, eligible(creditor_kept, blocked, profile), cases, settled, raw, profile)
+
+
+def returns_of(ledger_valid: DataFrame, elig: DataFrame, cases: DataFrame, settled: DataFrame, raw: DataFrame,
+               profile: MailProfile = PROFILE) -> DataFrame:
+    """Returns from already eligible creditor rows."""
     opened = open_ledger(ledger_valid, profile)
-    elig = eligible(creditor_kept, blocked, profile)
     rest = (opened.join(key_set(elig, "chave", "_ek"), F.col("chave") == F.col("_ek"), "left_anti")
                   .join(key_set(settled, "chave", "_sk"), F.col("chave") == F.col("_sk"), "left_anti"))
     rest = rest.withColumn("cpfcnpj", digits("cpfcnpj_cliente"))
@@ -291,11 +311,11 @@ def returns(ledger_valid: DataFrame, creditor_kept: DataFrame, blocked: DataFram
         F.col("data_referencia").alias("data_devolucao"), F.lit(profile.return_status).alias("status"), "route")
 
 
-def returns_funnel(ledger_valid: DataFrame, creditor_kept: DataFrame, blocked: DataFrame, settled: DataFrame,
+def returns_funnel(ledger_valid: DataFrame, elig: DataFrame, settled: DataFrame,
                    profile: MailProfile = PROFILE) -> DataFrame:
     """Open ledger rows, after removing eligible creditor keys, after removing settled keys."""
     opened = open_ledger(ledger_valid, profile)
-    elig = key_set(eligible(creditor_kept, blocked, profile), "chave", "_ek").withColumn("_e", F.lit(True))
+    elig = key_set(elig, "chave", "_ek").withColumn("_e", F.lit(True))
     sett = key_set(settled, "chave", "_sk").withColumn("_s", F.lit(True))
     df = (opened.join(elig, F.col("chave") == F.col("_ek"), "left")
                 .join(sett, F.col("chave") == F.col("_sk"), "left"))
