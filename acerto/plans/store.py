@@ -28,14 +28,14 @@ from pyspark.sql.types import StructType
 from acerto.session import checkpoint_dir
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
@@ -43,7 +43,7 @@ def input_fingerprint(spark: SparkSession, paths: Iterable[str]) -> list:
     """Size and modification time of every input path (recursively for folders)."""
     out = []
     for path in paths:
-        fs, p = _fs(spark, path)
+        fs, p = filesystem(spark, path)
         if not fs.exists(p):
             out.append([path, None])
             continue
@@ -84,7 +84,7 @@ class StageStore:
 
     def read(self, stage: str) -> DataFrame:
         """Read a committed stage with the schema recorded at commit (empty outputs have no files)."""
-        fs, p = _fs(self.spark, f"{self.path(stage)}/_schema.json")
+        fs, p = filesystem(self.spark, f"{self.path(stage)}/_schema.json")
         stream = fs.open(p)
         try:
             text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -102,11 +102,11 @@ class StageStore:
             if partition_by:
                 w = w.partitionBy(partition_by)
             w.parquet(tmp)
-            fs, src = _fs(self.spark, tmp)
-            out = fs.create(_fs(self.spark, f"{tmp}/_schema.json")[1], True)
+            fs, src = filesystem(self.spark, tmp)
+            out = fs.create(filesystem(self.spark, f"{tmp}/_schema.json")[1], True)
             out.write(bytearray(self._stored_schema(df, partition_by).json().encode("utf-8")))
             out.close()
-            _, dst = _fs(self.spark, self.path(name))
+            _, dst = filesystem(self.spark, self.path(name))
             fs.mkdirs(dst.getParent())
             if not fs.rename(src, dst) and not self.done(name):
                 raise RuntimeError(f"could not commit stage {name} to {self.path(name)}")
@@ -123,7 +123,7 @@ class StageStore:
     def publish(self) -> str:
         """Mark this run as the current one; earlier runs stay on disk untouched."""
         marker = f"{self.root}/published/{int(time.time() * 1000):015d}-{self.key}"
-        fs, p = _fs(self.spark, marker)
+        fs, p = filesystem(self.spark, marker)
         if not fs.exists(p):
             fs.create(p, False).close()
         return marker
@@ -131,7 +131,7 @@ class StageStore:
 
 def current_run(spark: SparkSession, root: str) -> str | None:
     """Folder of the most recently published run under ``root``."""
-    fs, p = _fs(spark, f"{root.rstrip('/')}/published")
+    fs, p = filesystem(spark, f"{root.rstrip('/')}/published")
     if not fs.exists(p):
         return None
     names = sorted(st.getPath().getName() for st in fs.listStatus(p))
