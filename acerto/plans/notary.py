@@ -93,20 +93,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cols = {n: F.when(ok, squish(F.col("_f")[i])) for i, n in enumerate(FIELDS)}
     df = df.select("line_id", ok.alias("_ok"), *[c.alias(n) for n, c in cols.items()])
 
-    # Repair fields that slid into the creditor text, in this order: flag, tax id, fee.
-    credor = F.col("Credor")
-    flag_missing = F.coalesce(F.col("Intimado"), F.lit("")) == ""
-    flag, credor1 = _take_first(credor, _FLAG_WORD)
-    df = df.withColumn("Intimado", F.when(flag_missing & (flag != ""), flag).otherwise(F.col("Intimado"))) \
-           .withColumn("Credor", F.when(flag_missing & (flag != ""), credor1).otherwise(credor))
-    id_missing = F.coalesce(F.col("CpfCnpj"), F.lit("")) == ""
-    tax, credor2 = _take_first(F.col("Credor"), _TAX_ID)
-    df = df.withColumn("CpfCnpj", F.when(id_missing & (tax != ""), tax).otherwise(F.col("CpfCnpj"))) \
-           .withColumn("Credor", F.when(id_missing & (tax != ""), credor2).otherwise(F.col("Credor")))
-    fee_missing = F.coalesce(F.col("Custas"), F.lit("")) == ""
-    fee, credor3 = _take_first(F.col("Credor"), _AMOUNT)
-    df = df.withColumn("Custas", F.when(fee_missing & (fee != ""), fee).otherwise(F.col("Custas"))) \
-           .withColumn("Credor", F.when(fee_missing & (fee != ""), credor3).otherwise(F.col("Credor")))
+    # Repair fields that slid into the creditor text, in this order: flag, tax id, fee. Each decision is
+    # materialised before the field it tests is replaced.
+    for field, pattern in (("Intimado", _FLAG_WORD), ("CpfCnpj", _TAX_ID), ("Custas", _AMOUNT)):
+        found, rest = _take_first(F.col("Credor"), pattern)
+        take = (F.coalesce(F.col(field), F.lit("")) == "") & (found != "")
+        df = (df.withColumn("_take", F.coalesce(take, F.lit(False))).withColumn("_found", found)
+                .withColumn("Credor", F.when(F.col("_take"), rest).otherwise(F.col("Credor")))
+                .withColumn(field, F.when(F.col("_take"), F.col("_found")).otherwise(F.col(field)))
+                .drop("_take", "_found"))
 
     reason = F.when(~F.col("_ok"), "FORMATO_DESCONHECIDO").when(
         F.coalesce(F.col("Protocolo"), F.lit("")) == "", "PROTOCOLO_VAZIO")
