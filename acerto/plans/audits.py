@@ -15,6 +15,7 @@ from acerto.functions.text import digits, is_blank, norm, strip
 from acerto.operators import rules as R
 from acerto.operators.joins import key_set
 from acerto.plans import mail
+from acerto.session import share
 from acerto.sources.tables import Tables
 
 
@@ -242,8 +243,8 @@ def divergence_report(creditor: DataFrame, ledger: DataFrame, creditor_open: str
 
 def _mail_sides(spark: SparkSession, folder: str):
     t = Tables(spark, folder)
-    c = mail.kept(mail.treat_creditor(t.mail_feed))
-    lv = mail.valid_ledger(mail.treat_ledger(t.ledger_moves))
+    c = share(mail.kept(mail.treat_creditor(t.mail_feed)))
+    lv = share(mail.valid_ledger(mail.treat_ledger(t.ledger_moves)))
     return t, c, lv
 
 

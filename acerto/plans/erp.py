@@ -23,6 +23,7 @@ from acerto.operators.contacts import unpivot_contacts
 from acerto.operators.joins import key_set
 from acerto.plans import extracts
 from acerto.plans.mail import ledger_extract, reject_repeated, required_rules
+from acerto.session import share
 from acerto.sources.tables import Tables
 
 RECORD_FIELDS = ("CLIENTE", "CPF", "NUM_VENDA", "ID_PARCELA", "PARCELA", "VENCIMENTO", "VALOR_ORIGINAL",
@@ -230,9 +231,9 @@ class _Run:
         self.t = Tables(spark, folder)
         self.profile = profile
         self.flat = flatten_pages(self.t.erp_pages)
-        self.creditor = treat_creditor(self.flat)
+        self.creditor = share(treat_creditor(self.flat))
         self.ledger = treat_ledger(self.t.ledger_moves, profile)
-        self.ledger_valid = self.ledger.filter(R.is_valid())
+        self.ledger_valid = share(self.ledger.filter(R.is_valid()))
         self.receipts = prepare_receipts(self.t.erp_receipts)
 
     def judicial(self) -> DataFrame:

@@ -33,6 +33,7 @@ from acerto.operators import rules as R
 from acerto.operators.dedupe import count_within_key, rank_within_key
 from acerto.operators.joins import digit_ids, key_set
 from acerto.operators.routing import route_by_flag, route_by_membership
+from acerto.session import share
 from acerto.sources.tables import Tables
 
 
@@ -213,13 +214,19 @@ def assert_unique(df: DataFrame, key: str, what: str) -> DataFrame:
 
 
 def intake(creditor_kept: DataFrame, ledger_valid: DataFrame, blocked: DataFrame, cases: DataFrame,
-           profile: MailProfile = PROFILE, check: bool = True) -> DataFrame:
-    """Eligible creditor items whose key the valid ledger lacks, with ``route``."""
+           profile: MailProfile = PROFILE, check: bool = False) -> DataFrame:
+    """Eligible creditor items whose key the valid ledger lacks, with ``route``.
+
+    Keys are unique by construction (one kept row per key, and neither the
+    anti-join nor the routing join can repeat a row). ``check`` adds an
+    in-plan assertion that fails the job on a repeated key; runs check
+    their committed intake instead, which costs no extra shuffle.
+    """
     return intake_of(eligible(creditor_kept, blocked, profile), ledger_valid, cases, profile, check)
 
 
 def intake_of(elig: DataFrame, ledger_valid: DataFrame, cases: DataFrame, profile: MailProfile = PROFILE,
-              check: bool = True) -> DataFrame:
+              check: bool = False) -> DataFrame:
     """Intake from already eligible rows."""
     new = elig.join(key_set(ledger_valid, "chave", "_lk"), F.col("chave") == F.col("_lk"), "left_anti")
     routed = route_by_membership(new, judicial_ids(cases, profile.intake_judicial_lengths), "cpfcnpj")
@@ -347,7 +354,7 @@ def contacts(raw: DataFrame, intake_rows: DataFrame, profile: MailProfile = PROF
 def _inputs(spark: SparkSession, folder: str):
     t = Tables(spark, folder)
     treated = treat_creditor(t.mail_feed)
-    return t, kept(treated), valid_ledger(treat_ledger(t.ledger_moves))
+    return t, share(kept(treated)), share(valid_ledger(treat_ledger(t.ledger_moves)))
 
 
 def treat_creditor_job(spark: SparkSession, folder: str) -> DataFrame:

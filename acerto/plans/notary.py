@@ -24,6 +24,7 @@ from acerto.operators.aging import age_campaign
 from acerto.operators.dedupe import mask_priority
 from acerto.operators.joins import key_set
 from acerto.plans.mail import ledger_extract
+from acerto.session import share
 from acerto.sources.tables import Tables
 
 # Field names of a delivery, in file order, as written in the header line.
@@ -287,9 +288,9 @@ class _Run:
         self.t = Tables(spark, folder)
         self.profile = profile
         self.parsed = parse_lines(self.t.notary_lines)
-        self.creditor = treat_creditor(self.parsed, profile)
+        self.creditor = share(treat_creditor(self.parsed, profile))
         self.ledger = treat_ledger(self.t.ledger_moves, profile)
-        self.ledger_valid = self.ledger.filter(R.is_valid())
+        self.ledger_valid = share(self.ledger.filter(R.is_valid()))
         self.fees = prepare_fees(self.t.notary_fees)
 
     def pending(self) -> DataFrame:

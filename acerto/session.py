@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Adaptive execution re-plans joins from measured sizes (broadcast when the
 # small side really is small, sort-merge with skew splitting when not) and
@@ -34,3 +35,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return value
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     return jdir.get() if jdir.isDefined() else None
+
+
+def share(df: DataFrame) -> DataFrame:
+    """Keep a table that several branches of one plan read, so it is computed once.
+
+    Blocks spill to executor disk when memory is short and are rebuilt from
+    the lineage if an executor is lost.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acerto.session import share
+
 TABLES = ("mail_feed", "ledger_moves", "erp_pages", "erp_receipts", "notary_lines", "notary_fees",
           "judicial_cases", "blocked_debtors", "campaigns", "inbox_messages")
 
@@ -17,9 +19,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster
+    has cores (a small file, or one large row group) is spread round-robin
+    over all cores and kept in memory, so the per-row cleaning that follows
+    runs in parallel and the plan's branches share one read. Large inputs
+    already give many splits; they are left as plain scans, whose column
+    pruning and filter pushdown make re-reading them the cheapest option.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = share(df.repartition(cores))
+    return df
 
 
 class Tables:
@@ -28,8 +43,11 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.folder, name)
+        return self._read[name]

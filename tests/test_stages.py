@@ -57,7 +57,7 @@ def test_repeated_intake_key_fails_the_job(spark):
     c = mail.kept(mail.treat_creditor(raw))
     doubled = c.unionByName(c)
     with pytest.raises(Exception):
-        mail.intake(doubled, mail.valid_ledger(mail.treat_ledger(led)), blk, jud).collect()
+        mail.intake(doubled, mail.valid_ledger(mail.treat_ledger(led)), blk, jud, check=True).collect()
 
 
 def test_treat_keeps_first_and_quarantines(spark):
