@@ -309,3 +309,187 @@ BY_QUERY = {
     "snapshot_size_check": SNAPSHOT_SIZE_CHECK_SQL,
     "campaign_routing": CAMPAIGN_ROUTING_SQL,
 }
+
+
+def _phone(x: str) -> str:
+    d = f"coalesce({_digits(x)}, '')"
+    nc = f"(CASE WHEN length({d}) > 11 AND starts_with({d}, '55') THEN substr({d}, 3) ELSE {d} END)"
+    return f"regexp_replace({nc}, '^0', '')"
+
+
+# Cleaned phone of every snapshot line and phone column, with its validity.
+PHONE_CLEAN_SQL = f"""
+SELECT line_no, coluna, numero, length(numero) IN (10, 11) AS valido FROM (
+  SELECT line_no, 'tel_residencial' AS coluna, {_phone('tel_residencial')} AS numero FROM mail_feed
+  UNION ALL SELECT line_no, 'tel_comercial', {_phone('tel_comercial')} FROM mail_feed
+  UNION ALL SELECT line_no, 'tel_celular', {_phone('tel_celular')} FROM mail_feed)
+"""
+
+# Digits-only phones of every snapshot line and the first non-empty one.
+PRIMARY_PHONE_SQL = f"""
+SELECT line_no, {_digits('tel_residencial')} AS tel_residencial, {_digits('tel_comercial')} AS tel_comercial,
+       {_digits('tel_celular')} AS tel_celular,
+       coalesce(nullif({_digits('tel_residencial')}, ''), nullif({_digits('tel_comercial')}, ''),
+                nullif({_digits('tel_celular')}, '')) AS telefone_principal
+FROM mail_feed
+"""
+
+# Judicial or extrajudicial route of every snapshot line by the judicial list (11 or 14 digits).
+JUDICIAL_ROUTING_SQL = f"""
+WITH k AS (SELECT DISTINCT {_digits('cpf_cnpj')} AS id FROM judicial_cases
+           WHERE length({_digits('cpf_cnpj')}) IN (11, 14))
+SELECT line_no, {_digits('cpfcnpj_cliente')} AS cpfcnpj,
+       CASE WHEN length({_digits('cpfcnpj_cliente')}) > 0 AND {_digits('cpfcnpj_cliente')} IN (SELECT id FROM k)
+            THEN 'judicial' ELSE 'extrajudicial' END AS route
+FROM mail_feed
+"""
+
+# Ledger rows whose accent-free campaign label holds HORIZONTE SERRA and not JURIDICO.
+CAMPAIGN_FILTER_SQL = """
+SELECT m.movimentacoes_id, m.campanha_id FROM ledger_moves m JOIN campaigns c USING (campanha_id)
+WHERE contains(upper(strip_accents(trim(c.nome))), 'HORIZONTE SERRA')
+  AND NOT contains(upper(strip_accents(trim(c.nome))), 'JURIDICO')
+"""
+
+# One route per campaign for the first 100 campaigns by first movement.
+CAMPAIGN_SPLIT_DISTINCT_SQL = """
+WITH f AS (SELECT campanha_id, min(movimentacoes_id) AS first_id FROM ledger_moves GROUP BY campanha_id),
+r AS (SELECT campanha_id FROM f ORDER BY first_id, campanha_id LIMIT 100)
+SELECT m.movimentacoes_id, CASE WHEN r.campanha_id IS NOT NULL THEN 'camp_' || CAST(m.campanha_id AS VARCHAR) END AS route
+FROM ledger_moves m LEFT JOIN r USING (campanha_id)
+"""
+
+# Registration-date plausibility of every ledger row.
+DATE_RANGE_CHECK_SQL = f"""
+SELECT movimentacoes_id, {_date('data_cadastro', False)} AS data,
+       CASE WHEN {_date('data_cadastro', False)} IS NULL THEN NULL
+            WHEN year({_date('data_cadastro', False)}) NOT BETWEEN 1900 AND 2100 THEN 'DATA_FORA_DO_INTERVALO' END AS motivo
+FROM ledger_moves
+"""
+
+# Delivery date written in each message subject.
+SUBJECT_DATES_SQL = r"""
+SELECT message_id, CASE
+  WHEN regexp_matches(assunto, '(?i)do dia \d{1,2}/\d{1,2}/\d{4}')
+    THEN try_strptime(regexp_extract(assunto, '(?i)do dia (\d{1,2}/\d{1,2}/\d{4})', 1), '%d/%m/%Y')::DATE
+  WHEN regexp_matches(assunto, '\d{1,2}-\d{1,2}-\d{4}')
+    THEN try_strptime(regexp_extract(assunto, '(\d{1,2}-\d{1,2}-\d{4})', 1), '%d-%m-%Y')::DATE END AS data_assunto
+FROM inbox_messages
+"""
+
+# Text columns of the erp receipts with blank spellings as null.
+BLANK_NORMALIZE_SQL = ", ".join(
+    f"CASE WHEN {_blank(c)} THEN NULL ELSE {_strip(c)} END AS {c}"
+    for c in ("num_venda", "id_parcela", "honorario_baixado", "data_recebimento", "valor_recebido"))
+BLANK_NORMALIZE_SQL = f"SELECT {BLANK_NORMALIZE_SQL} FROM erp_receipts"
+
+# Distinct keys of the snapshot and the mail ledger, and on which side they are.
+KEY_DIFF_SQL = f"""
+WITH a AS (SELECT DISTINCT {_strip('numero_contrato')} || '-' || {_strip('parcela')} AS k FROM mail_feed
+           WHERE numero_contrato IS NOT NULL AND parcela IS NOT NULL),
+b AS (SELECT DISTINCT {_strip('parcela')} AS k FROM ledger_moves
+      WHERE upper({_strip('credor')}) = '{MAIL_CREDITOR}' AND parcela IS NOT NULL AND {_strip('parcela')} <> '')
+SELECT coalesce(a.k, b.k) AS chave,
+       CASE WHEN a.k IS NOT NULL AND b.k IS NOT NULL THEN 'both' WHEN a.k IS NOT NULL THEN 'only_a' ELSE 'only_b' END AS lado
+FROM a FULL OUTER JOIN b ON a.k = b.k
+"""
+
+# Campaign of the first ledger row holding each snapshot line's key.
+LOOKUP_FIRST_SQL = f"""
+WITH l AS (SELECT {_strip('parcela')} AS k, campanha_id,
+                  row_number() OVER (PARTITION BY {_strip('parcela')} ORDER BY movimentacoes_id) AS rn
+           FROM ledger_moves WHERE NOT {_blank('parcela')}),
+f AS (SELECT l.k, l.campanha_id, c.nome AS campanha FROM l LEFT JOIN campaigns c USING (campanha_id) WHERE rn = 1),
+m AS (SELECT line_no, CASE WHEN numero_contrato IS NULL OR parcela IS NULL THEN NULL
+                           ELSE {_strip('numero_contrato')} || '-' || {_strip('parcela')} END AS chave FROM mail_feed)
+SELECT m.line_no, m.chave, f.campanha_id, f.campanha, f.k IS NOT NULL AS matched FROM m LEFT JOIN f ON m.chave = f.k
+"""
+
+# Snapshot lines of debtors whose largest age reaches 90 days.
+AGED_DEBTORS_SQL = f"""
+WITH d AS (SELECT line_no, {_digits('cpfcnpj_cliente')} AS debtor, {_date('vencimento')} AS v FROM mail_feed),
+r AS (SELECT line_no, debtor, (DATE '2026-11-30' - v)::INTEGER AS age FROM d
+      WHERE v IS NOT NULL AND debtor IS NOT NULL AND length(debtor) > 0),
+m AS (SELECT debtor, max(age) AS max_age FROM r GROUP BY debtor HAVING max(age) >= 90)
+SELECT r.line_no, r.debtor, r.age, m.max_age FROM r JOIN m USING (debtor)
+"""
+
+# Debtors dropped by the aging rule or with an unreadable due date.
+REMOVED_DEBTORS_SQL = f"""
+WITH d AS (SELECT {_digits('cpfcnpj_cliente')} AS debtor, {_date('vencimento')} AS v FROM mail_feed),
+g AS (SELECT debtor, max((DATE '2026-11-30' - v)::INTEGER) AS max_age, count(*) FILTER (WHERE v IS NULL) AS bad_dates
+      FROM d WHERE debtor IS NOT NULL AND length(debtor) > 0 GROUP BY debtor)
+SELECT debtor, max_age, bad_dates, coalesce(max_age < 90, true) AS removed FROM g
+WHERE coalesce(max_age < 90, true) OR bad_dates > 0
+"""
+
+# Receipt keys that would repeat settlement rows.
+RECEIPT_FANOUT_SQL = f"""
+SELECT chave, count(*) AS receipts, count(DISTINCT (data_recebimento, valor_recebido)) AS distinct_receipts,
+       sum(valor_recebido)::DECIMAL(18,2) AS total_recebido
+FROM ({ERP_PREPARE_RECEIPTS_SQL}) WHERE chave IS NOT NULL GROUP BY chave HAVING count(*) >= 2
+"""
+
+# Mail ledger extract with campaign labels.
+LEDGER_EXTRACT_SQL = f"""
+SELECT m.movimentacoes_id, m.campanha_id, c.nome AS campanha, m.cpfcnpj_cliente, m.parcela, m.vencimento, m.valor,
+       m.status_titulo
+FROM ledger_moves m LEFT JOIN campaigns c USING (campanha_id)
+WHERE upper({_strip('m.credor')}) = '{MAIL_CREDITOR}' AND m.status_mov IN (0, 1)
+  AND upper({_strip('m.origem')}) IN ('C', 'I')
+"""
+
+# Every snapshot amount in the four money dialects.
+MONEY_DIALECTS_SQL = f"""
+WITH b AS (SELECT line_no, valor, regexp_replace(replace(valor, 'R$', ''), '{_WS}', '', 'g') AS t FROM mail_feed)
+SELECT line_no, {_money('valor')} AS lenient,
+       round(TRY_CAST(CASE WHEN contains(t, ',') THEN replace(replace(t, '.', ''), ',', '.')
+                           WHEN length(t) - length(replace(t, '.', '')) >= 2 THEN NULL ELSE t END
+                      AS DECIMAL(38,12)), 2)::DECIMAL(18,2) AS strict,
+       CASE WHEN valor IS NULL THEN NULL ELSE coalesce(
+         round(TRY_CAST(CASE WHEN contains(regexp_replace(t, '[^0-9,.\\-]', '', 'g'), ',')
+                             THEN replace(replace(regexp_replace(t, '[^0-9,.\\-]', '', 'g'), '.', ''), ',', '.')
+                             WHEN length(regexp_replace(t, '[^0-9,.\\-]', '', 'g'))
+                                  - length(replace(regexp_replace(t, '[^0-9,.\\-]', '', 'g'), '.', '')) >= 2 THEN '0'
+                             ELSE regexp_replace(t, '[^0-9,.\\-]', '', 'g') END AS DECIMAL(38,12)), 2)::DECIMAL(18,2),
+         0::DECIMAL(18,2)) END AS zero,
+       {_fees('valor')} AS fees
+FROM b
+"""
+
+# Every snapshot line whose key repeats among lines without reasons.
+MAIL_DUPLICATE_REPORT_SQL = f"""
+WITH c AS (SELECT line_no, chave FROM ({MAIL_TREAT_CREDITOR_SQL}) WHERE len(reasons) = 0),
+g AS (SELECT chave, count(*) AS dup_count, min(line_no) AS first_line FROM c GROUP BY chave HAVING count(*) >= 2)
+SELECT c.line_no, c.chave, g.dup_count, g.first_line, c.line_no = g.first_line AS kept FROM c JOIN g USING (chave)
+"""
+
+# First mail intake keys found in the valid ledger, and how many more there are.
+OFFENDER_SUMMARY_SQL = f"""
+WITH o AS (SELECT DISTINCT chave FROM ({MAIL_TREAT_CREDITOR_SQL}) WHERE outcome = 'kept'
+           AND chave IN (SELECT chave FROM ({MAIL_TREAT_LEDGER_SQL}) WHERE outcome = 'valid'))
+SELECT (SELECT count(*) FROM o) AS total,
+       coalesce((SELECT string_agg(chave, ', ' ORDER BY chave) FROM (SELECT chave FROM o ORDER BY chave LIMIT 5)), '')
+         AS primeiros,
+       greatest((SELECT count(*) FROM o) - 5, 0) AS mais
+"""
+
+BY_QUERY.update({
+    "phone_clean": PHONE_CLEAN_SQL,
+    "primary_phone": PRIMARY_PHONE_SQL,
+    "judicial_routing": JUDICIAL_ROUTING_SQL,
+    "campaign_filter": CAMPAIGN_FILTER_SQL,
+    "campaign_split_distinct": CAMPAIGN_SPLIT_DISTINCT_SQL,
+    "date_range_check": DATE_RANGE_CHECK_SQL,
+    "subject_dates": SUBJECT_DATES_SQL,
+    "blank_normalize": BLANK_NORMALIZE_SQL,
+    "key_diff": KEY_DIFF_SQL,
+    "lookup_first": LOOKUP_FIRST_SQL,
+    "aged_debtors": AGED_DEBTORS_SQL,
+    "removed_debtors": REMOVED_DEBTORS_SQL,
+    "receipt_fanout": RECEIPT_FANOUT_SQL,
+    "ledger_extract": LEDGER_EXTRACT_SQL,
+    "money_dialects": MONEY_DIALECTS_SQL,
+    "mail_duplicate_report": MAIL_DUPLICATE_REPORT_SQL,
+    "offender_summary": OFFENDER_SUMMARY_SQL,
+})
