@@ -493,3 +493,233 @@ BY_QUERY.update({
     "mail_duplicate_report": MAIL_DUPLICATE_REPORT_SQL,
     "offender_summary": OFFENDER_SUMMARY_SQL,
 })
+
+
+_ERP_FIELDS = ("CLIENTE", "CPF", "NUM_VENDA", "ID_PARCELA", "PARCELA", "VENCIMENTO", "VALOR_ORIGINAL",
+               "VALOR_ATUALIZADO", "TIPO_PAGTO", "NOME_EMPREENDIMENTO", "CNPJ_EMPREENDIMENTO", "DSC_SIT_VENDA",
+               "TELEFONE", "EMAIL")
+ERP_CREDITOR = "HORIZONTE SERRA OBRAS LTDA"
+
+# One text row per creditor record of the landed erp responses.
+ERP_FLATTEN_PAGES_SQL = f"""
+WITH p AS (SELECT page_id, body, CASE WHEN json_valid(body) THEN json_type(body::JSON) END AS jt FROM erp_pages),
+arr AS (SELECT page_id, unnest(range(json_array_length(body::JSON)::BIGINT)) AS pos, body FROM p WHERE jt = 'ARRAY'),
+el AS (SELECT page_id, pos, json_extract(body::JSON, '$[' || pos || ']') AS e FROM arr
+       UNION ALL
+       SELECT page_id, 0, body::JSON FROM p WHERE jt = 'OBJECT' AND json_exists(body::JSON, '$.NUM_VENDA'))
+SELECT page_id, pos::INTEGER AS pos,
+       {", ".join(f"json_extract_string(e, '$.{f}') AS {f.lower()}" for f in _ERP_FIELDS)}
+FROM el WHERE json_type(e) = 'OBJECT'
+"""
+
+# Keyed erp creditor records with reasons.
+ERP_TREAT_CREDITOR_SQL = f"""
+WITH f AS ({ERP_FLATTEN_PAGES_SQL}),
+b AS (SELECT page_id, pos,
+             CASE WHEN {_blank('num_venda')} OR {_blank('id_parcela')} THEN NULL
+                  ELSE {_strip('num_venda')} || '-' || {_strip('id_parcela')} END AS chave,
+             {_strip('cpf')} AS cpfcnpj, upper({_strip('dsc_sit_venda')}) AS status_titulo,
+             {_strip('tipo_pagto')} AS tipo_pagto,
+             CASE WHEN regexp_full_match(substr(vencimento, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                  THEN try_strptime(substr(vencimento, 1, 10), '%Y-%m-%d')::DATE END AS vencimento,
+             {_money('valor_original')} AS valor,
+             list_filter([CASE WHEN {_blank('num_venda')} OR {_blank('id_parcela')} THEN 'CHAVE_VAZIA' END,
+                          CASE WHEN {_blank('cpf')} THEN 'CPFCNPJ_VAZIO' END], lambda x: x IS NOT NULL) AS r0
+      FROM f),
+d AS (SELECT chave, count(*) AS n FROM b WHERE len(r0) = 0 GROUP BY chave)
+SELECT b.page_id, b.pos, b.chave, b.cpfcnpj, b.status_titulo, b.tipo_pagto, b.vencimento, b.valor,
+       CASE WHEN len(b.r0) > 0 OR d.n >= 2 THEN 'invalid' ELSE 'valid' END AS outcome,
+       CASE WHEN len(b.r0) = 0 AND d.n >= 2 THEN ['CHAVE_DUPLICADA'] ELSE b.r0 END AS reasons
+FROM b LEFT JOIN d ON b.chave = d.chave AND len(b.r0) = 0
+"""
+
+# erp ledger extract with the strict numeric key and required fields.
+ERP_TREAT_LEDGER_SQL = f"""
+WITH b AS (
+  SELECT movimentacoes_id, {_strip('parcela')} AS chave, upper({_strip('status_titulo')}) AS status_titulo, campanha_id,
+         list_filter([
+           CASE WHEN {_blank('parcela')} THEN 'CHAVE_VAZIA'
+                WHEN NOT coalesce(regexp_full_match({_strip('parcela')}, '[0-9]{{3,}}-[0-9]{{2,}}'), false)
+                THEN 'CHAVE_FORMATO_INVALIDO' END,
+           CASE WHEN {_blank('cpfcnpj_cliente')} THEN 'VAZIO_CPFCNPJ_CLIENTE' END,
+           CASE WHEN {_blank('numero_contrato')} THEN 'VAZIO_NUMERO_CONTRATO' END,
+           CASE WHEN {_blank('parcela')} THEN 'VAZIO_PARCELA' END,
+           CASE WHEN {_blank('vencimento')} THEN 'VAZIO_VENCIMENTO' END,
+           CASE WHEN {_blank('valor')} THEN 'VAZIO_VALOR' END], lambda x: x IS NOT NULL) AS r0
+  FROM ledger_moves
+  WHERE upper({_strip('credor')}) = '{ERP_CREDITOR}' AND status_mov IN (0, 1) AND upper({_strip('origem')}) IN ('C', 'I')),
+d AS (SELECT chave, count(*) AS n FROM b WHERE len(r0) = 0 GROUP BY chave)
+SELECT b.movimentacoes_id, b.chave, b.status_titulo, b.campanha_id,
+       CASE WHEN len(b.r0) > 0 OR d.n >= 2 THEN 'invalid' ELSE 'valid' END AS outcome,
+       CASE WHEN len(b.r0) = 0 AND d.n >= 2 THEN ['CHAVE_DUPLICADA'] ELSE b.r0 END AS reasons
+FROM b LEFT JOIN d ON b.chave = d.chave AND len(b.r0) = 0
+"""
+
+# erp creditor items the ledger lacks, minus excluded payment types, routed by the judicial list.
+ERP_INTAKE_SQL = f"""
+WITH c AS (SELECT * FROM ({ERP_TREAT_CREDITOR_SQL}) WHERE outcome = 'valid'
+           AND coalesce(upper(tipo_pagto) NOT IN ('PERMUTA', 'FINANCIAMENTO FIXO'), true)),
+f AS ({ERP_FLATTEN_PAGES_SQL}),
+l AS (SELECT chave FROM ({ERP_TREAT_LEDGER_SQL}) WHERE outcome = 'valid' AND chave IS NOT NULL),
+j AS (SELECT cpfcnpj FROM ({JUDICIAL_EXTRACT_SQL}))
+SELECT c.chave, c.cpfcnpj, {_strip('f.cliente')} AS nome, {_strip('f.num_venda')} AS numero_contrato,
+       {_strip('f.parcela')} AS observacao_parcela, c.vencimento, c.valor, c.tipo_pagto,
+       CASE WHEN length({_digits('c.cpfcnpj')}) > 0 AND {_digits('c.cpfcnpj')} IN (SELECT cpfcnpj FROM j)
+            THEN 'judicial' ELSE 'extrajudicial' END AS route
+FROM c JOIN f USING (page_id, pos)
+WHERE c.chave NOT IN (SELECT chave FROM l)
+"""
+
+_ERP_LEDGER_VALID = f"""
+SELECT t.*, m.cpfcnpj_cliente, m.valor AS valor_raw, m.vencimento AS vencimento_raw
+FROM ({ERP_TREAT_LEDGER_SQL}) t JOIN ledger_moves m USING (movimentacoes_id) WHERE t.outcome = 'valid'
+"""
+
+# Open settlement-campaign erp items the creditor no longer lists, minus agreements, with receipts.
+ERP_SETTLEMENT_SQL = f"""
+WITH l AS (SELECT * FROM ({_ERP_LEDGER_VALID}) WHERE campanha_id = 41 AND status_titulo = 'ABERTO'),
+c AS (SELECT chave FROM ({ERP_TREAT_CREDITOR_SQL}) WHERE chave IS NOT NULL),
+a AS (SELECT cpfcnpj FROM ({OPEN_AGREEMENTS_SQL})),
+r AS (SELECT * FROM ({ERP_PREPARE_RECEIPTS_SQL}) WHERE chave IS NOT NULL),
+rest AS (SELECT * FROM l WHERE chave NOT IN (SELECT chave FROM c)
+         AND {_digits('cpfcnpj_cliente')} NOT IN (SELECT cpfcnpj FROM a))
+SELECT rest.movimentacoes_id, rest.chave, {_digits('rest.cpfcnpj_cliente')} AS cpfcnpj, {_money('rest.valor_raw')} AS valor,
+       '2' AS status_acordo, r.data_recebimento, r.valor_recebido,
+       r.data_recebimento IS NOT NULL AND r.valor_recebido IS NOT NULL AS com_recebimento
+FROM rest LEFT JOIN r ON rest.chave = r.chave
+"""
+
+# Open erp campaign items the creditor does not list as open and that have no receipt.
+ERP_RETURNS_SQL = f"""
+WITH l AS (SELECT v.* FROM ({_ERP_LEDGER_VALID}) v JOIN campaigns c USING (campanha_id)
+           WHERE v.status_titulo IN ('ABERTO', 'EM ABERTO', 'VENCIDO', 'A VENCER')
+             AND contains(upper(strip_accents(c.nome)), 'HORIZONTE SERRA')),
+c AS (SELECT chave FROM ({ERP_TREAT_CREDITOR_SQL}) WHERE outcome = 'valid' AND chave IS NOT NULL
+      AND status_titulo IN ('ABERTO', 'EM ABERTO', 'VENCIDO', 'A VENCER')),
+r AS (SELECT chave FROM ({ERP_PREPARE_RECEIPTS_SQL}) WHERE chave IS NOT NULL),
+j AS (SELECT cpfcnpj FROM ({JUDICIAL_EXTRACT_SQL}) WHERE length(cpfcnpj) IN (11, 14))
+SELECT movimentacoes_id, chave, {_digits('cpfcnpj_cliente')} AS cpfcnpj, {_date('vencimento_raw')} AS vencimento,
+       {_money('valor_raw')} AS valor, '98' AS status, DATE '2026-11-30' AS data_devolucao,
+       CASE WHEN {_digits('cpfcnpj_cliente')} IN (SELECT cpfcnpj FROM j) THEN 'judicial' ELSE 'extrajudicial' END AS route
+FROM l WHERE chave NOT IN (SELECT chave FROM c) AND chave NOT IN (SELECT chave FROM r)
+"""
+
+# erp records whose due date lies between 2017-01-01 and as_of minus six days.
+ERP_DUE_WINDOW_SQL = f"""
+SELECT page_id, pos, d AS vencimento FROM (
+  SELECT page_id, pos, CASE WHEN regexp_full_match(substr(vencimento, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                            THEN try_strptime(substr(vencimento, 1, 10), '%Y-%m-%d')::DATE END AS d
+  FROM ({ERP_FLATTEN_PAGES_SQL}))
+WHERE d BETWEEN DATE '2017-01-01' AND DATE '2026-11-30' - INTERVAL 6 DAY
+"""
+
+NOTARY_CREDITOR = "2 OFICIO DE PROTESTO DE LAGOA CLARA"
+
+# Notary ledger extract with every key and due-date reason.
+NOTARY_TREAT_LEDGER_SQL = f"""
+WITH b AS (
+  SELECT movimentacoes_id, {_strip('parcela')} AS chave, vencimento AS vencimento_raw, {_strip('vencimento')} AS v,
+         status_titulo, campanha_id, {_blank('parcela')} AS kb, {_blank('vencimento')} AS vb
+  FROM ledger_moves
+  WHERE upper({_strip('credor')}) = '{NOTARY_CREDITOR}' AND status_mov IN (0, 1) AND upper({_strip('origem')}) IN ('C', 'I')),
+p AS (SELECT *, CASE WHEN regexp_full_match(v, '\\d{{2}}/\\d{{2}}/\\d{{4}}([ T]\\d{{1,2}}:\\d{{2}}(:\\d{{2}})?)?')
+                     THEN try_strptime(substr(v, 1, 10), '%d/%m/%Y')::DATE
+                     WHEN regexp_full_match(v, '\\d{{4}}-\\d{{2}}-\\d{{2}}([ T]\\d{{1,2}}:\\d{{2}}(:\\d{{2}})?)?')
+                     THEN try_strptime(substr(v, 1, 10), '%Y-%m-%d')::DATE END AS d FROM b),
+r AS (SELECT *, list_filter([
+        CASE WHEN kb THEN 'CHAVE_VAZIA' END,
+        CASE WHEN contains(chave, ',') THEN 'CHAVE_COM_VIRGULA' END,
+        CASE WHEN regexp_matches(chave, '^\\d{{1,2}}/') THEN 'CHAVE_FORMATO_DATA' END,
+        CASE WHEN contains(chave, '-') THEN 'CHAVE_COM_HIFEN' END,
+        CASE WHEN regexp_full_match(chave, '\\d') THEN 'CHAVE_UM_DIGITO' END,
+        CASE WHEN vb THEN 'VENCIMENTO_VAZIO' END,
+        CASE WHEN NOT vb AND d IS NULL THEN 'VENCIMENTO_FORMATO' END,
+        CASE WHEN NOT vb AND d IS NOT NULL AND year(d) < 1900 THEN 'VENCIMENTO_ANO' END], lambda x: x IS NOT NULL) AS reasons
+      FROM p)
+SELECT movimentacoes_id, chave, vencimento_raw, CASE WHEN year(d) >= 1900 THEN d END AS vencimento, status_titulo,
+       campanha_id, CASE WHEN len(reasons) = 0 THEN 'valid' ELSE 'invalid' END AS outcome, reasons
+FROM r
+"""
+
+# Open mail ledger items in neither the eligible creditor rows nor the settlement.
+MAIL_RETURNS_SQL = f"""
+WITH c AS (SELECT * FROM ({MAIL_TREAT_CREDITOR_SQL}) WHERE outcome = 'kept'),
+st AS (SELECT * FROM c WHERE status_titulo = 'EM ABERTO' AND tipo_parcela IN ('PROSOLUTO', 'ITBI', 'EVOLUCAO DE OBRA')),
+aged AS (SELECT cpfcnpj FROM st GROUP BY cpfcnpj HAVING max(DATE '2026-11-30' - vencimento) >= 90),
+blk AS (SELECT DISTINCT {_digits('documento')} AS id FROM blocked_debtors WHERE length({_digits('documento')}) > 0),
+e AS (SELECT chave FROM st WHERE cpfcnpj IN (SELECT cpfcnpj FROM aged) AND cpfcnpj NOT IN (SELECT id FROM blk)),
+s AS (SELECT chave FROM ({MAIL_SETTLEMENT_SQL})),
+l AS (SELECT t.movimentacoes_id, t.chave, t.vencimento, m.cpfcnpj_cliente, m.nome_razao_social, m.valor, m.tipo_parcela
+      FROM ({MAIL_TREAT_LEDGER_SQL}) t JOIN ledger_moves m USING (movimentacoes_id)
+      WHERE t.outcome = 'valid' AND upper({_strip('t.status_titulo')}) IN ('ABERTO', 'EM ABERTO')),
+jud AS (SELECT DISTINCT {_digits('cpf_cnpj')} AS id FROM judicial_cases WHERE length({_digits('cpf_cnpj')}) IN (11, 14)),
+dt AS (SELECT coalesce((SELECT {_date('data_base', False)} FROM mail_feed WHERE {_date('data_base', False)} IS NOT NULL
+                        ORDER BY line_no LIMIT 1), DATE '2026-11-30') AS d)
+SELECT l.chave, {_digits('l.cpfcnpj_cliente')} AS cpfcnpj, {_strip('l.nome_razao_social')} AS nome_razao_social,
+       l.vencimento, {_money('l.valor')} AS valor, {_strip('l.tipo_parcela')} AS tipo_parcela,
+       (SELECT d FROM dt) AS data_devolucao, '98' AS status,
+       CASE WHEN {_digits('l.cpfcnpj_cliente')} IN (SELECT id FROM jud) THEN 'judicial' ELSE 'extrajudicial' END AS route
+FROM l WHERE l.chave NOT IN (SELECT chave FROM e) AND l.chave NOT IN (SELECT chave FROM s)
+"""
+
+# Rows left after each eligibility step of the mail intake.
+MAIL_INTAKE_FUNNEL_SQL = f"""
+WITH c AS (SELECT * FROM ({MAIL_TREAT_CREDITOR_SQL}) WHERE outcome = 'kept'),
+s2 AS (SELECT * FROM c WHERE status_titulo = 'EM ABERTO'),
+s3 AS (SELECT * FROM s2 WHERE tipo_parcela IN ('PROSOLUTO', 'ITBI', 'EVOLUCAO DE OBRA')),
+aged AS (SELECT cpfcnpj FROM s3 GROUP BY cpfcnpj HAVING max(DATE '2026-11-30' - vencimento) >= 90),
+s4 AS (SELECT * FROM s3 WHERE cpfcnpj IN (SELECT cpfcnpj FROM aged)),
+s5 AS (SELECT * FROM s4 WHERE cpfcnpj NOT IN (SELECT DISTINCT {_digits('documento')} FROM blocked_debtors
+                                              WHERE length({_digits('documento')}) > 0)),
+s6 AS (SELECT * FROM s5 WHERE chave NOT IN (SELECT chave FROM ({MAIL_TREAT_LEDGER_SQL}) WHERE outcome = 'valid'
+                                            AND chave IS NOT NULL)),
+n AS (SELECT 1 AS step, 'all' AS name, (SELECT count(*) FROM c) AS rows
+      UNION ALL SELECT 2, 'status', (SELECT count(*) FROM s2) UNION ALL SELECT 3, 'type', (SELECT count(*) FROM s3)
+      UNION ALL SELECT 4, 'aging', (SELECT count(*) FROM s4) UNION ALL SELECT 5, 'blocklist', (SELECT count(*) FROM s5)
+      UNION ALL SELECT 6, 'not_in_ledger', (SELECT count(*) FROM s6))
+SELECT step::INTEGER AS step, name, rows,
+       CASE WHEN (SELECT count(*) FROM c) > 0 THEN rows / (SELECT count(*) FROM c) ELSE 0.0 END AS rate
+FROM n
+"""
+
+# Mail items in both snapshot and ledger, on one side only, the match rate and one-sided amounts.
+MATCH_RATE_IMPACT_SQL = f"""
+WITH a AS (SELECT chave, valor FROM ({MAIL_TREAT_CREDITOR_SQL}) WHERE outcome = 'kept'),
+b AS (SELECT t.chave, {_money('m.valor')} AS valor FROM ({MAIL_TREAT_LEDGER_SQL}) t JOIN ledger_moves m
+      USING (movimentacoes_id) WHERE t.outcome = 'valid'),
+j AS (SELECT a.chave AS ka, b.chave AS kb, a.valor AS va, b.valor AS vb FROM a FULL OUTER JOIN b ON a.chave = b.chave)
+SELECT count(*) FILTER (WHERE ka IS NOT NULL AND kb IS NOT NULL) AS in_both,
+       count(*) FILTER (WHERE kb IS NULL) AS only_creditor, count(*) FILTER (WHERE ka IS NULL) AS only_ledger,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE ka IS NOT NULL AND kb IS NOT NULL)) / count(*) ELSE 0.0 END
+         AS match_rate,
+       coalesce(sum(va) FILTER (WHERE kb IS NULL), 0)::DECIMAL(18,2) AS valor_only_creditor,
+       coalesce(sum(vb) FILTER (WHERE ka IS NULL), 0)::DECIMAL(18,2) AS valor_only_ledger
+FROM j
+"""
+
+# Null, duplicate and amount profile of the ledger per creditor.
+LEDGER_PROFILE_SQL = f"""
+WITH b AS (SELECT upper({_strip('credor')}) AS credor, {_strip('parcela')} AS k, {_blank('parcela')} AS bk,
+                  {_money('valor')} AS v FROM ledger_moves),
+d AS (SELECT credor, count(*) FILTER (WHERE n >= 2) AS dup_keys FROM
+        (SELECT credor, k, count(*) AS n FROM b WHERE NOT bk GROUP BY credor, k) GROUP BY credor)
+SELECT b.credor, count(*) AS rows, count(*) FILTER (WHERE bk) AS blank_keys, coalesce(max(d.dup_keys), 0) AS dup_keys,
+       count(*) FILTER (WHERE v IS NULL) AS bad_amounts, min(v)::DECIMAL(18,2) AS min_valor,
+       max(v)::DECIMAL(18,2) AS max_valor, avg(v)::DOUBLE AS mean_valor, quantile_cont(v::DOUBLE, 0.5) AS median_valor
+FROM b LEFT JOIN d USING (credor) GROUP BY b.credor
+"""
+
+BY_QUERY.update({
+    "erp_flatten_pages": ERP_FLATTEN_PAGES_SQL,
+    "erp_treat_creditor": ERP_TREAT_CREDITOR_SQL,
+    "erp_treat_ledger": ERP_TREAT_LEDGER_SQL,
+    "erp_intake": ERP_INTAKE_SQL,
+    "erp_settlement": ERP_SETTLEMENT_SQL,
+    "erp_returns": ERP_RETURNS_SQL,
+    "erp_due_window": ERP_DUE_WINDOW_SQL,
+    "notary_treat_ledger": NOTARY_TREAT_LEDGER_SQL,
+    "mail_returns": MAIL_RETURNS_SQL,
+    "mail_intake_funnel": MAIL_INTAKE_FUNNEL_SQL,
+    "match_rate_impact": MATCH_RATE_IMPACT_SQL,
+    "ledger_profile": LEDGER_PROFILE_SQL,
+})
