@@ -1,60 +1,68 @@
-"""Deduplication by item key.
-
-Item keys are nearly unique, so a window partitioned by the key moves each
-row once and sorts tiny groups. Rows without a key must never meet in one
-window partition (they would all land in a single task), so every window
-here partitions by the key *and* a per-row tie value that is null whenever
-the key is present: keyless rows each form their own group.
+"""Deduplication by item key, without gathering a key's rows in one task.
+
+Every per-key decision here is a grouped aggregate: ``min``, ``max`` or
+``count`` over the key, which Spark combines map-side, so even a key
+holding a large share of the rows costs one partial row per task before
+the shuffle. Where rows must be flagged (first row, repeated key), the
+one-row-per-key result is joined back; adaptive execution broadcasts it
+when small and otherwise splits skewed partitions of the large side.
+Rows without a key, or not eligible, never take part in a decision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _keyed(key: str, row_id: str, eligible: Column | None = None) -> list[Column]:
-    """Partition expressions that isolate rows without a key (or not eligible)."""
-    alone = F.col(key).isNull()
+def _eligible(key: str, eligible: Column | None) -> Column:
+    cond = F.col(key).isNotNull()
     if eligible is not None:
-        alone = alone | ~F.coalesce(eligible, F.lit(False))
-    return [F.col(key), alone, F.when(alone, F.col(row_id))]
+        cond = cond & F.coalesce(eligible, F.lit(False))
+    return cond
 
 
-def rank_within_key(key: str, order_by: Sequence[Column], row_id: str,
-                    eligible: Column | None = None) -> Column:
-    """1-based position of the row among rows sharing ``key`` (``eligible`` ones only)."""
-    w = Window.partitionBy(*_keyed(key, row_id, eligible)).orderBy(*order_by)
-    return F.row_number().over(w)
+def with_key_stats(df: DataFrame, key: str, stats: dict[str, Column], eligible: Column | None = None) -> DataFrame:
+    """Join per-key aggregates ``stats`` (over eligible rows) to every eligible row; others get nulls."""
+    cond = _eligible(key, eligible)
+    flagged = df.withColumn("_elig", cond)
+    agg = (flagged.filter("_elig").groupBy(key).agg(*[e.alias(n) for n, e in stats.items()])
+                  .withColumnRenamed(key, "_stat_key"))
+    out = flagged.join(agg, (F.col(key) == F.col("_stat_key")) & F.col("_elig"), "left")
+    return out.drop("_stat_key", "_elig")
 
 
-def count_within_key(key: str, row_id: str, eligible: Column | None = None) -> Column:
-    """Number of rows sharing ``key`` (``eligible`` ones only); 1 for isolated rows."""
-    w = Window.partitionBy(*_keyed(key, row_id, eligible))
-    return F.count(F.lit(1)).over(w)
+def flag_first(df: DataFrame, key: str, order: str, eligible: Column | None = None,
+               column: str = "_first") -> DataFrame:
+    """``column`` is true for the eligible row with the smallest unique ``order`` value of its key."""
+    out = with_key_stats(df, key, {"_min_order": F.min(order)}, eligible)
+    return out.withColumn(column, F.coalesce(F.col(order) == F.col("_min_order"), F.lit(False))).drop("_min_order")
 
 
-def keep_first(df: DataFrame, key: str, order_by: Sequence[Column], row_id: str) -> DataFrame:
-    """First row per key by a total ``order_by``; rows without a key are all kept."""
-    rn = rank_within_key(key, order_by, row_id)
-    return df.withColumn("_rn", rn).filter(F.col("_rn") == 1).drop("_rn")
+def flag_repeated(df: DataFrame, key: str, eligible: Column | None = None, column: str = "_copies") -> DataFrame:
+    """``column`` counts the eligible rows sharing the row's key (null for rows not taking part)."""
+    return with_key_stats(df, key, {column: F.count(F.lit(1))}, eligible)
 
 
-def flag_repeated(df: DataFrame, key: str, row_id: str, eligible: Column | None = None,
-                  column: str = "_copies") -> DataFrame:
-    """Add how many eligible rows share the key (null key rows count 1)."""
-    return df.withColumn(column, count_within_key(key, row_id, eligible))
+def keep_first(df: DataFrame, key: str, order: str) -> DataFrame:
+    """First row per key by a unique ``order`` column; rows without a key are all kept."""
+    flagged = flag_first(df, key, order)
+    return flagged.filter(F.col("_first") | F.col(key).isNull()).drop("_first")
 
 
 def keep_latest(df: DataFrame, key: str, date: str, tie: str) -> DataFrame:
-    """Row with the latest ``date`` per key, nulls last, then the largest ``tie``; adds ``copies``."""
-    w = Window.partitionBy(key)
-    ordered = w.orderBy(F.col(date).desc_nulls_last(), F.col(tie).desc())
-    return (df.withColumn("copies", F.count(F.lit(1)).over(w))
-              .withColumn("_rn", F.row_number().over(ordered))
-              .filter(F.col("_rn") == 1).drop("_rn"))
+    """Row with the latest ``date`` per key, nulls last, then the largest ``tie``; adds ``copies``.
+
+    One aggregation: ``max`` of a struct (date present, date, tie, row)
+    picks the winner, and ``count`` gives the copies.
+    """
+    cols = [c for c in df.columns if c != key]
+    best = F.max(F.struct(F.col(date).isNotNull().alias("_has"), F.col(date).alias("_d"), F.col(tie).alias("_t"),
+                          *[F.col(c).alias(c) for c in cols]))
+    out = df.groupBy(key).agg(best.alias("_w"), F.count(F.lit(1)).alias("copies"))
+    return out.select(key, *[F.col(f"_w.{c}").alias(c) for c in cols], "copies")
 
 
 def mask_priority(mask: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acerto.functions.text import digits
@@ -62,23 +62,22 @@ def apply_blocklist(df: DataFrame, blocked: DataFrame, column: str, mode: str =
     return df.join(blocked.select(F.col("_id").alias("_blk")), F.col(column) == F.col("_blk"), how)
 
 
-def first_per_key(df: DataFrame, key: str, order_by: Sequence[Column], columns: Sequence[str]) -> DataFrame:
-    """One row per key holding ``columns`` of the first row by ``order_by``.
+def first_per_key(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per non-null key holding ``columns`` of its first row by ``order`` (ascending, total).
 
-    Uses a top-1 window, which Spark plans as a group limit: each key keeps
-    one row before the full sort.
+    A grouped ``min`` over a struct led by the order columns, combined
+    map-side, so a key holding many rows never gathers them in one task.
     """
-    w = Window.partitionBy(key).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(key, *columns)
+    first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                           *[F.col(c).alias(c) for c in columns]))
+    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(first.alias("_f"))
+              .select(key, *[F.col(f"_f.{c}").alias(c) for c in columns]))
 
 
 def lookup_first(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                 order_by: Sequence[Column], columns: Sequence[str], matched: str | None = None) -> DataFrame:
+                 order: Sequence[str], columns: Sequence[str], matched: str | None = None) -> DataFrame:
     """Attach ``columns`` of the first right row per key; null when unmatched."""
-    w = Window.partitionBy(right_key).orderBy(*order_by)
-    firsts = (right.filter(F.col(right_key).isNotNull())
-                   .withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-                   .select(F.col(right_key).alias("_rk"), *columns))
+    firsts = first_per_key(right, right_key, order, columns).withColumnRenamed(right_key, "_rk")
     if matched:
         firsts = firsts.withColumn(matched, F.lit(True))
     out = left.join(firsts, F.col(left_key) == F.col("_rk"), "left").drop("_rk")

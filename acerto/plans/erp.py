@@ -92,10 +92,9 @@ def treat_creditor(flat: DataFrame) -> DataFrame:
         norm("dsc_sit_venda").alias("status_titulo"), strip("tipo_pagto").alias("tipo_pagto"),
         iso_prefix_date("vencimento").alias("vencimento"), parse_money("valor_original").alias("valor"),
         strip("cliente").alias("nome"), strip("num_venda").alias("numero_contrato"),
-        strip("parcela").alias("observacao_parcela"), "telefone", "email",
-        F.struct("page_id", "pos").alias("_row"))
+        strip("parcela").alias("observacao_parcela"), "telefone", "email")
     df = R.apply_rules(df, [("CHAVE_VAZIA", F.col("chave").isNull()), ("CPFCNPJ_VAZIO", F.col("_no_tax_id"))])
-    df = reject_repeated(df, row_id="_row").drop("_no_tax_id", "_row")
+    df = reject_repeated(df).drop("_no_tax_id")
     return df.withColumn("outcome", R.outcome())
 
 

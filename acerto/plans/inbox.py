@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.functions.dates import date_from_subject
@@ -39,7 +39,7 @@ def select_feed_messages(messages: DataFrame, as_of: dt.datetime = dt.datetime(2
     """Newest matching message per (feed, class) within the look-back window.
 
     Each rule becomes a filter; the matches are unioned and the newest per
-    (feed, class) is a top-1 window, planned as a group limit. With
+    (feed, class) is a grouped ``max`` over (time, message id). With
     ``require_all`` the job fails when a feed has no matching message.
     """
     start = as_of - dt.timedelta(days=days_back)
@@ -62,9 +62,10 @@ def select_feed_messages(messages: DataFrame, as_of: dt.datetime = dt.datetime(2
         part = m.filter(F.coalesce(cond, F.lit(False))).select(
             F.lit(r.feed).alias("feed"), F.lit(r.classe).alias("classe"), "message_id", "anexo", "recebido_em")
         parts = part if parts is None else parts.unionByName(part)
-    w = Window.partitionBy("feed", "classe").orderBy(F.col("recebido_em").desc(), F.col("message_id").desc())
-    out = (parts.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-                .select("feed", "classe", "message_id", "anexo", F.to_date("recebido_em").alias("data_extracao")))
+    newest = F.max(F.struct("recebido_em", "message_id", "anexo")).alias("_n")
+    out = parts.groupBy("feed", "classe").agg(newest).select(
+        "feed", "classe", F.col("_n.message_id").alias("message_id"), F.col("_n.anexo").alias("anexo"),
+        F.to_date("_n.recebido_em").alias("data_extracao"))
     if require_all:
         feeds = sorted({r.feed for r in rules})
         found = {row.feed for row in out.select("feed").distinct().collect()}

@@ -61,13 +61,12 @@ def keep_latest_settlement(ledger: DataFrame) -> DataFrame:
 
 def lookup_campaign(feed: DataFrame, ledger: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each snapshot line with the campaign of the first ledger row holding its key."""
-    right = (ledger.select(strip("parcela").alias("_key"), "movimentacoes_id", "campanha_id", "parcela")
-                   .filter(~is_blank("parcela"))
-                   .join(_labels(campaigns), F.col("campanha_id") == F.col("_cid"), "left")
-                   .withColumnRenamed("_label", "campanha"))
+    right = (ledger.filter(~is_blank("parcela"))
+                   .select(strip("parcela").alias("_key"), "movimentacoes_id", "campanha_id"))
     left = feed.select("line_no", join_parts("numero_contrato", "parcela").alias("chave"))
-    out = lookup_first(left, right, "chave", "_key", [F.col("movimentacoes_id")], ["campanha_id", "campanha"],
-                       matched="matched")
+    out = lookup_first(left, right, "chave", "_key", ["movimentacoes_id"], ["campanha_id"], matched="matched")
+    out = (out.join(_labels(campaigns), F.col("campanha_id") == F.col("_cid"), "left")
+              .withColumnRenamed("_label", "campanha"))
     return out.select("line_no", "chave", "campanha_id", "campanha", "matched")
 
 

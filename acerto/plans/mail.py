@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.functions.dates import days_overdue, format_date, lit_date, parse_date
@@ -30,7 +30,7 @@ from acerto.functions.keys import MAIL_KEY, full_match, join_parts
 from acerto.functions.money import parse_money
 from acerto.functions.text import digits, is_blank, norm, strip
 from acerto.operators import rules as R
-from acerto.operators.dedupe import count_within_key, rank_within_key
+from acerto.operators.dedupe import flag_first, flag_repeated
 from acerto.operators.joins import digit_ids, key_set
 from acerto.operators.routing import route_by_flag, route_by_membership
 from acerto.session import share
@@ -92,8 +92,9 @@ def treat_creditor(raw: DataFrame) -> DataFrame:
         ("CPFCNPJ_AUSENTE", F.col("_no_tax_id")),
         ("VENCIMENTO_AUSENTE", F.col("vencimento").isNull()),
     ]).drop("_no_tax_id")
-    rn = rank_within_key("chave", [F.col("line_no")], "line_no", eligible=R.is_valid())
-    return df.withColumn("outcome", F.when(~R.is_valid(), "invalid").when(rn > 1, "duplicate").otherwise("kept"))
+    df = flag_first(df, "chave", "line_no", eligible=R.is_valid())
+    outcome = F.when(~R.is_valid(), "invalid").when(F.col("_first"), "kept").otherwise("duplicate")
+    return df.withColumn("outcome", outcome).drop("_first")
 
 
 def kept(treated: DataFrame) -> DataFrame:
@@ -127,12 +128,11 @@ def required_rules(columns) -> list[R.Rule]:
     return [(f"VAZIO_{c.upper()}", is_blank(c)) for c in columns]
 
 
-def reject_repeated(df: DataFrame, key: str = "chave", row_id: str = "movimentacoes_id",
-                    reason: str = "CHAVE_DUPLICADA") -> DataFrame:
+def reject_repeated(df: DataFrame, key: str = "chave", reason: str = "CHAVE_DUPLICADA") -> DataFrame:
     """Add ``reason`` to every row without reasons whose key two or more such rows hold."""
-    n = count_within_key(key, row_id, eligible=R.is_valid())
-    return df.withColumn("reasons", F.when(R.is_valid() & (n >= 2), F.array(F.lit(reason)))
-                         .otherwise(F.col("reasons")))
+    df = flag_repeated(df, key, eligible=R.is_valid(), column="_copies")
+    return df.withColumn("reasons", F.when(R.is_valid() & (F.col("_copies") >= 2), F.array(F.lit(reason)))
+                         .otherwise(F.col("reasons"))).drop("_copies")
 
 
 def treat_ledger(ledger: DataFrame, profile: MailProfile = PROFILE) -> DataFrame:
@@ -204,10 +204,10 @@ def eligible(creditor_kept: DataFrame, blocked: DataFrame, profile: MailProfile
 
 def assert_unique(df: DataFrame, key: str, what: str) -> DataFrame:
     """Fail the job when ``key`` repeats; the check runs inside the plan."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return (df.withColumn("_n", n)
-              .filter(F.assert_true(F.col("_n") == 1, F.lit(f"{what}: repeated key")).isNull())
-              .drop("_n"))
+    counted = flag_repeated(df, key, column="_n")
+    return (counted.filter(F.assert_true(F.coalesce(F.col("_n"), F.lit(1)) == 1, F.lit(f"{what}: repeated key"))
+                         .isNull())
+                   .drop("_n"))
 
 
 # ----------------------------------------------------------------- stages

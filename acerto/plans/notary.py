@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.functions.dates import age_days, lit_date, parse_date
@@ -202,9 +202,15 @@ def pending(creditor: DataFrame, ledger_valid: DataFrame, ledger: DataFrame, cam
           .withColumn("campanha", F.when(F.col("_agreed") & F.length("_d").isin(11, 14),
                                          F.lit(profile.agreement_campaign)).otherwise(F.col("campanha")))
           .drop("_d", "_id", "_agreed"))
-    w = Window.partitionBy("chave").orderBy(mask_priority(F.col("cpfcnpj_mask")),
-                                            F.col("data_anuencia").desc_nulls_last(), F.col("line_id"))
-    return p.withColumn("_rn", F.row_number().over(w))
+    # Primary row per protocol: masked company id, then person, then others; latest consent date
+    # (nulls last); lowest line id. A grouped min over that order, joined back by protocol.
+    order = F.struct(mask_priority(F.col("cpfcnpj_mask")).alias("_p"), F.col("data_anuencia").isNull().alias("_dn"),
+                     (-F.unix_date("data_anuencia")).alias("_d"), F.col("line_id").alias("_l"),
+                     F.col("cpfcnpj_mask").alias("_m"))
+    prim = p.groupBy("chave").agg(F.min(order).alias("_w")).select(
+        F.col("chave").alias("_pk"), F.col("_w._l").alias("_primary_line"), F.col("_w._m").alias("_primary_mask"))
+    return (p.join(prim, F.col("chave") == F.col("_pk"), "left").drop("_pk")
+             .withColumn("_rn", F.when(F.col("line_id") == F.col("_primary_line"), 1).otherwise(2)))
 
 
 def intake(pend: DataFrame) -> DataFrame:
@@ -216,11 +222,10 @@ def intake(pend: DataFrame) -> DataFrame:
 
 def co_debtors(pend: DataFrame) -> DataFrame:
     """The non-primary rows of each new protocol, typed and tied to the primary debtor."""
-    prim = pend.filter(F.col("_rn") == 1).select(F.col("chave").alias("chave_principal"),
-                                                  F.col("cpfcnpj_mask").alias("cpfcnpj_principal"))
     n = F.length("cpfcnpj_mask")
-    return (pend.filter(F.col("_rn") > 1).join(prim, F.col("chave") == F.col("chave_principal"))
-                .select("line_id", "chave_principal", "cpfcnpj_principal", "cpfcnpj_mask",
+    return (pend.filter(F.col("_rn") > 1)
+                .select("line_id", F.col("chave").alias("chave_principal"),
+                        F.col("_primary_mask").alias("cpfcnpj_principal"), "cpfcnpj_mask",
                         F.when(n == 18, "CNPJ_DUPLICADO").when(n == 14, "CPF_ADICIONAL")
                         .otherwise("DOCUMENTO_ADICIONAL").alias("tipo")))
 

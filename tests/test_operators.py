@@ -49,7 +49,7 @@ def test_reasons_partition_rows(spark):
 def test_keep_first_and_latest(spark):
     df = spark.createDataFrame([("k", 3, None), ("k", 1, dt.date(2020, 1, 1)), ("j", 2, dt.date(2021, 1, 1)),
                                 (None, 4, None), (None, 5, None)], "key string, id int, d date")
-    assert sorted(r.id for r in keep_first(df, "key", [F.col("id")], "id").collect()) == [1, 2, 4, 5]
+    assert sorted(r.id for r in keep_first(df, "key", "id").collect()) == [1, 2, 4, 5]
     latest = {r.key: (r.id, r.copies) for r in keep_latest(df.filter("key is not null"), "key", "d", "id").collect()}
     assert latest == {"k": (1, 2), "j": (2, 1)}
 
