@@ -723,3 +723,47 @@ BY_QUERY.update({
     "match_rate_impact": MATCH_RATE_IMPACT_SQL,
     "ledger_profile": LEDGER_PROFILE_SQL,
 })
+
+
+# Phones and e-mails of every mail intake debtor, from all its snapshot lines.
+MAIL_CONTACTS_SQL = f"""
+WITH d AS (SELECT DISTINCT cpfcnpj FROM ({MAIL_INTAKE_SQL})),
+src AS (SELECT line_no, {_digits('cpfcnpj_cliente')} AS cpfcnpj, nome_razao_social, tel_residencial, tel_comercial,
+               tel_celular, email FROM mail_feed WHERE {_digits('cpfcnpj_cliente')} IN (SELECT cpfcnpj FROM d)),
+c AS (SELECT cpfcnpj, line_no, 0 AS pos, 'TELEFONE' AS tipo, {_phone('tel_residencial')} AS contato FROM src
+      UNION ALL SELECT cpfcnpj, line_no, 1, 'TELEFONE', {_phone('tel_comercial')} FROM src
+      UNION ALL SELECT cpfcnpj, line_no, 2, 'TELEFONE', {_phone('tel_celular')} FROM src
+      UNION ALL SELECT cpfcnpj, line_no, 3, 'EMAIL', {_strip('email')} FROM src),
+k AS (SELECT *, CASE WHEN tipo = 'EMAIL' THEN lower(contato) ELSE contato END AS cmp FROM c
+      WHERE contato IS NOT NULL AND ((tipo = 'TELEFONE' AND length(contato) IN (10, 11))
+                                     OR (tipo = 'EMAIL' AND contains(contato, '@')))),
+f AS (SELECT cpfcnpj, tipo, cmp, arg_min(contato, (line_no, pos)) AS contato, min((line_no, pos)) AS seen
+      FROM k GROUP BY cpfcnpj, tipo, cmp),
+p AS (SELECT cpfcnpj, min(seen) AS first_phone FROM f WHERE tipo = 'TELEFONE' GROUP BY cpfcnpj),
+n AS (SELECT cpfcnpj, arg_min({_strip('nome_razao_social')}, line_no) AS nome FROM src
+      WHERE NOT {_blank('nome_razao_social')} GROUP BY cpfcnpj),
+dt AS (SELECT coalesce((SELECT {_date('data_base', False)} FROM mail_feed WHERE {_date('data_base', False)} IS NOT NULL
+                        ORDER BY line_no LIMIT 1), DATE '2026-11-30') AS d)
+SELECT f.cpfcnpj, f.tipo, f.contato, n.nome, coalesce(f.tipo = 'TELEFONE' AND f.seen = p.first_phone, false) AS principal,
+       'Base Vivenda - ' || strftime((SELECT d FROM dt), '%d/%m/%Y') AS observacao
+FROM f LEFT JOIN p USING (cpfcnpj) LEFT JOIN n USING (cpfcnpj)
+"""
+
+# Phones and e-mails of valid erp creditor records whose key is in the erp intake.
+ERP_CONTACTS_SQL = f"""
+WITH i AS (SELECT chave FROM ({ERP_INTAKE_SQL})),
+c AS (SELECT t.page_id, t.pos, {_digits('t.cpfcnpj')} AS cpfcnpj, f.cliente, f.telefone, f.email
+      FROM ({ERP_TREAT_CREDITOR_SQL}) t JOIN ({ERP_FLATTEN_PAGES_SQL}) f USING (page_id, pos)
+      WHERE t.outcome = 'valid' AND t.chave IN (SELECT chave FROM i)),
+k AS (SELECT cpfcnpj, page_id, pos, 'TELEFONE' AS tipo, {_digits('telefone')} AS contato,
+             {_digits('telefone')} AS cmp FROM c WHERE length({_digits('telefone')}) > 0
+      UNION ALL
+      SELECT cpfcnpj, page_id, pos, 'EMAIL', {_strip('email')}, lower({_strip('email')}) FROM c
+      WHERE contains({_strip('email')}, '@')),
+f AS (SELECT cpfcnpj, tipo, arg_min(contato, (page_id, pos)) AS contato FROM k GROUP BY cpfcnpj, tipo, cmp),
+n AS (SELECT cpfcnpj, arg_min({_strip('cliente')}, (page_id, pos)) AS nome FROM c GROUP BY cpfcnpj)
+SELECT f.cpfcnpj, f.tipo, f.contato, n.nome, true AS principal, 'Base Horizonte - 30/11/2026' AS observacao
+FROM f LEFT JOIN n USING (cpfcnpj)
+"""
+
+BY_QUERY.update({"mail_contacts": MAIL_CONTACTS_SQL, "erp_contacts": ERP_CONTACTS_SQL})
