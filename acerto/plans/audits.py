@@ -134,24 +134,44 @@ def match_rate(creditor: DataFrame, ledger: DataFrame) -> DataFrame:
         F.coalesce(F.col("_vl"), F.lit(0)).cast("decimal(18,2)").alias("valor_only_ledger"))
 
 
-def exact_median(values: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median per group without gathering a group's rows in one task.
-
-    Rows are first reduced to ``(group, value, count)``; a running count
-    over the distinct values then locates the middle position(s). Only the
-    distinct values of a group meet in one task, never all its rows.
+def exact_median(values: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
+    """Exact median per group (mean of the two middle values when the count is even).
+
+    No group's rows are gathered in one task. A ``percentile_approx`` pass
+    brackets the middle positions between two values ``lo`` and ``hi``
+    (its rank error is at most count/accuracy, and the bracket is widened
+    beyond that); a counting pass checks the bracket and falls back to the
+    group's whole range if it missed; then only the values inside the
+    bracket, reduced to (value, count) pairs, are ranked to find the middle.
     """
-    counts = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value)
-    run = (counts.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-                 .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-                 .withColumn("_n", F.sum("_c").over(Window.partitionBy(group))))
-    lo_pos = F.floor((F.col("_n") + 1) / 2)
-    hi_pos = F.ceil((F.col("_n") + 1) / 2)
-    hit_lo = (F.col("_lo") <= lo_pos) & (lo_pos <= F.col("_hi"))
-    hit_hi = (F.col("_lo") <= hi_pos) & (hi_pos <= F.col("_hi"))
+    v = values.filter(F.col(value).isNotNull()).select(group, F.col(value).alias("_v"))
+    eps = 5.0 / accuracy
+    approx = v.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_q"))
+    approx = approx.select(group, "_n", "_min", "_max", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
+                           F.floor((F.col("_n") + 1) / 2).alias("_p1"), F.ceil((F.col("_n") + 1) / 2).alias("_p2"))
+    j = v.join(approx, group)
+    check = j.groupBy(group).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+                                 F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"))
+    bounds = approx.join(check, group).select(
+        group, "_p1", "_p2",
+        F.when((F.col("_below") < F.col("_p1")) & (F.col("_upto") >= F.col("_p2")), F.col("_lo"))
+         .otherwise(F.col("_min")).alias("_lo"),
+        F.when((F.col("_below") < F.col("_p1")) & (F.col("_upto") >= F.col("_p2")), F.col("_hi"))
+         .otherwise(F.col("_max")).alias("_hi"))
+    inside = v.join(bounds, group)
+    below = inside.groupBy(group).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    counts = (inside.filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+                    .groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    w = Window.partitionBy(group).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    run = (counts.join(below, group).join(bounds.select(group, "_p1", "_p2"), group)
+                 .withColumn("_hi_pos", F.col("_below") + F.sum("_c").over(w))
+                 .withColumn("_lo_pos", F.col("_hi_pos") - F.col("_c") + 1))
+    hit1 = (F.col("_lo_pos") <= F.col("_p1")) & (F.col("_p1") <= F.col("_hi_pos"))
+    hit2 = (F.col("_lo_pos") <= F.col("_p2")) & (F.col("_p2") <= F.col("_hi_pos"))
     return run.groupBy(group).agg(
-        ((F.max(F.when(hit_lo, F.col(value))).cast("double") + F.max(F.when(hit_hi, F.col(value))).cast("double"))
+        ((F.max(F.when(hit1, F.col("_v"))).cast("double") + F.max(F.when(hit2, F.col("_v"))).cast("double"))
          / 2).alias("median"))
 
 

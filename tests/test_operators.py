@@ -85,3 +85,16 @@ def test_difference_audit_lists_offenders(spark):
     assert out["in_source"].offenders == 1 and out["in_source"].sample == ["x"]
     assert out["disjoint"].sample == ["b"]
     assert out["equal_difference"].sample == ["b", "c", "x"] and not out["equal_difference"].ok
+
+
+def test_exact_median_with_narrow_bracket(spark):
+    import random
+
+    import pandas as pd
+
+    rng = random.Random(7)
+    rows = [("a", float(rng.randint(0, 500))) for _ in range(20001)] + [("b", float(rng.randint(0, 50))) for _ in range(4000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    want = pd.DataFrame(rows, columns=["g", "v"]).groupby("g").v.median().to_dict()
+    got = {r.g: r.median for r in audits.exact_median(df, "g", "v", accuracy=50).collect()}
+    assert got == want
