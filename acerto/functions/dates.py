@@ -40,8 +40,11 @@ def parse_date(col: Column | str, min_year: int | None = 1900, two_digit: bool =
     """Date from day-first or ISO text, with an optional time cut to the day."""
     t = strip(_c(col))
     dmy, iso = (DAY_FIRST_2, ISO_2) if two_digit else (DAY_FIRST, ISO)
-    d = F.when(t.rlike(dmy), F.try_to_date(F.regexp_extract(t, dmy, 1), "d/M/yyyy")).when(
-        t.rlike(iso), F.try_to_date(F.regexp_extract(t, iso, 1), "yyyy-M-d"))
+    # One extraction per shape; the ISO one runs only when the day-first one found nothing.
+    day_first = F.regexp_extract(t, dmy, 1)
+    iso_part = F.regexp_extract(t, iso, 1)
+    d = F.when(day_first != "", F.try_to_date(day_first, "d/M/yyyy")).when(
+        iso_part != "", F.try_to_date(iso_part, "yyyy-M-d"))
     if min_year is None:
         return d
     return F.when(F.year(d) >= min_year, d)

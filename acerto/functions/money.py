@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from acerto.functions.text import WHITESPACE
+
 MONEY = "decimal(18,2)"
 _WIDE = "decimal(38,12)"
 DIALECTS = ("lenient", "strict", "zero", "fees")
@@ -29,7 +31,8 @@ def _c(col):
 
 
 def _base(col: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(col, r"R\$", ""), r"(?U)[\s\x{1C}-\x{1F}]", "")
+    """Without ``R$`` and without any white space (literal operations, no regex)."""
+    return F.translate(F.replace(col, F.lit("R$"), F.lit("")), WHITESPACE, "")
 
 
 def _number(text: Column) -> Column:
@@ -47,15 +50,15 @@ def parse_money(col: Column | str, dialect: str = "lenient") -> Column:
     c = _c(col)
     t = _base(c)
     if dialect == "fees":
-        wide = _number(F.replace(F.regexp_replace(t, r"\.", ""), F.lit(","), F.lit(".")))
+        wide = _number(F.replace(F.replace(t, F.lit("."), F.lit("")), F.lit(","), F.lit(".")))
         trunc = F.when(wide < 0, F.ceil(wide, F.lit(2))).otherwise(F.floor(wide, F.lit(2)))
         return F.coalesce(trunc.try_cast(MONEY), F.lit(0).cast(MONEY))
     if dialect in ("lenient", "zero"):
         t = F.regexp_replace(t, r"[^0-9,.\-]", "")
     has_comma = t.contains(",")
     many_dots = F.length(t) - F.length(F.replace(t, F.lit("."), F.lit(""))) >= 2
-    with_comma = F.replace(F.regexp_replace(t, r"\.", ""), F.lit(","), F.lit("."))
-    no_dots = F.regexp_replace(t, r"\.", "")
+    no_dots = F.replace(t, F.lit("."), F.lit(""))
+    with_comma = F.replace(no_dots, F.lit(","), F.lit("."))
     if dialect == "strict":
         text = F.when(has_comma, with_comma).when(many_dots, F.lit(None)).otherwise(t)
         return _cents(_number(text))

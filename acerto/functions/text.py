@@ -12,10 +12,10 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip sees it: Unicode white space plus the
-# ASCII information separators U+001C..U+001F.
-_WS = r"[\s\x{1C}-\x{1F}]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+$"
+# White space as Python's str.strip sees it: every character whose isspace() is true
+# (Unicode white space plus the ASCII information separators U+001C..U+001F).
+WHITESPACE = "".join(chr(c) for c in range(0x10000) if chr(c).isspace())
+_WS = "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in WHITESPACE) + "]"
 
 # Spellings of a missing value that arrive as text in the feeds.
 MISSING_TOKENS = ("", "nan", "none", "null", "nat")
@@ -27,7 +27,7 @@ def _c(col: Column | str) -> Column:
 
 def strip(col: Column | str) -> Column:
     """Remove Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(_c(col), _STRIP, "")
+    return F.btrim(_c(col), F.lit(WHITESPACE))
 
 
 def norm(col: Column | str) -> Column:
@@ -54,7 +54,7 @@ def digits(col: Column | str) -> Column:
 
 def squish(col: Column | str) -> Column:
     """Strip and collapse every inner run of white space to one space."""
-    return F.regexp_replace(strip(col), rf"(?U){_WS}+", " ")
+    return F.regexp_replace(strip(col), _WS + "+", " ")
 
 
 def remove_line_breaks(col: Column | str) -> Column:

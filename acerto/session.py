@@ -37,10 +37,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return jdir.get() if jdir.isDefined() else None
 
 
-def share(df: DataFrame) -> DataFrame:
+def share(df: DataFrame, eager: bool = True) -> DataFrame:
     """Keep a table that several branches of one plan read, so it is computed once.
 
-    Blocks spill to executor disk when memory is short and are rebuilt from
-    the lineage if an executor is lost.
+    With ``eager`` the table is materialised right away: branches of one
+    plan may start concurrently (adaptive execution runs broadcast sides in
+    parallel), and a lazily filled cache would then be computed by each of
+    them. Blocks spill to executor disk when memory is short and are
+    rebuilt from the lineage if an executor is lost.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if eager:
+        kept.count()
+    return kept
