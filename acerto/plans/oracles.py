@@ -767,3 +767,155 @@ FROM f LEFT JOIN n USING (cpfcnpj)
 """
 
 BY_QUERY.update({"mail_contacts": MAIL_CONTACTS_SQL, "erp_contacts": ERP_CONTACTS_SQL})
+
+
+_NOTARY_FIELDS = ("Protocolo", "VrTitulo", "DtAnuencia", "Devedor", "Endereco", "Cidade", "Cep", "CpfCnpj", "Intimado",
+                  "Custas", "Credor")
+
+
+def _squish(x: str) -> str:
+    return f"regexp_replace({_strip(x)}, '{_WS}+', ' ', 'g')"
+
+
+def _first_removed(x: str, pattern: str) -> str:
+    """``x`` without the first match of ``pattern`` (which captures its boundary characters as \\1 and \\3)."""
+    return _squish(f"regexp_replace({x}, '{pattern}', '\\1\\3')")
+
+
+_FLAG_RE = r"(^|[^\pL\pN])((?i:true|false|verdadeiro|falso))([^\pL\pN]|$)"
+_ID_RE = r"(^|[^0-9])(\d{2}\.\d{3}\.\d{3}/\d{4}-\d{2}|\d{3}\.\d{3}\.\d{3}-\d{2}|\d{14}|\d{11})([^0-9]|$)"
+_FEE_RE = r"()(R\$\s*-?[0-9.]*[0-9](?:,[0-9]+)?)()"
+
+_POS = ", ".join(f"instr(h, '{n}') AS p{i}" for i, n in enumerate(_NOTARY_FIELDS))
+_ORDERED = " AND ".join([f"p{i} > 0" for i in range(11)] + [f"p{i} > p{i - 1}" for i in range(1, 11)])
+_FIXED = ", ".join([f"substr(line, p{i}, p{i + 1} - p{i})" for i in range(10)] + ["substr(line, p10)"])
+
+# Typed notary creditor rows from the raw delivery lines, with repaired fields and a reason.
+NOTARY_PARSE_LINES_SQL = f"""
+WITH h AS (SELECT file_name, regexp_replace(line, '^\\x{{FEFF}}', '') AS h FROM notary_lines WHERE line_no = 1),
+hp AS (SELECT file_name, {_POS}, NOT contains(h, ';') AND {_ORDERED} AS fixed FROM h),
+d AS (SELECT l.line_id, l.line, hp.* FROM notary_lines l LEFT JOIN hp USING (file_name)
+      WHERE l.line_no <> 1 AND {_strip('l.line')} <> ''),
+f AS (SELECT line_id, CASE WHEN coalesce(fixed, false) THEN [{_FIXED}] ELSE string_split(line, ';') END AS parts FROM d),
+s AS (SELECT line_id, len(parts) = 11 AS ok,
+             {", ".join(f"CASE WHEN len(parts) = 11 THEN {_squish(f'parts[{i + 1}]')} END AS f{i}" for i in range(11))}
+      FROM f),
+r1 AS (SELECT *, coalesce(f8, '') = '' AND regexp_matches(f10, '{_FLAG_RE}') AS t1 FROM s),
+r1b AS (SELECT * REPLACE (CASE WHEN t1 THEN regexp_extract(f10, '{_FLAG_RE}', 2) ELSE f8 END AS f8,
+                          CASE WHEN t1 THEN {_first_removed('f10', _FLAG_RE)} ELSE f10 END AS f10) FROM r1),
+r2 AS (SELECT *, coalesce(f7, '') = '' AND regexp_matches(f10, '{_ID_RE}') AS t2 FROM r1b),
+r2b AS (SELECT * REPLACE (CASE WHEN t2 THEN regexp_extract(f10, '{_ID_RE}', 2) ELSE f7 END AS f7,
+                          CASE WHEN t2 THEN {_first_removed('f10', _ID_RE)} ELSE f10 END AS f10) FROM r2),
+r3 AS (SELECT *, coalesce(f9, '') = '' AND regexp_matches(f10, '{_FEE_RE}') AS t3 FROM r2b),
+r3b AS (SELECT * REPLACE (CASE WHEN t3 THEN regexp_extract(f10, '{_FEE_RE}', 2) ELSE f9 END AS f9,
+                          CASE WHEN t3 THEN {_first_removed('f10', _FEE_RE)} ELSE f10 END AS f10) FROM r3)
+SELECT line_id, f0 AS protocolo, CASE WHEN ok THEN {_fees('f1')} END AS vr_titulo, f2 AS dt_anuencia, f3 AS devedor,
+       f5 AS cidade, CASE WHEN length({_digits('f6')}) = 8 THEN {_digits('f6')} ELSE {_squish('f6')} END AS cep,
+       f7 AS cpfcnpj,
+       CASE WHEN lower({_strip('f8')}) IN ('true', 'verdadeiro') THEN true
+            WHEN lower({_strip('f8')}) IN ('false', 'falso') THEN false END AS intimado,
+       CASE WHEN ok THEN {_fees('f9')} END AS custas, f10 AS credor,
+       CASE WHEN NOT ok THEN 'FORMATO_DESCONHECIDO' WHEN coalesce(f0, '') = '' THEN 'PROTOCOLO_VAZIO' END AS reason
+FROM r3b
+"""
+
+
+def _mask(x: str) -> str:
+    d = _digits(x)
+    return (f"CASE WHEN length({d}) = 11 THEN substr({d}, 1, 3) || '.' || substr({d}, 4, 3) || '.' || substr({d}, 7, 3)"
+            f" || '-' || substr({d}, 10, 2) WHEN length({d}) = 14 THEN substr({d}, 1, 2) || '.' || substr({d}, 3, 3)"
+            f" || '.' || substr({d}, 6, 3) || '/' || substr({d}, 9, 4) || '-' || substr({d}, 13, 2)"
+            f" ELSE regexp_replace({x}, '{_WS}', '', 'g') END")
+
+
+_NOTARY_TREATED = f"""
+WITH p AS (SELECT * FROM ({NOTARY_PARSE_LINES_SQL}) WHERE reason IS NULL),
+t AS (SELECT line_id, regexp_replace(upper({_strip('protocolo')}), '[^\\pL\\pN_\\-]', '', 'g') AS chave,
+             {_date('dt_anuencia')} AS data_anuencia, {_mask('cpfcnpj')} AS cpfcnpj_mask, cpfcnpj, devedor, custas,
+             coalesce(dt_anuencia, '') = '' AS empty_date FROM p),
+a AS (SELECT *, CASE WHEN data_anuencia IS NOT NULL THEN greatest(DATE '2026-11-30' - data_anuencia, 0)::INTEGER END AS aging
+      FROM t),
+c AS (SELECT chave, CASE WHEN min(aging) <= 1800 THEN 'Campanha 58' WHEN min(aging) IS NOT NULL THEN 'Campanha 94' END
+             AS campanha FROM a GROUP BY chave)
+SELECT a.*, c.campanha, list_filter([CASE WHEN empty_date THEN 'DATA_ANUENCIA_VAZIA' END,
+                                     CASE WHEN NOT empty_date AND data_anuencia IS NULL THEN 'DATA_ANUENCIA_INVALIDA' END],
+                                    lambda x: x IS NOT NULL) AS reasons
+FROM a LEFT JOIN c ON a.chave IS NOT DISTINCT FROM c.chave
+"""
+
+# Treated notary rows: date, age, mask, key, age campaign and reasons.
+NOTARY_TREAT_CREDITOR_SQL = f"""
+SELECT line_id, chave, data_anuencia, aging, cpfcnpj_mask, campanha,
+       CASE WHEN len(reasons) = 0 THEN 'valid' ELSE 'invalid' END AS outcome, reasons
+FROM ({_NOTARY_TREATED})
+"""
+
+# Rows per campaign of the treated notary rows and the rows moved by the mixed-age rule.
+NOTARY_CAMPAIGN_COUNTS_SQL = f"""
+SELECT coalesce(campanha, 'SEM_CAMPANHA') AS campanha, count(*) AS rows, count(DISTINCT chave) AS keys,
+       count(*) FILTER (WHERE aging > 1800 AND campanha = 'Campanha 58') AS moved_rows,
+       count(DISTINCT chave) FILTER (WHERE aging > 1800 AND campanha = 'Campanha 58') AS moved_keys
+FROM ({_NOTARY_TREATED}) GROUP BY 1
+"""
+
+_NOTARY_PENDING = f"""
+WITH c AS (SELECT * FROM ({_NOTARY_TREATED}) WHERE len(reasons) = 0),
+l AS (SELECT {_strip('chave')} AS k FROM ({NOTARY_TREAT_LEDGER_SQL}) WHERE outcome = 'valid' AND chave IS NOT NULL),
+agr AS (SELECT DISTINCT {_digits('m.cpfcnpj_cliente')} AS id FROM ledger_moves m JOIN campaigns g USING (campanha_id)
+        WHERE upper({_strip('m.credor')}) = '{NOTARY_CREDITOR}'
+          AND lower({_strip('m.status_titulo')}) IN ('aberto', 'em aberto', 'a', '0') AND contains(g.nome, '78')
+          AND length({_digits('m.cpfcnpj_cliente')}) IN (11, 14)),
+p AS (SELECT c.* REPLACE (CASE WHEN length({_digits('cpfcnpj')}) IN (11, 14) AND {_digits('cpfcnpj')} IN (SELECT id FROM agr)
+                               THEN 'Campanha 78' ELSE campanha END AS campanha)
+      FROM c WHERE chave NOT IN (SELECT k FROM l))
+SELECT *, row_number() OVER (PARTITION BY chave ORDER BY CASE length(cpfcnpj_mask) WHEN 18 THEN 0 WHEN 14 THEN 1 ELSE 2 END,
+                             data_anuencia DESC NULLS LAST, line_id) AS rn,
+       first_value(cpfcnpj_mask) OVER (PARTITION BY chave ORDER BY CASE length(cpfcnpj_mask) WHEN 18 THEN 0
+                                       WHEN 14 THEN 1 ELSE 2 END, data_anuencia DESC NULLS LAST, line_id) AS primary_mask
+FROM p
+"""
+
+# One primary debtor row per new protocol.
+NOTARY_INTAKE_SQL = f"""
+SELECT chave, line_id, cpfcnpj_mask, devedor, custas AS valor, data_anuencia AS vencimento, campanha
+FROM ({_NOTARY_PENDING}) WHERE rn = 1
+"""
+
+# The other rows of each new protocol, typed and tied to the primary debtor.
+NOTARY_CO_DEBTORS_SQL = f"""
+SELECT line_id, chave AS chave_principal, primary_mask AS cpfcnpj_principal, cpfcnpj_mask,
+       CASE length(cpfcnpj_mask) WHEN 18 THEN 'CNPJ_DUPLICADO' WHEN 14 THEN 'CPF_ADICIONAL' ELSE 'DOCUMENTO_ADICIONAL' END
+         AS tipo
+FROM ({_NOTARY_PENDING}) WHERE rn > 1
+"""
+
+_NOTARY_NOT_LISTED = f"""
+SELECT t.movimentacoes_id, t.chave, t.vencimento, m.cpfcnpj_cliente, m.valor
+FROM ({NOTARY_TREAT_LEDGER_SQL}) t JOIN ledger_moves m USING (movimentacoes_id)
+WHERE t.outcome = 'valid' AND NOT {_blank('t.chave')}
+  AND lower({_strip('t.status_titulo')}) IN ('aberto', 'em aberto', 'a', '0')
+  AND t.chave NOT IN (SELECT chave FROM ({_NOTARY_TREATED}) WHERE len(reasons) = 0 AND chave IS NOT NULL)
+"""
+
+# Open notary ledger protocols no longer listed, once per matching fee row.
+NOTARY_SETTLEMENT_SQL = f"""
+SELECT n.movimentacoes_id, n.chave, {_digits('n.cpfcnpj_cliente')} AS cpfcnpj, {_money('n.valor')} AS valor, n.vencimento,
+       '2' AS status_acordo, DATE '2026-11-30' AS data_pagamento, f.total_pago AS valor_recebido
+FROM ({_NOTARY_NOT_LISTED}) n JOIN ({NOTARY_PREPARE_FEES_SQL}) f ON n.chave = f.protocolo
+"""
+
+# Open notary ledger protocols no longer listed that have no fee row.
+NOTARY_FEE_CHECK_SQL = f"""
+SELECT movimentacoes_id, chave, 'SEM_CUSTAS_PAGAS' AS motivo FROM ({_NOTARY_NOT_LISTED})
+WHERE chave NOT IN (SELECT protocolo FROM ({NOTARY_PREPARE_FEES_SQL}) WHERE protocolo IS NOT NULL)
+"""
+
+BY_QUERY.update({
+    "notary_parse_lines": NOTARY_PARSE_LINES_SQL,
+    "notary_treat_creditor": NOTARY_TREAT_CREDITOR_SQL,
+    "notary_campaign_counts": NOTARY_CAMPAIGN_COUNTS_SQL,
+    "notary_intake": NOTARY_INTAKE_SQL,
+    "notary_co_debtors": NOTARY_CO_DEBTORS_SQL,
+    "notary_settlement": NOTARY_SETTLEMENT_SQL,
+    "notary_fee_check": NOTARY_FEE_CHECK_SQL,
+})
