@@ -919,3 +919,133 @@ BY_QUERY.update({
     "notary_settlement": NOTARY_SETTLEMENT_SQL,
     "notary_fee_check": NOTARY_FEE_CHECK_SQL,
 })
+
+
+_MAIL_ELIGIBLE = f"""
+WITH c AS (SELECT * FROM ({MAIL_TREAT_CREDITOR_SQL}) WHERE outcome = 'kept'),
+st AS (SELECT * FROM c WHERE status_titulo = 'EM ABERTO' AND tipo_parcela IN ('PROSOLUTO', 'ITBI', 'EVOLUCAO DE OBRA')),
+aged AS (SELECT cpfcnpj FROM st GROUP BY cpfcnpj HAVING max(DATE '2026-11-30' - vencimento) >= 90)
+SELECT * FROM st WHERE cpfcnpj IN (SELECT cpfcnpj FROM aged)
+  AND cpfcnpj NOT IN (SELECT DISTINCT {_digits('documento')} FROM blocked_debtors WHERE length({_digits('documento')}) > 0)
+"""
+
+_MAIL_PAID = f"""
+SELECT * FROM ({MAIL_TREAT_CREDITOR_SQL}) WHERE outcome = 'kept' AND status_titulo = 'BAIXADO'
+  AND tipo_parcela IN ('PROSOLUTO', 'ITBI', 'EVOLUCAO DE OBRA')
+  AND cpfcnpj NOT IN (SELECT DISTINCT {_digits('documento')} FROM blocked_debtors WHERE length({_digits('documento')}) > 0)
+"""
+
+
+def _io(stage: str, rows_in: str, rows_out: str, rejected: bool) -> str:
+    parts = [f"SELECT '{stage}' AS stage, 'rows_in' AS measure, (SELECT count(*) FROM ({rows_in})) AS value",
+             f"SELECT '{stage}', 'rows_out', (SELECT count(*) FROM ({rows_out}))"]
+    if rejected:
+        parts.append(f"SELECT '{stage}', 'rows_rejected', greatest((SELECT count(*) FROM ({rows_in})) - "
+                     f"(SELECT count(*) FROM ({rows_out})), 0)")
+    return " UNION ALL ".join(parts)
+
+
+# Metrics of the full mail run.
+MAIL_RECONCILE_RUN_SQL = " UNION ALL ".join([
+    _io("treat_creditor", "SELECT * FROM mail_feed",
+        f"SELECT * FROM ({MAIL_TREAT_CREDITOR_SQL}) WHERE outcome = 'kept'", True),
+    _io("treat_ledger", MAIL_TREAT_LEDGER_SQL, f"SELECT * FROM ({MAIL_TREAT_LEDGER_SQL}) WHERE outcome = 'valid'", True),
+    _io("intake", _MAIL_ELIGIBLE, MAIL_INTAKE_SQL, True),
+    _io("contacts", MAIL_INTAKE_SQL, MAIL_CONTACTS_SQL, True),
+    _io("settlement", _MAIL_PAID, MAIL_SETTLEMENT_SQL, True),
+    _io("returns", f"SELECT * FROM ({MAIL_TREAT_LEDGER_SQL}) WHERE outcome = 'valid' "
+                   f"AND upper({_strip('status_titulo')}) IN ('ABERTO', 'EM ABERTO')", MAIL_RETURNS_SQL, True),
+])
+
+_ERP_SETTLEMENT_IN = f"SELECT * FROM ({_ERP_LEDGER_VALID}) WHERE campanha_id = 41 AND status_titulo = 'ABERTO'"
+_ERP_RETURNS_IN = (f"SELECT v.* FROM ({_ERP_LEDGER_VALID}) v JOIN campaigns c USING (campanha_id) "
+                   f"WHERE v.status_titulo IN ('ABERTO', 'EM ABERTO', 'VENCIDO', 'A VENCER') "
+                   f"AND contains(upper(strip_accents(c.nome)), 'HORIZONTE SERRA')")
+
+# Metrics of the full erp run.
+ERP_RECONCILE_RUN_SQL = " UNION ALL ".join([
+    _io("flatten", "SELECT * FROM erp_pages", ERP_FLATTEN_PAGES_SQL, False),
+    _io("treat_creditor", ERP_FLATTEN_PAGES_SQL, f"SELECT * FROM ({ERP_TREAT_CREDITOR_SQL}) WHERE outcome = 'valid'",
+        False),
+    _io("treat_ledger", ERP_TREAT_LEDGER_SQL, f"SELECT * FROM ({ERP_TREAT_LEDGER_SQL}) WHERE outcome = 'valid'", False),
+    _io("receipts", "SELECT * FROM erp_receipts", ERP_PREPARE_RECEIPTS_SQL, False),
+    _io("intake", f"SELECT * FROM ({ERP_TREAT_CREDITOR_SQL}) WHERE outcome = 'valid'", ERP_INTAKE_SQL, False),
+    _io("contacts", ERP_INTAKE_SQL, ERP_CONTACTS_SQL, False),
+    _io("settlement", _ERP_SETTLEMENT_IN, ERP_SETTLEMENT_SQL, False),
+    _io("returns", _ERP_RETURNS_IN, ERP_RETURNS_SQL, False),
+])
+
+_NOTARY_OPEN = (f"SELECT * FROM ({NOTARY_TREAT_LEDGER_SQL}) WHERE outcome = 'valid' AND NOT {_blank('chave')} "
+                f"AND lower({_strip('status_titulo')}) IN ('aberto', 'em aberto', 'a', '0')")
+_NOTARY_VALID_C = f"SELECT * FROM ({NOTARY_TREAT_CREDITOR_SQL}) WHERE outcome = 'valid'"
+
+# Metrics of the full notary run.
+NOTARY_RECONCILE_RUN_SQL = " UNION ALL ".join([
+    _io("parse", f"SELECT * FROM notary_lines WHERE line_no <> 1 AND {_strip('line')} <> ''", NOTARY_PARSE_LINES_SQL,
+        False),
+    _io("treat_creditor", f"SELECT * FROM ({NOTARY_PARSE_LINES_SQL}) WHERE reason IS NULL", _NOTARY_VALID_C, False),
+    _io("treat_ledger", NOTARY_TREAT_LEDGER_SQL, f"SELECT * FROM ({NOTARY_TREAT_LEDGER_SQL}) WHERE outcome = 'valid'",
+        False),
+    _io("fees", "SELECT * FROM notary_fees", NOTARY_PREPARE_FEES_SQL, False),
+    _io("intake", _NOTARY_VALID_C, NOTARY_INTAKE_SQL, False),
+    _io("co_debtors", _NOTARY_VALID_C, NOTARY_CO_DEBTORS_SQL, False),
+    _io("settlement", _NOTARY_OPEN, NOTARY_SETTLEMENT_SQL, False),
+    _io("fee_check", _NOTARY_OPEN, NOTARY_FEE_CHECK_SQL, False),
+])
+
+# Metrics of the three runs gathered in one table.
+RECONCILE_ALL_PROFILES_SQL = (f"SELECT 'mail' AS profile, * FROM ({MAIL_RECONCILE_RUN_SQL}) UNION ALL "
+                              f"SELECT 'erp', * FROM ({ERP_RECONCILE_RUN_SQL}) UNION ALL "
+                              f"SELECT 'notary', * FROM ({NOTARY_RECONCILE_RUN_SQL})")
+
+# Final state of the streaming mail intake: the batch intake's keys and values.
+MAIL_INTAKE_STREAM_SQL = f"SELECT chave, cpfcnpj, vencimento, valor, route FROM ({MAIL_INTAKE_SQL})"
+
+# The snapshot's reference date and label.
+REFERENCE_DATE_STAMP_SQL = f"""
+SELECT d AS data_referencia, 'Base Vivenda - ' || strftime(d, '%d/%m/%Y') AS rotulo FROM (
+  SELECT coalesce((SELECT {_date('data_base', False)} FROM mail_feed WHERE NOT {_blank('data_base')}
+                   AND {_date('data_base', False)} IS NOT NULL ORDER BY line_no LIMIT 1), DATE '2026-11-30') AS d)
+"""
+
+_MAIL_TEXT_COLUMNS = ("cpfcnpj_cliente", "nome_razao_social", "numero_contrato", "parcela", "vencimento", "valor",
+                      "status_titulo", "tipo_parcela", "empreendimento", "tel_residencial", "tel_comercial",
+                      "tel_celular", "email", "data_baixa", "valor_recebido", "tipo_fluxo", "data_base")
+
+# Text fields of the snapshot holding line breaks, with each run of CR and LF replaced by a space.
+LINE_BREAK_SCAN_SQL = " UNION ALL ".join(
+    f"SELECT line_no, '{c}' AS coluna, regexp_replace({c}, '[\\r\\n]+', ' ', 'g') AS limpo FROM mail_feed "
+    f"WHERE regexp_matches({c}, '[\\r\\n]')" for c in _MAIL_TEXT_COLUMNS)
+
+# Newest delivery message per feed and attachment class in the seven days before 2026-12-02.
+SELECT_FEED_MESSAGES_SQL = """
+WITH m AS (SELECT *, lower(trim(remetente)) AS f, lower(assunto) AS s, lower(anexo) AS a FROM inbox_messages
+           WHERE recebido_em >= TIMESTAMP '2026-11-25 00:00:00' AND recebido_em < TIMESTAMP '2026-12-02 00:00:00'),
+c AS (SELECT 'mail' AS feed, 'carteira' AS classe, * FROM m WHERE f = 'carteira@vivenda-urbana.example'
+        AND contains(s, 'base') AND (a LIKE '%.zip' OR a LIKE '%.csv')
+      UNION ALL SELECT 'notary', 'carteira', * FROM m WHERE f = 'protesto@oficio2-lagoaclara.example'
+        AND a LIKE '%.zip' AND contains(s, 'protesto')
+      UNION ALL SELECT 'notary', 'custas', * FROM m WHERE f = 'protesto@oficio2-lagoaclara.example'
+        AND contains(a, 'custas') AND a LIKE '%.xlsx'),
+r AS (SELECT *, row_number() OVER (PARTITION BY feed, classe ORDER BY recebido_em DESC, message_id DESC) AS rn FROM c)
+SELECT feed, classe, message_id, anexo, recebido_em::DATE AS data_extracao FROM r WHERE rn = 1
+"""
+
+# Stored against recomputed ages of the treated notary rows.
+AGING_AUDIT_SQL = f"""
+SELECT count(*) AS rows, coalesce(max(abs(aging - greatest(DATE '2026-11-30' - data_anuencia, 0))), 0)::INTEGER AS max_gap,
+       count(*) FILTER (WHERE abs(aging - greatest(DATE '2026-11-30' - data_anuencia, 0)) > 1) AS over_tolerance
+FROM ({_NOTARY_TREATED}) WHERE aging IS NOT NULL AND data_anuencia IS NOT NULL
+"""
+
+BY_QUERY.update({
+    "mail_reconcile_run": MAIL_RECONCILE_RUN_SQL,
+    "erp_reconcile_run": ERP_RECONCILE_RUN_SQL,
+    "notary_reconcile_run": NOTARY_RECONCILE_RUN_SQL,
+    "reconcile_all_profiles": RECONCILE_ALL_PROFILES_SQL,
+    "mail_intake_stream": MAIL_INTAKE_STREAM_SQL,
+    "reference_date_stamp": REFERENCE_DATE_STAMP_SQL,
+    "line_break_scan": LINE_BREAK_SCAN_SQL,
+    "select_feed_messages": SELECT_FEED_MESSAGES_SQL,
+    "aging_audit": AGING_AUDIT_SQL,
+})
