@@ -1049,3 +1049,35 @@ BY_QUERY.update({
     "select_feed_messages": SELECT_FEED_MESSAGES_SQL,
     "aging_audit": AGING_AUDIT_SQL,
 })
+
+
+# Expected ledger presence of notary protocols against the intake and the valid ledger.
+PRESENCE_AUDIT_SQL = f"""
+WITH k AS (SELECT DISTINCT chave FROM ({_NOTARY_TREATED}) WHERE len(reasons) = 0 AND chave IS NOT NULL),
+lv AS (SELECT chave FROM ({NOTARY_TREAT_LEDGER_SQL}) WHERE outcome = 'valid' AND chave IS NOT NULL),
+f AS (SELECT chave, chave IN (SELECT {_strip('chave')} FROM lv) AS flag, chave IN (SELECT chave FROM lv) AS in_b,
+             chave IN (SELECT chave FROM ({NOTARY_INTAKE_SQL})) AS in_a FROM k)
+SELECT count(*) FILTER (WHERE flag AND NOT in_b) AS flagged_missing_from_b,
+       count(*) FILTER (WHERE NOT flag AND in_b) AS unflagged_present_in_b,
+       count(*) FILTER (WHERE flag AND in_a) AS flagged_in_a,
+       count(*) FILTER (WHERE NOT flag AND NOT in_a) AS unflagged_missing_from_a
+FROM f
+"""
+
+# The mail intake against eligible creditor keys minus valid ledger keys.
+INTAKE_DIFFERENCE_AUDIT_SQL = f"""
+WITH r AS (SELECT DISTINCT chave AS k FROM ({MAIL_INTAKE_SQL})),
+s AS (SELECT DISTINCT chave AS k FROM ({_MAIL_ELIGIBLE})),
+o AS (SELECT DISTINCT chave AS k FROM ({MAIL_TREAT_LEDGER_SQL}) WHERE outcome = 'valid' AND chave IS NOT NULL),
+a AS (SELECT k, k IN (SELECT k FROM r) AS ir, k IN (SELECT k FROM s) AS iss, k IN (SELECT k FROM o) AS io
+      FROM (SELECT k FROM r UNION SELECT k FROM s UNION SELECT k FROM o)),
+c AS (SELECT 'in_source' AS check_name, k FROM a WHERE ir AND NOT iss
+      UNION ALL SELECT 'disjoint', k FROM a WHERE ir AND io
+      UNION ALL SELECT 'equal_difference', k FROM a WHERE (iss AND NOT io AND NOT ir) OR (ir AND NOT (iss AND NOT io))),
+n AS (SELECT * FROM (VALUES ('in_source'), ('disjoint'), ('equal_difference')) t(check_name))
+SELECT n.check_name AS "check", count(c.k) AS offenders,
+       coalesce(list_sort((list(c.k ORDER BY c.k) FILTER (WHERE c.k IS NOT NULL))[1:5]), []::VARCHAR[]) AS sample, count(c.k) = 0 AS ok
+FROM n LEFT JOIN c USING (check_name) GROUP BY n.check_name
+"""
+
+BY_QUERY.update({"presence_audit": PRESENCE_AUDIT_SQL, "intake_difference_audit": INTAKE_DIFFERENCE_AUDIT_SQL})
