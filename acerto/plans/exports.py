@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.operators import rules as R
-from acerto.plans import mail
+from acerto.plans import layouts, mail
 from acerto.plans.store import filesystem, run_root
 from acerto.sources.sinks import write_bundle, write_delimited
 from acerto.sources.tables import Tables
 
 
-def export_bundle(spark: SparkSession, folder: str, work_dir: str | None = None, archive: bool = False) -> DataFrame:
-    """Write the mail intake per route and the creditor quarantine; returns the manifest.
+def export_bundle(spark: SparkSession, folder: str, work_dir: str | None = None, archive: bool = False,
+                  creditor_id: str = "") -> DataFrame:
+    """Write the mail intake in the loaders' layout per route and the creditor quarantine; returns the manifest.
 
     Each export goes to a new folder named by time; a ``published`` marker
     names the current one, so a new export replaces the previous one in a
@@ -29,7 +30,8 @@ def export_bundle(spark: SparkSession, folder: str, work_dir: str | None = None,
     tc = mail.treat_creditor(t.mail_feed)
     lv = mail.valid_ledger(mail.treat_ledger(t.ledger_moves))
     intake = mail.intake(mail.kept(tc), lv, t.blocked_debtors, t.judicial_cases)
-    manifest = write_bundle(intake, f"{out}/intake", by="route", archive=archive).withColumn("output", F.lit("intake"))
+    laid_out = layouts.lay_out(intake, layouts.mail_intake(creditor_id), keep=("route",))
+    manifest = write_bundle(laid_out, f"{out}/intake", by="route", archive=archive).withColumn("output", F.lit("intake"))
     quarantine = tc.filter(~R.is_valid()).select("line_no", "chave", "cpfcnpj",
                                                  F.array_join("reasons", "; ").alias("motivo"))
     wrote = write_delimited(quarantine, f"{out}/quarantine")

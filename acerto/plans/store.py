@@ -66,10 +66,19 @@ def run_root(spark: SparkSession, work_dir: str | None, name: str) -> str:
 
 
 class StageStore:
-    """Stage outputs of one run, keyed by inputs and parameters."""
+    """Stage outputs of one run, keyed by inputs and parameters.
 
-    def __init__(self, spark: SparkSession, root: str, inputs: Iterable[str], params: dict):
+    ``hooks`` maps a stage name to a user transform applied to that stage's
+    output before it is committed (a post-processing hook); runs apply
+    hooks named after an input table to that input before any stage reads it.
+    Hooked runs should pass a distinct ``params`` entry so their outputs are
+    kept apart from unhooked ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, inputs: Iterable[str], params: dict,
+                 hooks: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
         self.spark = spark
+        self.hooks = hooks or {}
         self.root = root.rstrip("/")
         digest = json.dumps({"inputs": input_fingerprint(spark, inputs), "params": params}, sort_keys=True,
                             default=str)
@@ -98,6 +107,8 @@ class StageStore:
         if not self.done(name):
             tmp = f"{self.base}/_incoming/{name}-{uuid.uuid4().hex}"
             df = build()
+            if name in self.hooks:
+                df = df.transform(self.hooks[name])
             w = df.write.mode("errorifexists")
             if partition_by:
                 w = w.partitionBy(partition_by)
