@@ -9,19 +9,18 @@ handled in ``foreachBatch``:
    and renamed into place; an epoch that is replayed after a restart finds
    its partition committed and skips the write, so no line is lost or
    repeated;
-2. the intake is recomputed from every committed line with the batch
-   stages (treat, eligibility, anti-join with the valid ledger, routing),
-   because a later line can change a debtor's aging decision or a key's
-   route; the result is committed as the epoch's ``intake`` snapshot, the
-   update emitted for that batch.
+2. the debtors the batch can change are found (debtors of its lines and
+   debtors sharing a key with them: a later line can change a debtor's
+   aging decision or which line of a key is first), and only their intake
+   rows are recomputed with the batch stages (treat, eligibility,
+   anti-join with the valid ledger, routing); the rows and the list of
+   touched debtors are committed as the epoch's update.
 
 Offsets live in the stream checkpoint under the same folder, so restarting
-continues after the last completed batch. The current intake is the
-newest committed snapshot.
-
-Each batch recomputes over all lines so far: the cost of a batch grows
-with the stream's total size, which suits a handful of large deliveries
-per day rather than a continuous trickle.
+continues after the last completed batch. The current intake takes, for
+each debtor, its rows from the latest update that touched it. A batch
+treats only the lines of the debtors and keys it touches; finding them is a
+semi-join against the committed lines.
 """
 
 from __future__ import annotations
@@ -33,7 +32,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acerto.functions.keys import join_parts
+from acerto.functions.text import digits
 from acerto.plans import mail
+from acerto.session import share
 from acerto.plans.store import filesystem, input_fingerprint, path_exists, run_root
 from acerto.sources.tables import Tables, table_path
 
@@ -79,10 +81,40 @@ class MailIntakeStream:
         lv = mail.valid_ledger(mail.treat_ledger(t.ledger_moves, self.profile))
         return mail.intake(kept, lv, t.blocked_debtors, t.judicial_cases, self.profile).select(*OUTPUT_COLUMNS)
 
+    @staticmethod
+    def _keyed(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("_d", digits("cpfcnpj_cliente")).withColumn(
+            "_k", join_parts("numero_contrato", "parcela", blank_is_missing=True))
+
     def _batch(self, batch: DataFrame, epoch: int) -> None:
+        """Commit the batch's lines, then recompute and commit the intake of the debtors it can change.
+
+        A debtor's intake rows depend on its own lines (aging) and on every
+        line holding one of its keys (which line comes first). Debtors with
+        a new line, and debtors sharing a key with a new line, are touched;
+        their rows are recomputed from the lines of those debtors and of
+        those keys. Every other debtor's rows stay as they were.
+        """
         scratch = f"{self.root}/_incoming"
-        _commit(self.spark, batch, f"{self.root}/lines/epoch={epoch:012d}", scratch)
-        _commit(self.spark, self._intake(self._lines()), f"{self.root}/intake/epoch={epoch:012d}", scratch)
+        tag = f"epoch={epoch:012d}"
+        _commit(self.spark, batch, f"{self.root}/lines/{tag}", scratch)
+        if path_exists(self.spark, f"{self.root}/updates/{tag}/_SUCCESS"):
+            return
+        lines = self._keyed(self._lines())
+        new = self._keyed(batch)
+        new_keys = new.select(F.col("_k").alias("_nk")).filter(F.col("_nk").isNotNull()).distinct()
+        sharing = lines.join(new_keys, F.col("_k") == F.col("_nk"), "left_semi").select("_d")
+        touched = new.select("_d").unionByName(sharing).filter(F.col("_d").isNotNull()).distinct()
+        touched = share(touched.withColumnRenamed("_d", "_t"))
+        of_debtors = lines.join(touched, F.col("_d") == F.col("_t"), "left_semi")
+        their_keys = of_debtors.select(F.col("_k").alias("_rk")).filter(F.col("_rk").isNotNull()).distinct()
+        related = lines.join(touched, F.col("_d") == F.col("_t"), "left").join(
+            their_keys, F.col("_k") == F.col("_rk"), "left").filter(
+            F.col("_t").isNotNull() | F.col("_rk").isNotNull()).drop("_t", "_rk", "_d", "_k")
+        rows = self._intake(related).join(touched, F.col("cpfcnpj") == F.col("_t"), "left_semi")
+        _commit(self.spark, touched.select(F.col("_t").alias("debtor")), f"{self.root}/touched/{tag}", scratch)
+        _commit(self.spark, rows, f"{self.root}/updates/{tag}", scratch)
+        touched.unpersist()
 
     def run(self) -> None:
         """Process every line available now, then stop; a later call continues from the checkpoint."""
@@ -100,12 +132,16 @@ class MailIntakeStream:
         q.awaitTermination()
 
     def current(self) -> DataFrame:
-        """The newest committed intake snapshot (empty before the first batch)."""
-        fs, p = filesystem(self.spark, f"{self.root}/intake")
+        """The intake now: for each debtor, its rows from the latest batch that touched it."""
+        fs, p = filesystem(self.spark, f"{self.root}/updates")
         if not fs.exists(p):
             return self._intake(self.spark.createDataFrame([], self.schema))
-        epochs = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith("epoch="))
-        return self.spark.read.parquet(f"{self.root}/intake/{epochs[-1]}").select(*OUTPUT_COLUMNS)
+        updates = self.spark.read.parquet(f"{self.root}/updates")
+        touched = self.spark.read.parquet(f"{self.root}/touched")
+        latest = touched.groupBy("debtor").agg(F.max("epoch").alias("_last"))
+        return (updates.join(latest, (F.col("cpfcnpj") == F.col("debtor")) & (F.col("epoch") == F.col("_last")),
+                             "left_semi")
+                       .select(*OUTPUT_COLUMNS))
 
 
 def mail_intake_stream(spark: SparkSession, source: str, folder: str, work_dir: str | None = None,

@@ -71,3 +71,20 @@ def test_all_profiles_gathers_each_profile(spark, sf0001, work_dir):
     erp_alone = {(r.stage, r.measure): r.value for r in runs.erp_run(spark, sf0001, work_dir=work_dir).collect()}
     erp_all = {(r.stage, r.measure): r.value for r in out.filter("profile = 'erp'").collect()}
     assert erp_alone == erp_all
+
+
+def test_stream_with_out_of_order_deliveries(spark, sf0001, work_dir):
+    os.makedirs(f"{work_dir}/src")
+    raw = spark.read.parquet(table_path(sf0001, "mail_feed"))
+    n = raw.count()
+    # Deliver the last third first, so earlier lines of a key arrive after later ones.
+    for i, (lo, hi) in enumerate([(2 * n // 3, n), (0, n // 3), (n // 3, 2 * n // 3)]):
+        part = raw.filter((raw.line_no > lo) & (raw.line_no <= hi))
+        part.coalesce(1).write.parquet(f"{work_dir}/tmp{i}")
+        name = next(f for f in os.listdir(f"{work_dir}/tmp{i}") if f.endswith(".parquet"))
+        os.link(f"{work_dir}/tmp{i}/{name}", f"{work_dir}/src/{i:03d}.parquet")
+    stream = MailIntakeStream(spark, f"{work_dir}/src", sf0001, work_dir=f"{work_dir}/state")
+    stream.run()
+    got = stream.current()
+    batch = mail.intake_job(spark, sf0001).select(*got.columns)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
