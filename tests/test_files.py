@@ -7,6 +7,8 @@ import os
 import zipfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from acerto.sources import files, sinks
 
 
@@ -74,3 +76,38 @@ def test_bundle_round_trip(spark, work_dir):
     assert sorted(texts) == ["A-1;1,50", "B-2;-2,00", "C-3;"]
     assert not sinks.write_delimited(df.limit(0), f"{work_dir}/empty")
     assert not os.path.exists(f"{work_dir}/empty")
+
+
+def test_landed_messages_round_trip(spark, work_dir):
+    from email.message import EmailMessage
+
+    from acerto.plans.inbox import select_feed_messages
+    from acerto.sources.messages import read_messages
+
+    # Messages, senders and attachments below are made up for the test.
+    def write(name, sender, subject, date, attachments):
+        m = EmailMessage()
+        m["From"] = sender
+        m["Subject"] = subject
+        m["Date"] = date
+        m.set_content("segue anexo")
+        for fname, data in attachments:
+            m.add_attachment(data, maintype="application", subtype="octet-stream", filename=fname)
+        with open(f"{work_dir}/{name}.eml", "wb") as fh:
+            fh.write(bytes(m))
+
+    write("a", "Carteira <CARTEIRA@vivenda-urbana.example>", "Base de titulos", "Mon, 30 Nov 2026 14:00:00 +0000",
+          [("carteira.zip", b"x" * 2048)])
+    write("b", "protesto@oficio2-lagoaclara.example", "Protestos do dia 29/11/2026", "Sun, 29 Nov 2026 08:00:00 -0300",
+          [("protestos.zip", b"y" * 10), ("custas_pagas.xlsx", b"z" * 30)])
+    write("c", "outro@example.org", "Sem anexo", "Sat, 28 Nov 2026 10:00:00 +0000", [])
+    rows = read_messages(spark, f"{work_dir}/*.eml")
+    got = sorted((r.remetente, r.anexo or "", r.anexo_bytes or 0) for r in rows.collect())
+    assert got == [("CARTEIRA@vivenda-urbana.example", "carteira.zip", 2048),
+                   ("outro@example.org", "", 0),
+                   ("protesto@oficio2-lagoaclara.example", "custas_pagas.xlsx", 30),
+                   ("protesto@oficio2-lagoaclara.example", "protestos.zip", 10)]
+    indexed = rows.withColumn("message_id", F.monotonically_increasing_id())
+    picked = {(r.feed, r.classe): r.anexo for r in select_feed_messages(indexed).collect()}
+    assert picked == {("mail", "carteira"): "carteira.zip", ("notary", "carteira"): "protestos.zip",
+                      ("notary", "custas"): "custas_pagas.xlsx"}
