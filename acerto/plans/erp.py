@@ -224,15 +224,16 @@ def contacts(creditor: DataFrame, intake_rows: DataFrame, profile: ErpProfile =
 
 
 class _Run:
-    """The treated inputs of one folder, built lazily once per job."""
+    """The treated inputs of one folder; ``shared`` keeps them for plans that read them in many branches."""
 
-    def __init__(self, spark: SparkSession, folder: str, profile: ErpProfile = PROFILE):
+    def __init__(self, spark: SparkSession, folder: str, profile: ErpProfile = PROFILE, shared: bool = False):
         self.t = Tables(spark, folder)
         self.profile = profile
+        keep = share if shared else (lambda df: df)
         self.flat = flatten_pages(self.t.erp_pages)
-        self.creditor = share(treat_creditor(self.flat))
+        self.creditor = keep(treat_creditor(self.flat))
         self.ledger = treat_ledger(self.t.ledger_moves, profile)
-        self.ledger_valid = share(self.ledger.filter(R.is_valid()))
+        self.ledger_valid = keep(self.ledger.filter(R.is_valid()))
         self.receipts = prepare_receipts(self.t.erp_receipts)
 
     def judicial(self) -> DataFrame:
@@ -288,6 +289,6 @@ def returns_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contacts_job(spark: SparkSession, folder: str) -> DataFrame:
-    r = _Run(spark, folder)
+    r = _Run(spark, folder, shared=True)
     return contacts(r.creditor, r.intake())
 

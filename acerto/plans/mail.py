@@ -351,10 +351,11 @@ def contacts(raw: DataFrame, intake_rows: DataFrame, profile: MailProfile = PROF
 # ------------------------------------------------------------ folder jobs
 
 
-def _inputs(spark: SparkSession, folder: str):
+def _inputs(spark: SparkSession, folder: str, shared: bool = False):
+    """Tables and treated sides; ``shared`` keeps them for plans that read them in many branches."""
     t = Tables(spark, folder)
-    treated = treat_creditor(t.mail_feed)
-    return t, share(kept(treated)), share(valid_ledger(treat_ledger(t.ledger_moves)))
+    c, lv = kept(treat_creditor(t.mail_feed)), valid_ledger(treat_ledger(t.ledger_moves))
+    return (t, share(c), share(lv)) if shared else (t, c, lv)
 
 
 def treat_creditor_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,7 +398,7 @@ def returns_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contacts_job(spark: SparkSession, folder: str) -> DataFrame:
-    t, c, lv = _inputs(spark, folder)
+    t, c, lv = _inputs(spark, folder, shared=True)
     return contacts(t.mail_feed, intake(c, lv, t.blocked_debtors, t.judicial_cases, check=False))
 
 

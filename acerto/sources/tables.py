@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acerto.session import share
-
 TABLES = ("mail_feed", "ledger_moves", "erp_pages", "erp_receipts", "notary_lines", "notary_fees",
           "judicial_cases", "blocked_debtors", "campaigns", "inbox_messages")
 
@@ -34,17 +32,16 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
 
     With ``spread``, a scan of at least ``SPREAD_MIN_BYTES`` that yields
     fewer partitions than the cluster has cores (one large row group, say) is spread round-robin
-    over all cores and kept in memory, so the per-row cleaning that follows
-    runs in parallel and the plan's branches share one read. Large inputs
-    already give many splits; they are left as plain scans, whose column
-    pruning and filter pushdown make re-reading them the cheapest option.
+    over all cores, so the per-row cleaning that follows runs in parallel.
+    Large inputs already give many splits; they are left as plain scans,
+    whose column pruning and filter pushdown make re-reading them cheap.
     """
     path = table_path(folder, name)
     df = spark.read.parquet(path)
     if spread and _size(spark, path) >= SPREAD_MIN_BYTES:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = share(df.repartition(cores))
+            df = df.repartition(cores)
     return df
 
 
