@@ -270,8 +270,9 @@ def _mail_sides(spark: SparkSession, folder: str, shared: bool = False):
 
 def intake_difference_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     t, c, lv = _mail_sides(spark, folder, shared=True)
-    result = mail.intake(c, lv, t.blocked_debtors, t.judicial_cases, check=False)
-    return difference_audit(result, mail.eligible(c, t.blocked_debtors), lv)
+    elig = share(mail.eligible(c, t.blocked_debtors))
+    result = mail.intake_of(elig, lv, t.judicial_cases)
+    return difference_audit(result, elig, lv)
 
 
 def key_diff_job(spark: SparkSession, folder: str, case_insensitive: bool = False) -> DataFrame:
