@@ -26,6 +26,8 @@ VALUES, CHUNK = 64, 4
 #: Signatures that differ in more values than this are not compared.
 MOST_DIFFERENT = VALUES // CHUNK * 2 - 1
 WORDS = 5
+#: Counters for how many sets have an element; several elements may share one.
+SLOTS = 1 << 18
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -109,6 +111,54 @@ def confirmed(pairs: DataFrame, texts: DataFrame, signatures: DataFrame, percent
     return both.where(alike("a_text", "b_text")).select("a", "b")
 
 
+def links_between(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All links (a, b) between texts of different components among ``members`` (id, component).
+
+    Sets that share ``percent`` of their union also share one of their rarest
+    elements, and early enough in that order for the rest to suffice. Elements
+    are ordered by how many sets have them, as counted in a table of fixed
+    size, so the elements of edited places come first and a text that differs
+    too much from all others of its group meets none of them.
+    """
+
+    @F.pandas_udf("array<long>")
+    def elements(column: pd.Series) -> pd.Series:
+        return pd.Series([shingles(t, WORDS).view(np.int64) for t in column], dtype=object)
+
+    sets = written(members.join(texts, "id").select("id", "component", elements("text").alias("elements")))
+    slot = F.pmod("element", F.lit(SLOTS)).cast("int")
+    counted = sets.select(F.explode("elements").alias("element")).groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).toPandas()
+    uses = np.zeros(SLOTS, np.int64)
+    uses[counted["slot"].to_numpy(dtype=np.int64)] = counted["n"].to_numpy(dtype=np.int64)
+
+    @F.pandas_udf("array<long>")
+    def rarest(column: pd.Series) -> pd.Series:
+        found = []
+        for e in column:
+            e = np.asarray(e, np.int64)
+            found.append(e[np.lexsort((e, uses[e % SLOTS]))][: len(e) - -(-percent * len(e) // 100) + 1])
+        return pd.Series(found, dtype=object)
+
+    rows = written(sets.select("id", "component", F.size("elements").alias("size"), F.posexplode(rarest("elements")).alias("at", "element")))
+    counts = rows.groupBy("element", "component").agg(F.count("*").alias("n")).groupBy("element")
+    main = counts.agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("components")).where("components > 1")
+    # one side of a link between components is outside the element's main component
+    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("id", "component", "size", "at")]
+    minor = rows.join(main, "element").where("component != main").select("element", *side("a"))
+    enough = f"least(a_size - a_at, b_size - b_at) * {100 + percent} >= {percent} * (a_size + b_size)"
+    pairs = minor.join(rows.select("element", *side("b")), "element").where(f"a_component != b_component and {enough}")
+    pairs = pairs.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
+
+    @F.pandas_udf("boolean")
+    def alike(one: pd.Series, other: pd.Series) -> pd.Series:
+        both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, other, strict=True)], dtype=np.int64)
+        union = np.array([len(x) + len(y) for x, y in zip(one, other, strict=True)], dtype=np.int64) - both
+        return pd.Series(100 * both >= percent * union)
+
+    of = lambda name: sets.select(F.col("id").alias(name), F.col("elements").alias(f"{name}_elements"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(alike("a_elements", "b_elements")).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """id, n_shingles and component of each row of ``docs`` (id, text).
 
@@ -118,31 +168,31 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     without words, empty and null ones stay alone. Rows of one id count as one
     document; rows without an id are linked with nothing and have no component.
 
-    Equal sets are merged first. Then each text is compared with the earlier
+    Equal sets are merged first. Then each text is compared with the central
     text it shares most keys with, which joins nearly all of each group.
-    Afterwards, texts that share a key but are not in one component yet are
-    compared pair by pair, so no link is lost.
+    Texts that share a key but are not in one component by then go through an
+    exact set join between components, so no link is lost.
     """
     rows = written(signed(docs))
     linkable = F.col("signature").isNotNull() & F.col("id").isNotNull()
     sets = rows.where(linkable).groupBy("same_set").agg(F.min(F.struct("id", "signature")).alias("first"))
     sets = written(sets.select("same_set", "first.*"))
     keys = keyed(sets)
-    heads = keys.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    keys = written(keys.join(heads, "key"))
-    best = keys.where("id > head").groupBy("id", "head").agg(F.count("*").alias("shared")).groupBy("id").agg(F.max(F.struct("shared", "head"))["head"].alias("a"))
+    met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    keys = written(keys.join(met, "key"))
+    # the least edited text of a group shares keys with most others: it is the one to compare them with
+    central = keys.groupBy("id").agg(F.struct(F.sum("n").alias("meets"), (-F.col("id")).alias("first")).alias("rank"))
+    heads = keys.join(central, "id").groupBy("key").agg((-F.max("rank")["first"]).alias("head"))
+    shared = keys.join(heads, "key").where("id != head").groupBy("id", "head").agg(F.count("*").alias("shared"))
+    best = written(shared.groupBy("id").agg(F.max(F.struct("shared", "head"))["head"].alias("a")))
     texts = docs.select("id", "text")
     links = written(confirmed(best.select("a", F.col("id").alias("b")), texts, sets, percent))
-    member = connected_components(links).select(F.col("node").alias("id"), "component")
+    member = written(connected_components(links).select(F.col("node").alias("id"), "component"))
 
     placed = keys.select("key", "id").join(member, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    open_keys = written(placed.join(mixed, "key"))
-    one, other = (open_keys.select("key", F.col("id").alias(n), F.col("component").alias(f"{n}_component")) for n in ("a", "b"))
-    pairs = one.join(other, "key").where("a_component < b_component").select("a", "b").distinct()
-    tried = best.select("a", F.col("id").alias("b"))
-    pairs = pairs.join(tried, ["a", "b"], "left_anti").join(tried.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    more = confirmed(pairs, texts, sets, percent)
+    apart = placed.join(mixed, "key").select("id", "component").distinct()
+    more = links_between(written(apart), texts, percent)
     member = connected_components(links.unionByName(more)).select(F.col("node").alias("id"), "component")
     classes = sets.select("same_set", "id").join(member, "id", "left").select("same_set", F.coalesce("component", "id").alias("component"))
     grouped = rows.where(linkable).join(classes, "same_set").select("id", "n_shingles", "component")
