@@ -30,7 +30,7 @@ def tax_id_kind(col: Column | str) -> Column:
 def clean_phone(col: Column | str) -> Column:
     """Digits; a leading 55 dropped when longer than 11, then one leading 0. Null gives ''."""
     d = F.coalesce(digits(_c(col)), F.lit(""))
-    no_country = F.when((F.length(d) > 11) & d.startswith("55"), F.substring(d, 3, 1 << 20)).otherwise(d)
+    no_country = F.when((F.length(d) > 11) & d.startswith("55"), F.substr(d, F.lit(3))).otherwise(d)
     return F.regexp_replace(no_country, r"^0", "")
 
 

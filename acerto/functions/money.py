@@ -7,11 +7,13 @@ space first and read a comma as the decimal mark with dots as grouping.
   and minus; without a comma, two or more dots are grouping; junk is null.
 * ``strict`` - like lenient but keeps stray characters (so they fail), and
   two or more dots without a comma are null.
+* ``careful`` - like lenient but keeps stray characters, so text such as
+  ``12a,50`` is null instead of a number.
 * ``zero`` - like lenient, but those two failure cases give 0.
 * ``fees`` - removes every dot, reads the comma as decimal, truncates toward
   zero to cents; null or junk gives 0.
 
-``lenient``, ``strict`` and ``zero`` round half-up to cents.
+``lenient``, ``careful``, ``strict`` and ``zero`` round half-up to cents.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from acerto.functions.text import WHITESPACE
 
 MONEY = "decimal(18,2)"
 _WIDE = "decimal(38,12)"
-DIALECTS = ("lenient", "strict", "zero", "fees")
+DIALECTS = ("lenient", "careful", "strict", "zero", "fees")
 
 
 def _c(col):
@@ -44,7 +46,7 @@ def _cents(wide: Column) -> Column:
 
 
 def parse_money(col: Column | str, dialect: str = "lenient") -> Column:
-    """Read a Brazilian amount in one of the four dialects as decimal(18,2)."""
+    """Read a Brazilian amount in one of the dialects as decimal(18,2)."""
     if dialect not in DIALECTS:
         raise ValueError(f"unknown money dialect {dialect!r}; expected one of {DIALECTS}")
     c = _c(col)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -115,5 +116,20 @@ def fold(col: Column | str) -> Column:
     return F.upper(strip(F.regexp_replace(base, r"\p{M}+", "")))
 
 
+def fold_unicode(col: Column | str) -> Column:
+    """Like ``fold``, for every character of Unicode.
+
+    Spark has no compatibility decomposition of its own, so Python's is
+    applied to whole batches of texts.
+    """
+
+    @F.pandas_udf("string")
+    def decomposed(texts: pd.Series) -> pd.Series:
+        marks = lambda t: "".join(x for x in unicodedata.normalize("NFKD", t) if not unicodedata.category(x).startswith("M"))
+        return texts.map(lambda t: t if t is None or t.isascii() else marks(t))
+
+    return F.upper(strip(decomposed(_c(col))))
+
+
 def fold_lower(col: Column | str) -> Column:
     return F.lower(fold(col))

@@ -16,7 +16,7 @@ from acerto.functions.dates import days_overdue, format_date, lit_date, parse_da
 from acerto.functions.ids import clean_phone, mask_tax_id, tax_id_kind, valid_phone
 from acerto.functions.keys import MAIL_KEY, full_match
 from acerto.functions.money import format_money, parse_money
-from acerto.functions.text import blank_to_null, digits, fold, has_line_break, remove_line_breaks, strip
+from acerto.functions.text import blank_to_null, digits, fold_unicode, has_line_break, remove_line_breaks, strip
 from acerto.sources.tables import Tables
 
 AS_OF = dt.date(2026, 11, 30)
@@ -52,7 +52,7 @@ def primary_phone(df: DataFrame, columns=PHONE_COLUMNS, row_id: str = "line_no")
 
 
 def text_fold(df: DataFrame, column: str = "nome_razao_social", row_id: str = "line_no") -> DataFrame:
-    return df.select(row_id, fold(column).alias("folded"))
+    return df.select(row_id, fold_unicode(column).alias("folded"))
 
 
 def tax_id_mask(df: DataFrame, column: str = "cpfcnpj_cliente", row_id: str = "movimentacoes_id") -> DataFrame:

@@ -90,7 +90,7 @@ def treat_creditor(flat: DataFrame) -> DataFrame:
         join_parts("num_venda", "id_parcela", blank_is_missing=True).alias("chave"),
         strip("cpf").alias("cpfcnpj"), is_blank("cpf").alias("_no_tax_id"),
         norm("dsc_sit_venda").alias("status_titulo"), strip("tipo_pagto").alias("tipo_pagto"),
-        iso_prefix_date("vencimento").alias("vencimento"), parse_money("valor_original").alias("valor"),
+        iso_prefix_date("vencimento").alias("vencimento"), parse_money("valor_original", "careful").alias("valor"),
         strip("cliente").alias("nome"), strip("num_venda").alias("numero_contrato"),
         strip("parcela").alias("observacao_parcela"), "telefone", "email")
     df = R.apply_rules(df, [("CHAVE_VAZIA", F.col("chave").isNull()), ("CPFCNPJ_VAZIO", F.col("_no_tax_id"))])
@@ -112,12 +112,12 @@ def treat_ledger(ledger: DataFrame, profile: ErpProfile = PROFILE) -> DataFrame:
 
 def prepare_receipts(receipts: DataFrame) -> DataFrame:
     """Receipts with a non-zero settled agency fee, keyed to ledger items; repeats kept."""
-    fee = parse_money("honorario_baixado")
+    fee = parse_money("honorario_baixado", "careful")
     return receipts.filter(F.coalesce(fee, F.lit(0)) != 0).select(
         F.when(~is_blank("id_parcela"), F.concat(strip("num_venda"), F.lit("-"), strip("id_parcela")))
         .alias("chave"),
         fee.alias("honorario"), parse_date("data_recebimento", min_year=None).alias("data_recebimento"),
-        parse_money("valor_recebido").alias("valor_recebido"))
+        parse_money("valor_recebido", "careful").alias("valor_recebido"))
 
 
 def receipt_fanout(prepared: DataFrame) -> DataFrame:

@@ -78,13 +78,13 @@ def treat_creditor(raw: DataFrame) -> DataFrame:
         strip("numero_contrato").alias("numero_contrato"),
         strip("parcela").alias("parcela"),
         parse_date("vencimento").alias("vencimento"),
-        parse_money("valor").alias("valor"),
+        parse_money("valor", "careful").alias("valor"),
         norm("status_titulo").alias("status_titulo"),
         norm("tipo_parcela").alias("tipo_parcela"),
         strip("empreendimento").alias("empreendimento"),
         "tel_residencial", "tel_comercial", "tel_celular", "email",
         parse_date("data_baixa", min_year=None).alias("data_baixa"),
-        parse_money("valor_recebido").alias("valor_recebido"),
+        parse_money("valor_recebido", "careful").alias("valor_recebido"),
         "tipo_fluxo", "data_base",
     )
     df = R.apply_rules(df, [

@@ -247,7 +247,7 @@ def settlement(ledger_valid: DataFrame, creditor: DataFrame, fees: DataFrame,
     rest = not_listed(ledger_valid, creditor, profile)
     f = fees.select(F.col("protocolo").alias("_fp"), "total_pago")
     return rest.join(f, F.col("chave") == F.col("_fp"), "inner").select(
-        "movimentacoes_id", "chave", digits("cpfcnpj_cliente").alias("cpfcnpj"), parse_money("valor").alias("valor"),
+        "movimentacoes_id", "chave", digits("cpfcnpj_cliente").alias("cpfcnpj"), parse_money("valor", "careful").alias("valor"),
         "vencimento", F.lit(profile.settlement_status).alias("status_acordo"),
         lit_date(profile.extraction_date).alias("data_pagamento"), F.col("total_pago").alias("valor_recebido"))
 
