@@ -47,7 +47,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_passes: int = 3, seed: int = 17) -> DataFrame:
     """``doc_id``, ``size``, ``source``, ``source_size``, ``target``, ``passes`` and ``taken`` for each row of ``docs``.
 
-    ``docs`` has doc_id, text and source, and may have ``weight``, a
+    ``docs`` has doc_id, source and size (words), and may have ``weight``, a
     document's quality (null or not positive: 1). ``passes`` is how often the
     mix holds the document and ``taken`` its words times that. Equal rows are
     drawn one by one. Documents without words are never drawn, beyond the
@@ -57,7 +57,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_passes: int
     weight = F.when(given > 0, given).otherwise(1.0)
     draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     key = -F.log(draw) / weight
-    rows = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key")))
+    rows = written(docs.select("doc_id", "source", "size", key.alias("key")))
     rows = rows.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * RANGES).cast("int"))
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("words"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_passes)
@@ -80,9 +80,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_passes: int
 
 
 def quality_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, source) with a ``weight``: 2 for documents labelled good, 0.5 for poor ones, else 1."""
+    """doc_id, source, size in words and ``weight`` of ``docs``: 2 for documents labelled good, 0.5 for poor ones, else null."""
     judged = labels.groupBy("doc_id").agg(F.when(F.min("quality") > 0, 2.0).when(F.min("quality") == 0, 0.5).alias("weight"))
-    return docs.select("doc_id", "text", "source").join(judged, "doc_id", "left")
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).join(judged, "doc_id", "left")
 
 
 def mix_job(spark: SparkSession, folder: str) -> DataFrame:
