@@ -27,11 +27,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acerto.llm.shared import table, written
+from acerto.llm.shared import key_filter, table, written
 from acerto.llm.tokens import mix
 
 LENGTH, SEED_LENGTH = 200, 32
 BLOCK = 1 << 20
+#: Windows that a task holds before it passes them on, and about how many are compared in one place.
+FLUSH, PART = 200_000, 1_000_000
 _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLY)
 
@@ -93,30 +95,91 @@ def run_table(texts: DataFrame) -> DataFrame:
     return texts.select("key", "text").mapInPandas(find, "key long, anchor long, run long, n long")
 
 
-def window_table(texts: DataFrame) -> DataFrame:
-    """(key, window, own) for the windows of chosen runs of ``texts`` (key, text, chosen: array of (run, own))."""
+def _packed(part: int | None, names: np.ndarray, keys: np.ndarray, at: np.ndarray) -> dict[str, object]:
+    return {"part": part, "names": names.tobytes(), "keys": keys.tobytes(), "at": at.astype(np.int32).tobytes()}
+
+
+def window_table(texts: DataFrame, parts: int) -> DataFrame:
+    """The windows of chosen runs of ``texts`` (key, text, chosen: array of (run, own)), many to a row.
+
+    Windows are dealt into ``parts`` by their names, with the key and position
+    of those that need an answer (``own``). Windows that meet an equal one
+    within the task have theirs at once, in rows without a part, and only one
+    of them goes on, so a passage of many documents stays small.
+    """
+
+    def flush(found: list[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
+        names, keys, at, own = map(np.concatenate, zip(*found, strict=True))
+        _, first, where, n = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+        again = (n > 1)[where]
+        known = again & own
+        rows = [_packed(None, names[:0], keys[known], at[known])]
+        # what goes on: single windows, and one of each group, which needs no answer any more
+        keep = ~again
+        keep[first] = True
+        at = np.where(again | ~own, -1, at)[keep]
+        names, keys = names[keep], np.where(again | ~own, 0, keys)[keep]
+        part = (names % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((at, keys, part))  # equal keys side by side compress well
+        names, keys, at, part = names[order], keys[order], at[order], part[order]
+        edges = np.searchsorted(part, np.arange(parts + 1))
+        rows += [_packed(k, names[i:j], keys[i:j], at[i:j]) for k, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if i < j]
+        yield pd.DataFrame(rows).astype({"part": "Int32"})
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, held = [], 0
         for batch in batches:
             for key, text, chosen in zip(batch["key"], batch["text"], batch["chosen"], strict=True):
                 own = {c["run"]: c["own"] for c in chosen}
-                for _, windows, first, _, whole in runs(text.encode("utf-8", "surrogatepass")):
+                for start, windows, first, _, whole in runs(text.encode("utf-8", "surrogatepass")):
                     run, where = np.unique(whole.view(np.int64), return_index=True)
                     ends = np.append(first, len(windows))
-                    parts = [(windows[ends[k] : ends[k + 1]].view(np.int64), own[int(r)]) for r, k in zip(run, where, strict=True) if int(r) in own]
-                    if parts:
-                        yield pd.DataFrame({"key": key, "window": np.concatenate([p[0] for p in parts]), "own": np.repeat([p[1] for p in parts], [len(p[0]) for p in parts])})
+                    for r, k in zip(run.tolist(), where, strict=True):
+                        if r in own:
+                            i, j = ends[k], ends[k + 1]
+                            found.append((windows[i:j], np.full(j - i, key), np.arange(start + i, start + j), np.full(j - i, own[r])))
+                            held += j - i
+                if held > FLUSH:
+                    yield from flush(found)
+                    found, held = [], 0
+        if found:
+            yield from flush(found)
+
+    return texts.select("key", "text", "chosen").mapInPandas(find, "part int, names binary, keys binary, at binary")
+
+
+def repeated_windows(windows: DataFrame) -> DataFrame:
+    """(key, at): the positions of repeated windows in each text, as packed 32-bit numbers, in any number of rows."""
+
+    def by_key(keys: np.ndarray, at: np.ndarray) -> pd.DataFrame:
+        order = np.lexsort((at, keys))
+        keys, at = keys[order], at[order]
+        which, first = np.unique(keys, return_index=True)
+        return pd.DataFrame({"key": which, "at": [a.tobytes() for a in np.split(at, first[1:])] if len(which) else []})
+
+    def unpacked(batch: pd.DataFrame, column: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(batch[column]), kind)
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        _, where, n = np.unique(unpacked(part, "names", np.uint64), return_inverse=True, return_counts=True)
+        keys, at = unpacked(part, "keys", np.int64), unpacked(part, "at", np.int32)
+        hit = (n > 1)[where] & (at >= 0)
+        return by_key(keys[hit], at[hit])
+
+    def known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield by_key(unpacked(batch, "keys", np.int64), unpacked(batch, "at", np.int32))
 
-    return texts.select("key", "text", "chosen").mapInPandas(find, "key long, window long, own boolean")
+    form = "key long, at binary"
+    return windows.where("part is not null").groupBy("part").applyInPandas(compare, form).unionByName(windows.where("part is null").mapInPandas(known, form))
 
 
 def removed(text: bytes, whole_runs: np.ndarray, repeated: np.ndarray) -> np.ndarray:
-    """Which bytes lie in a window of one of the given runs or in one of the given windows."""
+    """Which bytes lie in a window of one of the given runs or in one that starts at a given position."""
     change = np.zeros(len(text) + 1, np.int32)
     for start, windows, first, _, whole in runs(text):
         hit = np.repeat(np.isin(whole.view(np.int64), whole_runs), np.diff(np.append(first, len(windows))))
-        if len(repeated):
-            hit |= np.isin(windows.view(np.int64), repeated)
+        hit[repeated[(repeated >= start) & (repeated < start + len(windows))] - start] = True
         at = np.flatnonzero(hit) + start
         change[at] += 1
         change[at + LENGTH] -= 1
@@ -139,14 +202,17 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     state = found.join(shared, ["anchor", "run"]).select("key", "run", "whole", (F.col("varied") & (~F.col("whole") | (F.col("key") == F.col("shown_by")))).alias("compare"))
     state = written(state.where("whole or compare").distinct())
 
-    chosen = state.where("compare").groupBy("key").agg(F.collect_list(F.struct("run", (~F.col("whole")).alias("own"))).alias("chosen"))
+    compared = state.where("compare")
+    parts = 1 + compared.count() * (LENGTH - SEED_LENGTH) // 2 // PART
+    chosen = compared.groupBy("key").agg(F.collect_list(F.struct("run", (~F.col("whole")).alias("own"))).alias("chosen"))
     one_each = texts.groupBy("key").agg(F.min("doc_id").alias("of"))
-    chosen = chosen.join(one_each, "key")
-    windows = written(window_table(texts.join(chosen, "key").where(F.col("doc_id").eqNullSafe(F.col("of")))))
-    repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    repeated = windows.where("own").join(repeated, "window").groupBy("key").agg(F.collect_set("window").alias("windows"))
+    chosen = written(chosen.join(one_each, "key"))
+    among = key_filter(chosen.select("key"))
+    windows = written(window_table(texts.where(among("key")).join(chosen, "key").where(F.col("doc_id").eqNullSafe(F.col("of"))), parts))
+    repeated = repeated_windows(windows).groupBy("key").agg(F.collect_list("at").alias("windows"))
     wholes = state.where("whole").groupBy("key").agg(F.collect_list("run").alias("runs"))
     marks = written(wholes.join(repeated, "key", "full"))
+    marked = key_filter(marks.select("key"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         none = np.empty(0, np.int64)
@@ -156,15 +222,18 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                 raw = text.encode("utf-8", "surrogatepass")
                 kept, n, spans = raw, 0, 0
                 if whole_runs is not None or single is not None:
-                    gone = removed(raw, none if whole_runs is None else np.asarray(whole_runs), none if single is None else np.asarray(single))
+                    gone = removed(raw, none if whole_runs is None else np.asarray(whole_runs), none if single is None else np.frombuffer(b"".join(single), np.int32))
                     n, spans = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                     kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
                 rows.append((len(raw), n, spans, hashlib.sha256(kept).hexdigest(), kept if with_text else None))
             out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
             yield out.assign(doc_id=batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
 
-    final = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "key", "text").join(marks, "key", "left").select("doc_id", "text", "runs", "windows")
-    out = final.mapInPandas(cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, doc_id long")
+    texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
+    touched = texts.where(marked("key")).join(marks, "key", "left").select("doc_id", "text", "runs", "windows")
+    others = texts.where(~marked("key")).select("doc_id", "text", F.lit(None).cast("array<long>").alias("runs"), F.lit(None).cast("array<binary>").alias("windows"))
+    form = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, doc_id long"
+    out = touched.mapInPandas(cut, form).unionByName(others.mapInPandas(cut, form))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *(["kept"] if with_text else []))
 
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +52,22 @@ def unused(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def key_filter(keys: DataFrame, words: int = 1 << 18) -> Callable[[Column], Column]:
+    """A column function that is true for every value of ``keys`` (one column of hashes) and few others.
+
+    It keeps long rows that match nothing out of a join's shuffle. Its bit
+    table has ``words`` longs (2 MB), however many keys there are.
+    """
+    bit = F.pmod(F.col(keys.columns[0]), F.lit(words * 64))
+    marks = keys.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({keys.columns[0]}, 64) as int))")).alias("bits")).toPandas()
+    bits = np.zeros(words, np.int64)
+    bits[marks["word"].to_numpy(dtype=np.int64)] = marks["bits"].to_numpy(dtype=np.int64)
+
+    @F.pandas_udf("boolean")
+    def known(column: pd.Series) -> pd.Series:
+        k = column.to_numpy(dtype=np.int64) % (words * 64)
+        return pd.Series((bits[k >> 6] >> (k & 63)) & 1 == 1)
+
+    return known
