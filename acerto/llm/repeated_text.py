@@ -95,8 +95,8 @@ def run_table(texts: DataFrame) -> DataFrame:
     return texts.select("key", "text").mapInPandas(find, "key long, anchor long, run long, n long")
 
 
-def _packed(part: int | None, names: np.ndarray, keys: np.ndarray, at: np.ndarray) -> dict[str, object]:
-    return {"part": part, "names": names.tobytes(), "keys": keys.tobytes(), "at": at.astype(np.int32).tobytes()}
+def _packed(part: int, known: bool, names: np.ndarray, keys: np.ndarray, at: np.ndarray) -> dict[str, object]:
+    return {"part": part, "known": known, "names": names.tobytes(), "keys": keys.tobytes(), "at": at.astype(np.int32).tobytes()}
 
 
 def window_table(texts: DataFrame, parts: int) -> DataFrame:
@@ -104,7 +104,7 @@ def window_table(texts: DataFrame, parts: int) -> DataFrame:
 
     Windows are dealt into ``parts`` by their names, with the key and position
     of those that need an answer (``own``). Windows that meet an equal one
-    within the task have theirs at once, in rows without a part, and only one
+    within the task have theirs at once, in rows marked ``known``, and only one
     of them goes on, so a passage of many documents stays small.
     """
 
@@ -113,7 +113,7 @@ def window_table(texts: DataFrame, parts: int) -> DataFrame:
         _, first, where, n = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
         again = (n > 1)[where]
         known = again & own
-        rows = [_packed(None, names[:0], keys[known], at[known])]
+        rows = [_packed(int(names[0] % np.uint64(parts)), True, names[:0], keys[known], at[known])]
         # what goes on: single windows, and one of each group, which needs no answer any more
         keep = ~again
         keep[first] = True
@@ -123,8 +123,8 @@ def window_table(texts: DataFrame, parts: int) -> DataFrame:
         order = np.lexsort((at, keys, part))  # equal keys side by side compress well
         names, keys, at, part = names[order], keys[order], at[order], part[order]
         edges = np.searchsorted(part, np.arange(parts + 1))
-        rows += [_packed(k, names[i:j], keys[i:j], at[i:j]) for k, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if i < j]
-        yield pd.DataFrame(rows).astype({"part": "Int32"})
+        rows += [_packed(k, False, names[i:j], keys[i:j], at[i:j]) for k, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if i < j]
+        yield pd.DataFrame(rows).astype({"part": "int32"})
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, held = [], 0
@@ -145,7 +145,7 @@ def window_table(texts: DataFrame, parts: int) -> DataFrame:
         if found:
             yield from flush(found)
 
-    return texts.select("key", "text", "chosen").mapInPandas(find, "part int, names binary, keys binary, at binary")
+    return texts.select("key", "text", "chosen").mapInPandas(find, "part int, known boolean, names binary, keys binary, at binary")
 
 
 def repeated_windows(windows: DataFrame) -> DataFrame:
@@ -161,17 +161,13 @@ def repeated_windows(windows: DataFrame) -> DataFrame:
         return np.frombuffer(b"".join(batch[column]), kind)
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        _, where, n = np.unique(unpacked(part, "names", np.uint64), return_inverse=True, return_counts=True)
-        keys, at = unpacked(part, "keys", np.int64), unpacked(part, "at", np.int32)
+        known, open_ = part[part["known"]], part[~part["known"]]
+        _, where, n = np.unique(unpacked(open_, "names", np.uint64), return_inverse=True, return_counts=True)
+        keys, at = unpacked(open_, "keys", np.int64), unpacked(open_, "at", np.int32)
         hit = (n > 1)[where] & (at >= 0)
-        return by_key(keys[hit], at[hit])
+        return by_key(np.concatenate([keys[hit], unpacked(known, "keys", np.int64)]), np.concatenate([at[hit], unpacked(known, "at", np.int32)]))
 
-    def known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield by_key(unpacked(batch, "keys", np.int64), unpacked(batch, "at", np.int32))
-
-    form = "key long, at binary"
-    return windows.where("part is not null").groupBy("part").applyInPandas(compare, form).unionByName(windows.where("part is null").mapInPandas(known, form))
+    return windows.groupBy("part").applyInPandas(compare, "key long, at binary")
 
 
 def removed(text: bytes, whole_runs: np.ndarray, repeated: np.ndarray) -> np.ndarray:
@@ -186,6 +182,16 @@ def removed(text: bytes, whole_runs: np.ndarray, repeated: np.ndarray) -> np.nda
     return np.cumsum(change[:-1]) > 0
 
 
+def _one_of_each(texts: DataFrame, chosen: DataFrame, facts: DataFrame) -> DataFrame:
+    """``texts`` with ``facts`` (key, of, ...), one row for equal texts: that of document ``of``.
+
+    ``chosen`` (key, of) names the same rows. They are picked before the
+    join, so copies of a text are not shuffled.
+    """
+    picked = key_filter(chosen.select(F.xxhash64("key", "of").alias("row")))
+    return texts.where(picked(F.xxhash64("key", "doc_id"))).join(facts, "key").where(F.col("doc_id").eqNullSafe(F.col("of")))
+
+
 def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept_sha256 of each row of ``docs`` (doc_id, text).
 
@@ -194,22 +200,24 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     as empty. ``with_text`` adds the kept bytes as ``kept``.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    texts = docs.select("doc_id", F.xxhash64(text).alias("key"), text.alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("key"), text.alias("text"))
+    one_each = written(texts.groupBy("key").agg(F.min("doc_id").alias("of")))
+
+    # anchors that occur once are dropped before runs are compared: most of them do
     found = written(run_table(texts.where(F.octet_length("text") >= LENGTH)))
+    anchors = found.groupBy("anchor").agg(F.sum("n").alias("uses"), (F.min("run") != F.max("run")).alias("varied"))
+    anchors = written(anchors.where("uses > 1").select("anchor", "varied"))
+    found = found.where(key_filter(anchors.select("anchor"), 1 << 20)("anchor"))
     by_run = found.groupBy("anchor", "run").agg(F.sum("n").alias("n"), F.min("key").alias("shown_by"))
-    anchors = by_run.groupBy("anchor").agg(F.sum("n").alias("uses"), F.count("*").alias("variants")).where("uses > 1")
-    shared = by_run.join(anchors, "anchor").select("anchor", "run", (F.col("n") > 1).alias("whole"), (F.col("variants") > 1).alias("varied"), "shown_by")
+    shared = by_run.join(anchors, "anchor").select("anchor", "run", (F.col("n") > 1).alias("whole"), "varied", "shown_by")
     state = found.join(shared, ["anchor", "run"]).select("key", "run", "whole", (F.col("varied") & (~F.col("whole") | (F.col("key") == F.col("shown_by")))).alias("compare"))
     state = written(state.where("whole or compare").distinct())
 
     compared = state.where("compare")
     parts = 1 + compared.count() * (LENGTH - SEED_LENGTH) // 2 // PART
     chosen = compared.groupBy("key").agg(F.collect_list(F.struct("run", (~F.col("whole")).alias("own"))).alias("chosen"))
-    one_each = texts.groupBy("key").agg(F.min("doc_id").alias("of"))
     chosen = written(chosen.join(one_each, "key"))
-    among = key_filter(chosen.select("key"))
-    windows = written(window_table(texts.where(among("key")).join(chosen, "key").where(F.col("doc_id").eqNullSafe(F.col("of"))), parts))
-    repeated = repeated_windows(windows).groupBy("key").agg(F.collect_list("at").alias("windows"))
+    repeated = repeated_windows(window_table(_one_of_each(texts, chosen, chosen), parts)).groupBy("key").agg(F.collect_list("at").alias("windows"))
     wholes = state.where("whole").groupBy("key").agg(F.collect_list("run").alias("runs"))
     marks = written(wholes.join(repeated, "key", "full"))
     marked = key_filter(marks.select("key"))
@@ -227,14 +235,16 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                     kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
                 rows.append((len(raw), n, spans, hashlib.sha256(kept).hexdigest(), kept if with_text else None))
             out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-            yield out.assign(doc_id=batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
-
-    texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
-    touched = texts.where(marked("key")).join(marks, "key", "left").select("doc_id", "text", "runs", "windows")
-    others = texts.where(~marked("key")).select("doc_id", "text", F.lit(None).cast("array<long>").alias("runs"), F.lit(None).cast("array<binary>").alias("windows"))
-    form = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, doc_id long"
-    out = touched.mapInPandas(cut, form).unionByName(others.mapInPandas(cut, form))
-    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *(["kept"] if with_text else []))
+            yield out.assign(id=batch["id"].astype("Int64").to_numpy(dtype=object, na_value=None))
+
+    form = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, id long"
+    touched = one_each.where(marked("key"))
+    touched = _one_of_each(texts, touched, touched.join(marks, "key", "left")).select(F.col("key").alias("id"), "text", "runs", "windows")
+    touched = touched.mapInPandas(cut, form).withColumnRenamed("id", "key").dropDuplicates(["key"])
+    touched = texts.where(marked("key")).select("doc_id", "key").join(touched, "key")
+    others = texts.where(~marked("key")).select(F.col("doc_id").alias("id"), "text", F.lit(None).cast("array<long>").alias("runs"), F.lit(None).cast("array<binary>").alias("windows"))
+    columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *(["kept"] if with_text else [])]
+    return touched.select(*columns).unionByName(others.mapInPandas(cut, form).withColumnRenamed("id", "doc_id").select(*columns))
 
 
 def remove_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
