@@ -203,59 +203,45 @@ def approx_debtors_per_campaign(ledger: DataFrame, campaigns: DataFrame, rsd: fl
         "campanha_id", "nome", "rows", "debtors_approx")
 
 
-# Divergence report: amount tolerance (absolute and percent) and severity thresholds.
-VALUE_TOLERANCE_ABS = 0.01
-VALUE_TOLERANCE_PCT = 0.1
-CRITICAL_AMOUNT = 50000
-HIGH_AMOUNT, HIGH_DIFF = 10000, 5000
-MEDIUM_AMOUNT, MEDIUM_DIFF = 1000, 500
-
-
-def divergence_report(creditor: DataFrame, ledger: DataFrame, creditor_open: str = "EM ABERTO",
-                      creditor_paid: str = "BAIXADO", ledger_open=("ABERTO", "EM ABERTO")) -> DataFrame:
-    """Full outer comparison of creditor and ledger items with a divergence type and a severity.
-
-    Types: ``AUSENTE_LEDGER`` and ``AUSENTE_CREDOR`` for one-sided keys; for
-    keys on both sides ``VALOR_DIFERENTE``, ``STATUS_INCOMPATIVEL`` (open at
-    one side, paid or closed at the other), ``CPF_INCONSISTENTE`` and
-    ``DADOS_AUSENTES``; several at once give ``MULTIPLAS_DIVERGENCIAS``, none
-    ``SEM_DIVERGENCIA``. Severity grows with the amount and the difference.
+#: Grades of a divergence and the amount from which each applies.
+GRADES = {"BAIXA": 0, "MEDIA": 1_000, "ALTA": 10_000}
+
+
+def divergence_report(creditor: DataFrame, ledger: DataFrame, open_status: tuple[str, ...] = ("ABERTO", "EM ABERTO"),
+                      tolerance: float = 0.01, grades: dict[str, int] = GRADES) -> DataFrame:
+    """Items of both sides by key, with a column for each way in which the sides disagree.
+
+    ``so_credor`` and ``so_ledger`` mark items that one side lacks. For items
+    of both, ``valor_difere`` marks amounts further apart than ``tolerance``,
+    ``sem_valor`` an amount that one side or both cannot state,
+    ``documento_difere`` other tax ids and ``situacao_difere`` items open on
+    one side only. ``divergencias`` lists the names of those that hold, and
+    ``severidade`` is the highest grade that the larger of the two amounts
+    reaches, whichever side states it; null where the sides agree.
     """
-    c = creditor.select(F.col("chave"), F.col("cpfcnpj").alias("cpf_c"), F.col("valor").alias("valor_credor"),
-                        F.col("status_titulo").alias("status_credor"))
-    lg = ledger.select(F.col("chave").alias("_lk"), digits("cpfcnpj_cliente").alias("cpf_l"),
-                       parse_money("valor").alias("valor_ledger"), norm("status_titulo").alias("status_ledger"))
-    j = c.join(lg, F.col("chave") == F.col("_lk"), "full_outer").withColumn("chave", F.coalesce("chave", "_lk"))
-    vc, vl = F.col("valor_credor"), F.col("valor_ledger")
-    diff = F.abs(vc - vl)
-    l_open = F.col("status_ledger").isin(*ledger_open)
-    checks = [
-        ("VALOR_DIFERENTE", (diff > VALUE_TOLERANCE_ABS) & (vc != 0) & (diff / F.abs(vc) * 100 > VALUE_TOLERANCE_PCT)),
-        ("STATUS_INCOMPATIVEL", ((F.col("status_credor") == creditor_open) & ~l_open)
-         | ((F.col("status_credor") == creditor_paid) & l_open)),
-        ("CPF_INCONSISTENTE", F.col("cpf_c") != F.col("cpf_l")),
-        ("DADOS_AUSENTES", vc.isNull() | vl.isNull()),
-    ]
-    found = R.reasons_of(checks)
-    only_c, only_l = F.col("_lk").isNull(), F.col("cpf_c").isNull() & F.col("status_credor").isNull() & vc.isNull()
-    tipo = (F.when(only_c, "AUSENTE_LEDGER").when(only_l, "AUSENTE_CREDOR")
-             .when(F.size(found) == 0, "SEM_DIVERGENCIA").when(F.size(found) == 1, found[0])
-             .otherwise("MULTIPLAS_DIVERGENCIAS"))
-    out = j.withColumn("tipo_divergencia", tipo).withColumn(
-        "diferenca_valor", F.coalesce(vc, F.lit(0)) - F.coalesce(vl, F.lit(0)))
-    amount = F.abs(F.coalesce(vc, F.lit(0)))
-    d = F.abs(F.col("diferenca_valor"))
-    t = F.col("tipo_divergencia")
-    value_or_status = t.isin("VALOR_DIFERENTE", "STATUS_INCOMPATIVEL")
-    sev = (F.when((t == "MULTIPLAS_DIVERGENCIAS") | (amount > CRITICAL_AMOUNT), "CRITICA")
-            .when(value_or_status & ((amount > HIGH_AMOUNT) | (d > HIGH_DIFF)), "ALTA")
-            .when(value_or_status & ((amount > MEDIUM_AMOUNT) | (d > MEDIUM_DIFF)), "MEDIA")
-            .when(t.isin("CPF_INCONSISTENTE", "DADOS_AUSENTES"), "BAIXA")
-            .when(t.isin("SEM_DIVERGENCIA", "AUSENTE_LEDGER", "AUSENTE_CREDOR"), "INFO")
-            .otherwise("BAIXA"))
-    return out.withColumn("severidade", sev).select(
-        "chave", "valor_credor", "valor_ledger", "diferenca_valor", "status_credor", "status_ledger",
-        "tipo_divergencia", "severidade")
+    sides = {"credor": creditor.select("chave", F.col("cpfcnpj").alias("documento"), "valor", F.col("status_titulo").alias("status")),
+             "ledger": ledger.select("chave", digits("cpfcnpj_cliente").alias("documento"), parse_money("valor").alias("valor"),
+                                     norm("status_titulo").alias("status"))}
+    c, lg = F.col("credor"), F.col("ledger")
+    paired = sides["credor"].select("chave", F.struct("documento", "valor", "status").alias("credor")).join(
+        sides["ledger"].select("chave", F.struct("documento", "valor", "status").alias("ledger")), "chave", "full")
+    is_open = lambda side: F.coalesce(side["status"].isin(*open_status), F.lit(False))
+    on_both = c.isNotNull() & lg.isNotNull()
+    checks = {
+        "so_credor": lg.isNull(),
+        "so_ledger": c.isNull(),
+        "valor_difere": on_both & (F.abs(c["valor"] - lg["valor"]) > tolerance),
+        "sem_valor": on_both & (c["valor"].isNull() | lg["valor"].isNull()),
+        "documento_difere": on_both & (c["documento"] != lg["documento"]),
+        "situacao_difere": on_both & (is_open(c) != is_open(lg)),
+    }
+    checked = paired.select("chave", *[side[f].alias(f"{f}_{name}") for f in ("valor", "status") for name, side in (("credor", c), ("ledger", lg))],
+                            *[F.coalesce(check, F.lit(False)).alias(name) for name, check in checks.items()])
+    amount = F.coalesce(F.greatest(F.abs("valor_credor"), F.abs("valor_ledger")), F.lit(0))
+    reached = F.array_max(F.array(*[F.when(amount >= least, F.struct(F.lit(least).alias("least"), F.lit(grade).alias("grade")))
+                                    for grade, least in grades.items()]))
+    found = F.array_compact(F.array(*[F.when(F.col(name), F.lit(name)) for name in checks]))
+    return checked.withColumn("divergencias", found).withColumn("severidade", F.when(F.size("divergencias") > 0, reached["grade"]))
 
 
 # ------------------------------------------------------------ folder jobs

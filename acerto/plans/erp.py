@@ -30,6 +30,9 @@ RECORD_FIELDS = ("CLIENTE", "CPF", "NUM_VENDA", "ID_PARCELA", "PARCELA", "VENCIM
                  "VALOR_ATUALIZADO", "TIPO_PAGTO", "NOME_EMPREENDIMENTO", "CNPJ_EMPREENDIMENTO",
                  "DSC_SIT_VENDA", "TELEFONE", "EMAIL")
 
+#: What comes before a JSON number (whole strings and other marks), and the number.
+NUMBER_IN_JSON = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 @dataclass(frozen=True)
 class ErpProfile:
@@ -66,11 +69,14 @@ def flatten_pages(pages: DataFrame, data_key: str | None = None) -> DataFrame:
     if data_key:
         body = F.get_json_object(body, "$." + data_key)
     b = strip(body)
-    elements = F.when(b.startswith("["), F.from_json(b, "array<string>")).when(
-        b.startswith("{") & F.coalesce(F.array_contains(F.json_object_keys(b), "NUM_VENDA"), F.lit(False)),
-        F.array(b))
-    rows = pages.select("page_id", F.posexplode(elements).alias("pos", "_rec"))
-    rows = rows.filter(strip("_rec").startswith("{"))
+    # a lone record is read as an array of one
+    b = F.when(b.startswith("["), b).when(
+        F.coalesce(F.array_contains(F.json_object_keys(b), "NUM_VENDA"), F.lit(False)), F.concat(F.lit("["), b, F.lit("]")))
+    # numbers are quoted before parsing, so they keep the digits they are written with
+    records = F.from_json(F.regexp_replace(b, NUMBER_IN_JSON, '$1"$2"'), "array<string>")
+    is_object = F.transform(F.from_json(b, "array<variant>"), lambda v: F.schema_of_variant(v).startswith("OBJECT"))
+    rows = pages.select("page_id", F.posexplode(F.arrays_zip(records.alias("rec"), is_object.alias("is_object"))).alias("pos", "_el"))
+    rows = rows.filter("_el.is_object").select("page_id", "pos", F.col("_el.rec").alias("_rec"))
     schema = "struct<" + ",".join(f"`{f}`:string" for f in RECORD_FIELDS) + ">"
     rec = F.from_json("_rec", schema)
     return rows.select("page_id", F.col("pos").cast("int").alias("pos"),

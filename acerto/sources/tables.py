@@ -17,32 +17,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Inputs smaller than this are read as they are: spreading them would cost more than it saves.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _size(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet``.
 
-    With ``spread``, a scan of at least ``SPREAD_MIN_BYTES`` that yields
-    fewer partitions than the cluster has cores (one large row group, say) is spread round-robin
-    over all cores, so the per-row cleaning that follows runs in parallel.
-    Large inputs already give many splits; they are left as plain scans,
-    whose column pruning and filter pushdown make re-reading them cheap.
+    ``partitions`` deals the rows anew into that many partitions, for a file
+    of few row groups whose rows need much work. Without it the result is a
+    plain scan, which column pruning and filter pushdown keep cheap.
     """
-    path = table_path(folder, name)
-    df = spark.read.parquet(path)
-    if spread and _size(spark, path) >= SPREAD_MIN_BYTES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    df = spark.read.parquet(table_path(folder, name))
+    return df if partitions is None else df.repartition(partitions)
 
 
 class Tables:

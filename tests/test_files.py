@@ -54,7 +54,7 @@ def _xlsx(path, rows):
 
 
 def test_workbook_round_trip(spark, work_dir):
-    _xlsx(f"{work_dir}/custas.xlsx", [["Protocolo", "Custas Pago"], ["100", "1,50"], ["101", "2,00"]])
+    _xlsx(f"{work_dir}/custas.xlsx", [["\tProtocolo ", "Custas Pago"], ["100", "1,50"], ["101", "2,00"]])
     got = sorted((r.Protocolo, r["Custas Pago"]) for r in files.read_workbook(spark, f"{work_dir}/custas.xlsx").collect())
     assert got == [("100", "1,50"), ("101", "2,00")]
 

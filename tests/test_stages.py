@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from acerto.plans import erp, mail, notary
+from acerto.plans import audits, erp, mail, notary
 
 FEED = ("line_no long, cpfcnpj_cliente string, nome_razao_social string, numero_contrato string, parcela string, "
         "vencimento string, valor string, status_titulo string, tipo_parcela string, empreendimento string, "
@@ -163,3 +163,21 @@ def test_notary_fixed_width_and_primary_debtor(spark):
     assert [(r.chave, r.line_id) for r in prim] == [("100", 3)]
     co = notary.co_debtors(pend).collect()
     assert [(r.line_id, r.cpfcnpj_principal, r.tipo) for r in co] == [(2, "12.345.678/0001-99", "CPF_ADICIONAL")]
+
+
+def test_json_pages_keep_numbers_as_written_and_take_objects_only(spark):
+    body = '[{"NUM_VENDA": 12, "VALOR_ORIGINAL": 12345678.90, "CPF": "n \\"1\\": 2"}, "{\\"NUM_VENDA\\": 1}", 5, null, {"NUM_VENDA": "7", "VALOR_ORIGINAL": 1.50}]'
+    pages = [(1, body), (2, '{"NUM_VENDA": 3, "VALOR_ORIGINAL": -1.5}'), (3, '{"x": 1}'), (4, "[]"), (5, "[{bad"), (6, None), (7, "")]
+    flat = erp.flatten_pages(spark.createDataFrame(pages, "page_id long, body string"))
+    got = sorted(tuple(r) for r in flat.select("page_id", "pos", "num_venda", "valor_original", F.coalesce("cpf", F.lit("-"))).collect())
+    assert got == [(1, 0, "12", "12345678.90", 'n "1": 2'), (1, 4, "7", "1.50", "-"), (2, 0, "3", "-1.5", "-")]
+
+
+def test_divergences_are_marked_and_graded_alike_from_both_sides(spark):
+    creditor = [("a", "1", 60000, "ABERTO"), ("c", "1", 100, "ABERTO"), ("d", "1", 100, "BAIXADO"), ("e", "1", 100, "ABERTO"), ("f", "1", None, "ABERTO"), ("g", "1", 100, "ABERTO")]
+    ledger = [("b", "1", "60000,00", "Aberto"), ("c", "1", "2.000,00", "Aberto"), ("d", "1", "100,00", "Aberto"), ("e", "2", "100,00", "Aberto"), ("f", "1", "100,00", "Aberto"), ("g", "1", "100,00", "Aberto")]
+    report = audits.divergence_report(spark.createDataFrame(creditor, "chave string, cpfcnpj string, valor int, status_titulo string"),
+                                      spark.createDataFrame(ledger, "chave string, cpfcnpj_cliente string, valor string, status_titulo string"))
+    assert {r.chave: (r.divergencias, r.severidade) for r in report.collect()} == {
+        "a": (["so_credor"], "ALTA"), "b": (["so_ledger"], "ALTA"), "c": (["valor_difere"], "MEDIA"), "d": (["situacao_difere"], "BAIXA"),
+        "e": (["documento_difere"], "BAIXA"), "f": (["sem_valor"], "BAIXA"), "g": ([], None)}
