@@ -148,26 +148,38 @@ def window_table(texts: DataFrame, parts: int) -> DataFrame:
     return texts.select("key", "text", "chosen").mapInPandas(find, "part int, known boolean, names binary, keys binary, at binary")
 
 
-def repeated_windows(windows: DataFrame) -> DataFrame:
-    """(key, at): the positions of repeated windows in each text, as packed 32-bit numbers, in any number of rows."""
+def repeated_windows(windows: DataFrame, parts: int) -> DataFrame:
+    """(key, at): the positions of repeated windows in each text that has any, as packed 32-bit numbers.
 
-    def by_key(keys: np.ndarray, at: np.ndarray) -> pd.DataFrame:
-        order = np.lexsort((at, keys))
-        keys, at = keys[order], at[order]
-        which, first = np.unique(keys, return_index=True)
-        return pd.DataFrame({"key": which, "at": [a.tobytes() for a in np.split(at, first[1:])] if len(which) else []})
+    What the windows of one part show goes on in packs, one for each of as
+    many groups of keys as there are parts, not in a row for each key.
+    """
 
     def unpacked(batch: pd.DataFrame, column: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(batch[column]), kind)
 
+    def split(by: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
+        which, first = np.unique(by, return_index=True)
+        return which, [[part.tobytes() for part in np.split(c, first[1:])] if len(which) else [] for c in columns]
+
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         known, open_ = part[part["known"]], part[~part["known"]]
         _, where, n = np.unique(unpacked(open_, "names", np.uint64), return_inverse=True, return_counts=True)
         keys, at = unpacked(open_, "keys", np.int64), unpacked(open_, "at", np.int32)
         hit = (n > 1)[where] & (at >= 0)
-        return by_key(np.concatenate([keys[hit], unpacked(known, "keys", np.int64)]), np.concatenate([at[hit], unpacked(known, "at", np.int32)]))
+        keys, at = np.concatenate([keys[hit], unpacked(known, "keys", np.int64)]), np.concatenate([at[hit], unpacked(known, "at", np.int32)])
+        order = np.lexsort((at, keys, keys % parts))
+        which, (packed_keys, packed_at) = split(keys[order] % parts, keys[order], at[order])
+        return pd.DataFrame({"pack": which.astype(np.int32), "keys": packed_keys, "at": packed_at})
+
+    def gather(packs: pd.DataFrame) -> pd.DataFrame:
+        keys, at = unpacked(packs, "keys", np.int64), unpacked(packs, "at", np.int32)
+        order = np.lexsort((at, keys))
+        which, (packed_at,) = split(keys[order], at[order])
+        return pd.DataFrame({"key": which, "at": packed_at})
 
-    return windows.groupBy("part").applyInPandas(compare, "key long, at binary")
+    packs = windows.groupBy("part").applyInPandas(compare, "pack int, keys binary, at binary")
+    return packs.groupBy("pack").applyInPandas(gather, "key long, at binary")
 
 
 def removed(text: bytes, whole_runs: np.ndarray, repeated: np.ndarray) -> np.ndarray:
@@ -217,7 +229,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     parts = 1 + compared.count() * (LENGTH - SEED_LENGTH) // 2 // PART
     chosen = compared.groupBy("key").agg(F.collect_list(F.struct("run", (~F.col("whole")).alias("own"))).alias("chosen"))
     chosen = written(chosen.join(one_each, "key"))
-    repeated = repeated_windows(window_table(_one_of_each(texts, chosen, chosen), parts)).groupBy("key").agg(F.collect_list("at").alias("windows"))
+    repeated = repeated_windows(window_table(_one_of_each(texts, chosen, chosen), parts), parts).withColumnRenamed("at", "windows")
     wholes = state.where("whole").groupBy("key").agg(F.collect_list("run").alias("runs"))
     marks = written(wholes.join(repeated, "key", "full"))
     marked = key_filter(marks.select("key"))
@@ -230,7 +242,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                 raw = text.encode("utf-8", "surrogatepass")
                 kept, n, spans = raw, 0, 0
                 if whole_runs is not None or single is not None:
-                    gone = removed(raw, none if whole_runs is None else np.asarray(whole_runs), none if single is None else np.frombuffer(b"".join(single), np.int32))
+                    gone = removed(raw, none if whole_runs is None else np.asarray(whole_runs), none if single is None else np.frombuffer(single, np.int32))
                     n, spans = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                     kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
                 rows.append((len(raw), n, spans, hashlib.sha256(kept).hexdigest(), kept if with_text else None))
@@ -242,7 +254,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     touched = _one_of_each(texts, touched, touched.join(marks, "key", "left")).select(F.col("key").alias("id"), "text", "runs", "windows")
     touched = touched.mapInPandas(cut, form).withColumnRenamed("id", "key").dropDuplicates(["key"])
     touched = texts.where(marked("key")).select("doc_id", "key").join(touched, "key")
-    others = texts.where(~marked("key")).select(F.col("doc_id").alias("id"), "text", F.lit(None).cast("array<long>").alias("runs"), F.lit(None).cast("array<binary>").alias("windows"))
+    others = texts.where(~marked("key")).select(F.col("doc_id").alias("id"), "text", F.lit(None).cast("array<long>").alias("runs"), F.lit(None).cast("binary").alias("windows"))
     columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *(["kept"] if with_text else [])]
     return touched.select(*columns).unionByName(others.mapInPandas(cut, form).withColumnRenamed("id", "doc_id").select(*columns))
 
