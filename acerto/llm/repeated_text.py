@@ -31,9 +31,9 @@ from acerto.llm.shared import key_filter, table, written
 from acerto.llm.tokens import mix
 
 LENGTH, SEED_LENGTH = 200, 32
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: Windows that a task holds before it passes them on, and about how many are compared in one place.
-FLUSH, PART = 200_000, 1_000_000
+FLUSH, PART = 200_000, 400_000
 _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLY)
 
