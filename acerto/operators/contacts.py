@@ -75,19 +75,24 @@ def unpivot_contacts(df: DataFrame, debtor: str, order: str | Sequence[str],
     return out.drop("_seen")
 
 
-def contact_counts(df: DataFrame, debtor: str, phones: Sequence[Column], emails: Sequence[Column],
+def contact_counts(df: DataFrame, debtor: str, phones: Sequence[tuple[str, Column]], emails: Sequence[tuple[str, Column]],
                    phone_ok: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Contacts created, discarded (empty or invalid) and duplicate, in one aggregation."""
-    items = [F.struct(F.lit("TELEFONE").alias("tipo"), p.alias("v"), p.alias("cmp")) for p in phones]
-    items += [F.struct(F.lit("EMAIL").alias("tipo"), e.alias("v"), F.lower(e).alias("cmp")) for e in emails]
-    c = df.select(F.col(debtor).alias("d"), F.explode(F.array(*items)).alias("c")).select("d", "c.*")
-    ok = F.length("v") > 0
-    if phone_ok is not None:
-        ok = ok & phone_ok(F.col("v"))
-    keep = F.coalesce(F.when(F.col("tipo") == "TELEFONE", ok).otherwise(F.col("v").contains("@")), F.lit(False))
-    kept = c.filter(keep)
-    per = kept.groupBy("d", "tipo", "cmp").agg(F.count(F.lit(1)).alias("n"))
-    created = per.agg(F.count(F.lit(1)).alias("created"), F.sum(F.col("n") - 1).alias("duplicate"))
-    discarded = c.agg(F.count_if(~keep).alias("discarded"))
-    return created.crossJoin(discarded).select(
-        "created", "discarded", F.coalesce(F.col("duplicate"), F.lit(0)).cast("bigint").alias("duplicate"))
+    """What became of each contact value, by kind: ``criados``, ``descartados`` (of them ``vazios``), ``duplicados``.
+
+    ``phones`` and ``emails`` pair the delivered column with its cleaned
+    value. Valid values of a debtor that are equal (e-mails in any case)
+    create one contact; the others are duplicates. Both kinds always have a row.
+    """
+    def item(kind: str, given: str, valid: Column, value: Column):
+        return F.struct(F.lit(kind).alias("tipo"), F.when(valid, value).alias("v"), is_blank(given).alias("blank"))
+
+    items = [item("TELEFONE", g, (F.length(v) > 0) & (phone_ok(v) if phone_ok else F.lit(True)), v) for g, v in phones]
+    items += [item("EMAIL", g, v.contains("@"), F.lower(v)) for g, v in emails]
+    values = df.select(F.col(debtor).alias("d"), F.explode(F.array(*items)).alias("c")).select("d", "c.*")
+    per = values.groupBy("tipo", "d", "v").agg(F.count(F.lit(1)).alias("n"), F.count_if("blank").alias("blanks"))
+    valid = F.col("v").isNotNull()
+    counts = per.groupBy("tipo").agg(
+        F.count_if(valid).alias("criados"), F.sum(F.when(~valid, F.col("n"))).alias("descartados"),
+        F.sum("blanks").alias("vazios"), F.sum(F.when(valid, F.col("n") - 1)).alias("duplicados"))
+    kinds = df.sparkSession.range(1).select(F.explode(F.array(F.lit("TELEFONE"), F.lit("EMAIL"))).alias("tipo"))
+    return kinds.join(counts, "tipo", "left").fillna(0)

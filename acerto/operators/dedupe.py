@@ -3,9 +3,10 @@
 Every per-key decision here is a grouped aggregate: ``min``, ``max`` or
 ``count`` over the key, which Spark combines map-side, so even a key
 holding a large share of the rows costs one partial row per task before
-the shuffle. Where rows must be flagged (first row, repeated key), the
-one-row-per-key result is joined back; adaptive execution broadcasts it
-when small and otherwise splits skewed partitions of the large side.
+the shuffle. Where rows must be flagged (first row, repeated key), only the
+keys that repeat are joined back: any other row is the first and only one of
+its key. Adaptive execution broadcasts them when they are few and otherwise
+splits skewed partitions of the large side.
 Rows without a key, or not eligible, never take part in a decision.
 """
 
@@ -24,26 +25,26 @@ def _eligible(key: str, eligible: Column | None) -> Column:
     return cond
 
 
-def with_key_stats(df: DataFrame, key: str, stats: dict[str, Column], eligible: Column | None = None) -> DataFrame:
-    """Join per-key aggregates ``stats`` (over eligible rows) to every eligible row; others get nulls."""
-    cond = _eligible(key, eligible)
-    flagged = df.withColumn("_elig", cond)
-    agg = (flagged.filter("_elig").groupBy(key).agg(*[e.alias(n) for n, e in stats.items()])
-                  .withColumnRenamed(key, "_stat_key"))
-    out = flagged.join(agg, (F.col(key) == F.col("_stat_key")) & F.col("_elig"), "left")
-    return out.drop("_stat_key", "_elig")
+def _with_repeats(df: DataFrame, key: str, order: str | None, eligible: Column | None) -> DataFrame:
+    """Add ``_elig``, and for eligible rows of a repeated key its row count ``_n`` and smallest ``order`` (``_least``)."""
+    flagged = df.withColumn("_elig", _eligible(key, eligible))
+    least = F.min(order) if order else F.lit(None)
+    repeated = (flagged.filter("_elig").groupBy(F.col(key).alias("_repeated"))
+                       .agg(F.count(F.lit(1)).alias("_n"), least.alias("_least")).filter("_n > 1"))
+    return flagged.join(repeated, (F.col(key) == F.col("_repeated")) & F.col("_elig"), "left").drop("_repeated")
 
 
 def flag_first(df: DataFrame, key: str, order: str, eligible: Column | None = None,
                column: str = "_first") -> DataFrame:
     """``column`` is true for the eligible row with the smallest unique ``order`` value of its key."""
-    out = with_key_stats(df, key, {"_min_order": F.min(order)}, eligible)
-    return out.withColumn(column, F.coalesce(F.col(order) == F.col("_min_order"), F.lit(False))).drop("_min_order")
+    first = F.col("_elig") & (F.col("_n").isNull() | F.coalesce(F.col(order) == F.col("_least"), F.lit(False)))
+    return _with_repeats(df, key, order, eligible).withColumn(column, first).drop("_elig", "_n", "_least")
 
 
 def flag_repeated(df: DataFrame, key: str, eligible: Column | None = None, column: str = "_copies") -> DataFrame:
     """``column`` counts the eligible rows sharing the row's key (null for rows not taking part)."""
-    return with_key_stats(df, key, {column: F.count(F.lit(1))}, eligible)
+    copies = F.when(F.col("_elig"), F.coalesce(F.col("_n"), F.lit(1)))
+    return _with_repeats(df, key, None, eligible).withColumn(column, copies).drop("_elig", "_n", "_least")
 
 
 def keep_first(df: DataFrame, key: str, order: str) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acerto.functions.dates import days_overdue, format_date, lit_date, parse_date
@@ -351,11 +351,47 @@ def contacts(raw: DataFrame, intake_rows: DataFrame, profile: MailProfile = PROF
 # ------------------------------------------------------------ folder jobs
 
 
-def _inputs(spark: SparkSession, folder: str, shared: bool = False):
-    """Tables and treated sides; ``shared`` keeps them for plans that read them in many branches."""
+def contact_outcomes(raw: DataFrame, intake_rows: DataFrame) -> DataFrame:
+    """Contacts created, discarded and duplicate among all snapshot lines of the intake debtors."""
+    from acerto.operators.contacts import contact_counts
+
+    lines = raw.withColumn("_debtor", digits("cpfcnpj_cliente")).join(
+        key_set(intake_rows, "cpfcnpj", "_d"), F.col("_debtor") == F.col("_d"), "left_semi")
+    phones = [(c, clean_phone(c)) for c in ("tel_residencial", "tel_comercial", "tel_celular")]
+    return contact_counts(lines, "_debtor", phones, [("email", strip("email"))], valid_phone)
+
+
+def forecast(creditor_kept: DataFrame, ledger_valid: DataFrame, blocked: DataFrame, profile: MailProfile = PROFILE,
+             days: int = 90) -> DataFrame:
+    """Size of the intake on each of the next ``days`` days if neither side changes.
+
+    Only the debtor's age depends on the date. A debtor's items enter
+    together, on the day its oldest one reaches the aging threshold, so each
+    debtor is one row and the days add up what entered by then.
+    """
+    rows = flag_eligibility(creditor_kept, blocked, profile, aging=False).filter("_aged and _unblocked")
+    rows = rows.join(key_set(ledger_valid, "chave", "_lk"), F.col("chave") == F.col("_lk"), "left")
+    new = F.col("_lk").isNull()
+    debtors = rows.filter(F.col("cpfcnpj").isNotNull()).groupBy("cpfcnpj").agg(
+        F.greatest(F.date_add(F.min("vencimento"), profile.min_aging_days), lit_date(profile.as_of)).alias("data"),
+        F.count_if(new).alias("itens"), F.sum(F.when(new, F.col("valor"))).alias("valor"))
+    entered = debtors.filter("itens > 0").groupBy("data").agg(
+        F.sum("itens").alias("itens"), F.count(F.lit(1)).alias("devedores"), F.sum("valor").alias("valor"))
+    calendar = creditor_kept.sparkSession.range(days + 1).select(
+        F.date_add(lit_date(profile.as_of), F.col("id").cast("int")).alias("data"))
+    # one row a day from here on
+    until = Window.orderBy("data").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = {c: F.coalesce(F.sum(c).over(until), F.lit(0)) for c in ("itens", "devedores", "valor")}
+    out = calendar.join(entered, "data", "left").select(
+        "data", total["itens"].alias("itens"), total["devedores"].alias("devedores"),
+        total["valor"].cast("decimal(18,2)").alias("valor"))
+    return out.withColumn("novos_itens", F.col("itens") - F.lag("itens").over(Window.orderBy("data")))
+
+
+def _inputs(spark: SparkSession, folder: str):
+    """Tables, kept creditor lines and valid ledger rows."""
     t = Tables(spark, folder)
-    c, lv = kept(treat_creditor(t.mail_feed)), valid_ledger(treat_ledger(t.ledger_moves))
-    return (t, share(c), share(lv)) if shared else (t, c, lv)
+    return t, kept(treat_creditor(t.mail_feed)), valid_ledger(treat_ledger(t.ledger_moves))
 
 
 def treat_creditor_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,13 +429,24 @@ def settlement_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def returns_job(spark: SparkSession, folder: str) -> DataFrame:
     t, c, lv = _inputs(spark, folder)
+    c, lv = share(c), share(lv)
     settled = settlement(c, lv, t.blocked_debtors)
     return returns(lv, c, t.blocked_debtors, t.judicial_cases, settled, t.mail_feed)
 
 
 def contacts_job(spark: SparkSession, folder: str) -> DataFrame:
-    t, c, lv = _inputs(spark, folder, shared=True)
-    return contacts(t.mail_feed, intake(c, lv, t.blocked_debtors, t.judicial_cases, check=False))
+    t, c, lv = _inputs(spark, folder)
+    return contacts(t.mail_feed, share(intake(c, lv, t.blocked_debtors, t.judicial_cases).select("cpfcnpj")))
+
+
+def contact_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    t, c, lv = _inputs(spark, folder)
+    return contact_outcomes(t.mail_feed, share(intake(c, lv, t.blocked_debtors, t.judicial_cases).select("cpfcnpj")))
+
+
+def forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    t, c, lv = _inputs(spark, folder)
+    return forecast(c, lv, t.blocked_debtors)
 
 
 def reference_date_job(spark: SparkSession, folder: str, explicit: dt.date | None = None,

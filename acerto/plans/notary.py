@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from acerto.functions.dates import age_days, lit_date, parse_date
 from acerto.functions.ids import clean_postal_code, mask_tax_id, parse_flag
 from acerto.functions.keys import column_key
 from acerto.functions.money import parse_money
-from acerto.functions.text import digits, is_blank, norm, squish, strip
+from acerto.functions.text import digits, has_line_break, is_blank, norm, squish, strip
 from acerto.operators import rules as R
 from acerto.operators.aging import age_campaign
 from acerto.operators.dedupe import mask_priority
@@ -65,12 +66,12 @@ def _take_first(text: Column, pattern: str) -> tuple[Column, Column]:
     return found, rest
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Typed creditor rows from raw delivery lines, with a ``reason`` for unreadable ones.
+def cut_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (line_id, file_name, line) cut into their fields ``_f``; ``_ok`` when their number is right.
 
     Only each file's first line is treated as its header: field offsets are
-    computed per file in a grouped step and joined to the data lines, so
-    no line content is gathered on the driver.
+    computed per file and joined to the data lines, so no line content is
+    gathered on the driver.
     """
     header = F.regexp_replace(F.col("line"), r"^\x{FEFF}", "")
     heads = lines.filter(F.col("line_no") == 1).select("file_name", header.alias("_h"))
@@ -89,10 +90,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fixed.append(F.expr(f"substring(line, _p{len(FIELDS) - 1}, 2147483647)"))
     parts = F.split(F.col("line"), ";", -1)
     fields = F.when(F.coalesce(F.col("_fixed"), F.lit(False)), F.array(*fixed)).otherwise(parts)
-    df = df.select("line_id", fields.alias("_f"))
-    ok = F.size("_f") == len(FIELDS)
-    cols = {n: F.when(ok, squish(F.col("_f")[i])) for i, n in enumerate(FIELDS)}
-    df = df.select("line_id", ok.alias("_ok"), *[c.alias(n) for n, c in cols.items()])
+    df = df.select("line_id", "file_name", "line", fields.alias("_f"))
+    return df.withColumn("_ok", F.size("_f") == len(FIELDS))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Typed creditor rows from raw delivery lines, with a ``reason`` for unreadable ones."""
+    cols = [F.when(F.col("_ok"), squish(F.get("_f", i))).alias(n) for i, n in enumerate(FIELDS)]
+    df = cut_lines(lines).select("line_id", "_ok", *cols)
 
     # Repair fields that slid into the creditor text, in this order: flag, tax id, fee. Each decision is
     # materialised before the field it tests is replaced.
@@ -116,6 +121,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.col("Credor").alias("credor"), reason.alias("reason"))
 
 
+def quarantine(lines: DataFrame) -> DataFrame:
+    """Every line that needs a look at the delivery itself, with all its ``reasons``.
+
+    An unreadable line or one without a protocol has that reason alone. Any
+    other may have a consent date that is missing, impossible or before 1900,
+    and line breaks inside its fields (those at a field's end do no harm).
+    """
+    field = {n: F.get("_f", i) for i, n in enumerate(FIELDS)}
+    consent = squish(field["DtAnuencia"])
+    date = parse_date(consent, min_year=None)
+    unreadable = F.when(~F.col("_ok"), "FORMATO_DESCONHECIDO").when(squish(field["Protocolo"]) == "", "PROTOCOLO_VAZIO")
+    bad_date = (F.when(consent == "", "DATA_ANUENCIA_VAZIA").when(date.isNull(), "DATA_ANUENCIA_INVALIDA")
+                 .when(F.year(date) < 1900, "DATA_ANUENCIA_ANTERIOR_1900"))
+    breaks = [F.when(has_line_break(strip(f)), f"QUEBRA_LINHA_{n.upper()}") for n, f in field.items()]
+    reasons = F.when(unreadable.isNotNull(), F.array(unreadable)).otherwise(F.array_compact(F.array(bad_date, *breaks)))
+    return (cut_lines(lines).select("line_id", "file_name", F.col("line").alias("linha"), reasons.alias("reasons"))
+                            .filter(F.size("reasons") > 0))
+
+
 # ---------------------------------------------------------------- treat
 
 
@@ -149,7 +173,7 @@ def treat_ledger(ledger: DataFrame, profile: NotaryProfile = PROFILE) -> DataFra
     df = ledger_extract(ledger, profile.creditor, profile.movement_status, profile.origins)
     chave = strip("parcela")
     venc = strip("vencimento")
-    parsed = parse_date(venc, min_year=None, two_digit=True)
+    parsed = parse_date(venc, min_year=None)
     blank_venc = is_blank("vencimento")
     bad_format = ~blank_venc & parsed.isNull()
     df = df.withColumn("chave", chave).withColumn("vencimento_raw", F.col("vencimento"))
@@ -163,8 +187,7 @@ def treat_ledger(ledger: DataFrame, profile: NotaryProfile = PROFILE) -> DataFra
         ("VENCIMENTO_FORMATO", bad_format),
         ("VENCIMENTO_ANO", ~blank_venc & ~bad_format & (F.year(parsed) < 1900)),
     ])
-    return (df.withColumn("vencimento", F.when(F.year(parsed) >= 1900, parsed))
-              .withColumn("outcome", R.outcome()))
+    return df.withColumn("vencimento", parsed).withColumn("outcome", R.outcome())
 
 
 def prepare_fees(fees: DataFrame) -> DataFrame:
@@ -289,23 +312,40 @@ def aging_audit(treated: DataFrame, as_of: dt.date = PROFILE.as_of, tolerance: i
 
 
 class _Run:
+    """The treated inputs of one folder, each built when a job asks for it."""
+
     def __init__(self, spark: SparkSession, folder: str, profile: NotaryProfile = PROFILE):
         self.t = Tables(spark, folder)
         self.profile = profile
-        self.parsed = parse_lines(self.t.notary_lines)
-        self.creditor = share(treat_creditor(self.parsed, profile))
-        self.ledger = treat_ledger(self.t.ledger_moves, profile)
-        self.ledger_valid = share(self.ledger.filter(R.is_valid()))
-        self.fees = prepare_fees(self.t.notary_fees)
+
+    @cached_property
+    def creditor(self) -> DataFrame:
+        return treat_creditor(parse_lines(self.t.notary_lines), self.profile)
+
+    @cached_property
+    def shared_creditor(self) -> DataFrame:
+        return share(self.creditor)
+
+    @cached_property
+    def ledger_valid(self) -> DataFrame:
+        return treat_ledger(self.t.ledger_moves, self.profile).filter(R.is_valid())
+
+    @cached_property
+    def fees(self) -> DataFrame:
+        return prepare_fees(self.t.notary_fees)
 
     def pending(self) -> DataFrame:
-        return pending(self.creditor, self.ledger_valid, self.t.ledger_moves, self.t.campaigns, self.profile)
+        return pending(self.shared_creditor, self.ledger_valid, self.t.ledger_moves, self.t.campaigns, self.profile)
 
 
 def parse_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return parse_lines(Tables(spark, folder).notary_lines).drop("endereco")
 
 
+def quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine(Tables(spark, folder).notary_lines)
+
+
 def prepare_fees_job(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_fees(Tables(spark, folder).notary_fees)
 
@@ -345,7 +385,7 @@ def fee_check_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def presence_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     r = _Run(spark, folder)
-    return presence_audit(r.creditor, r.ledger_valid, intake(r.pending()))
+    return presence_audit(r.shared_creditor, r.ledger_valid, intake(r.pending()))
 
 
 def aging_audit_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -622,8 +622,8 @@ WITH b AS (
          status_titulo, campanha_id, {_blank('parcela')} AS kb, {_blank('vencimento')} AS vb
   FROM ledger_moves
   WHERE upper({_strip('credor')}) = '{NOTARY_CREDITOR}' AND status_mov IN (0, 1) AND upper({_strip('origem')}) IN ('C', 'I')),
-p AS (SELECT *, CASE WHEN regexp_full_match(v, '\\d{{2}}/\\d{{2}}/\\d{{4}}([ T]\\d{{1,2}}:\\d{{2}}(:\\d{{2}})?)?')
-                     THEN try_strptime(substr(v, 1, 10), '%d/%m/%Y')::DATE
+p AS (SELECT *, CASE WHEN regexp_full_match(v, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}([ T]\\d{{1,2}}:\\d{{2}}(:\\d{{2}})?)?')
+                     THEN try_strptime(regexp_extract(v, '^[^ T]+'), '%d/%m/%Y')::DATE
                      WHEN regexp_full_match(v, '\\d{{4}}-\\d{{2}}-\\d{{2}}([ T]\\d{{1,2}}:\\d{{2}}(:\\d{{2}})?)?')
                      THEN try_strptime(substr(v, 1, 10), '%Y-%m-%d')::DATE END AS d FROM b),
 r AS (SELECT *, list_filter([
@@ -636,7 +636,7 @@ r AS (SELECT *, list_filter([
         CASE WHEN NOT vb AND d IS NULL THEN 'VENCIMENTO_FORMATO' END,
         CASE WHEN NOT vb AND d IS NOT NULL AND year(d) < 1900 THEN 'VENCIMENTO_ANO' END], lambda x: x IS NOT NULL) AS reasons
       FROM p)
-SELECT movimentacoes_id, chave, vencimento_raw, CASE WHEN year(d) >= 1900 THEN d END AS vencimento, status_titulo,
+SELECT movimentacoes_id, chave, vencimento_raw, d AS vencimento, status_titulo,
        campanha_id, CASE WHEN len(reasons) = 0 THEN 'valid' ELSE 'invalid' END AS outcome, reasons
 FROM r
 """

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Adaptive execution re-plans joins from measured sizes (broadcast when the
@@ -37,16 +38,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return jdir.get() if jdir.isDefined() else None
 
 
-def share(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Keep a table that several branches of one plan read, so it is computed once.
+def share(df: DataFrame) -> DataFrame:
+    """A table that several branches of one plan read, written once to the shared folder and read back.
 
-    With ``eager`` the table is materialised right away: branches of one
-    plan may start concurrently (adaptive execution runs broadcast sides in
-    parallel), and a lazily filled cache would then be computed by each of
-    them. Blocks spill to executor disk when memory is short and are
-    rebuilt from the lineage if an executor is lost.
+    Each branch then reads only the columns it needs, and a lost executor
+    never repeats the work before the files.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if eager:
-        kept.count()
-    return kept
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise RuntimeError("no shared work folder: set spark.checkpoint.dir")
+    path = f"{folder.rstrip('/')}/acerto/shared/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

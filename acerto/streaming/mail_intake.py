@@ -16,8 +16,13 @@ handled in ``foreachBatch``:
    anti-join with the valid ledger, routing); the rows and the list of
    touched debtors are committed as the epoch's update.
 
-Offsets live in the stream checkpoint under the same folder, so restarting
-continues after the last completed batch. The current intake takes, for
+Lines and the stream's checkpoint belong to the source path alone, so a restart
+continues after the last completed batch, also when files were added. Updates
+depend on the ledger, the lists and the code as well: when one of these
+changes, the intake is built anew from the committed lines. Each file of the
+source is read once; a file must not change afterwards.
+
+The current intake takes, for
 each debtor, its rows from the latest update that touched it. A batch
 treats only the lines of the debtors and keys it touches; finding them is a
 semi-join against the committed lines.
@@ -25,6 +30,7 @@ semi-join against the committed lines.
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import json
 import uuid
@@ -64,21 +70,45 @@ class MailIntakeStream:
         self.source = source
         self.tables = Tables(spark, folder)
         self.profile = profile
-        inputs = [source] + [table_path(folder, n) for n in ("ledger_moves", "blocked_debtors", "judicial_cases")]
         from acerto.plans.runs import code_fingerprint
-        stamp = {"inputs": input_fingerprint(spark, inputs), "code": code_fingerprint()}
-        key = hashlib.sha256(json.dumps(stamp, default=str).encode()).hexdigest()[:20]
-        self.root = f"{run_root(spark, work_dir, 'mail_stream')}/{key}"
+        statics = [table_path(folder, n) for n in ("ledger_moves", "blocked_debtors", "judicial_cases")]
+        stamp = {"inputs": input_fingerprint(spark, statics), "profile": dataclasses.asdict(profile), "code": code_fingerprint()}
+        self.root = f"{run_root(spark, work_dir, 'mail_stream')}/{self._digest(source)}"
+        self.results = f"{self.root}/results/{self._digest(stamp)}"
         self.max_files = max_files_per_trigger
         self.schema = spark.read.parquet(source).schema
 
+    @staticmethod
+    def _digest(value) -> str:
+        return hashlib.sha256(json.dumps(value, default=str, sort_keys=True).encode()).hexdigest()[:20]
+
+    def _last(self, folder: str) -> int:
+        """The last epoch committed under ``folder``, or -1."""
+        fs, p = filesystem(self.spark, folder)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return max((int(n.split("=")[1]) for n in names if n.startswith("epoch=")), default=-1)
+
+    def _catch_up(self) -> None:
+        """Treat the ledger once, and build the intake of lines that were committed under another ledger or code."""
+        lv = mail.valid_ledger(mail.treat_ledger(self.tables.ledger_moves, self.profile)).select("chave")
+        _commit(self.spark, lv, f"{self.results}/ledger", f"{self.root}/_incoming")
+        last = self._last(f"{self.root}/lines")
+        if last > self._last(f"{self.results}/updates"):
+            lines = self._lines()
+            debtors = self._keyed(lines).select(F.col("_d").alias("debtor")).filter("debtor is not null").distinct()
+            self._update(f"epoch={last:012d}", debtors, self._intake(lines))
+
+    def _update(self, tag: str, debtors: DataFrame, rows: DataFrame) -> None:
+        _commit(self.spark, debtors, f"{self.results}/touched/{tag}", f"{self.root}/_incoming")
+        _commit(self.spark, rows, f"{self.results}/updates/{tag}", f"{self.root}/_incoming")
+
     def _lines(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/lines/epoch=*")
 
     def _intake(self, lines: DataFrame) -> DataFrame:
         t = self.tables
         kept = mail.kept(mail.treat_creditor(lines))
-        lv = mail.valid_ledger(mail.treat_ledger(t.ledger_moves, self.profile))
+        lv = self.spark.read.schema("chave string").parquet(f"{self.results}/ledger")
         return mail.intake(kept, lv, t.blocked_debtors, t.judicial_cases, self.profile).select(*OUTPUT_COLUMNS)
 
     @staticmethod
@@ -95,10 +125,9 @@ class MailIntakeStream:
         their rows are recomputed from the lines of those debtors and of
         those keys. Every other debtor's rows stay as they were.
         """
-        scratch = f"{self.root}/_incoming"
         tag = f"epoch={epoch:012d}"
-        _commit(self.spark, batch, f"{self.root}/lines/{tag}", scratch)
-        if path_exists(self.spark, f"{self.root}/updates/{tag}/_SUCCESS"):
+        _commit(self.spark, batch, f"{self.root}/lines/{tag}", f"{self.root}/_incoming")
+        if path_exists(self.spark, f"{self.results}/updates/{tag}/_SUCCESS"):
             return
         lines = self._keyed(self._lines())
         new = self._keyed(batch)
@@ -112,12 +141,11 @@ class MailIntakeStream:
             their_keys, F.col("_k") == F.col("_rk"), "left").filter(
             F.col("_t").isNotNull() | F.col("_rk").isNotNull()).drop("_t", "_rk", "_d", "_k")
         rows = self._intake(related).join(touched, F.col("cpfcnpj") == F.col("_t"), "left_semi")
-        _commit(self.spark, touched.select(F.col("_t").alias("debtor")), f"{self.root}/touched/{tag}", scratch)
-        _commit(self.spark, rows, f"{self.root}/updates/{tag}", scratch)
-        touched.unpersist()
+        self._update(tag, touched.select(F.col("_t").alias("debtor")), rows)
 
     def run(self) -> None:
         """Process every line available now, then stop; a later call continues from the checkpoint."""
+        self._catch_up()
         reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.max_files)
         fs, p = filesystem(self.spark, self.source)
         if fs.getFileStatus(p).isFile():
@@ -133,11 +161,11 @@ class MailIntakeStream:
 
     def current(self) -> DataFrame:
         """The intake now: for each debtor, its rows from the latest batch that touched it."""
-        fs, p = filesystem(self.spark, f"{self.root}/updates")
-        if not fs.exists(p):
+        if self._last(f"{self.results}/updates") < 0:
+            self._catch_up()
             return self._intake(self.spark.createDataFrame([], self.schema))
-        updates = self.spark.read.parquet(f"{self.root}/updates")
-        touched = self.spark.read.parquet(f"{self.root}/touched")
+        updates = self.spark.read.parquet(f"{self.results}/updates")
+        touched = self.spark.read.parquet(f"{self.results}/touched")
         latest = touched.groupBy("debtor").agg(F.max("epoch").alias("_last"))
         return (updates.join(latest, (F.col("cpfcnpj") == F.col("debtor")) & (F.col("epoch") == F.col("_last")),
                              "left_semi")

@@ -88,3 +88,37 @@ def test_stream_with_out_of_order_deliveries(spark, sf0001, work_dir):
     got = stream.current()
     batch = mail.intake_job(spark, sf0001).select(*got.columns)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_stream_goes_on_after_new_files_and_follows_a_changed_ledger(spark, sf0001, work_dir):
+    os.makedirs(f"{work_dir}/src")
+    _split_snapshot(spark, sf0001, work_dir)
+    os.rename(f"{work_dir}/src/002.parquet", f"{work_dir}/late.parquet")
+    first = MailIntakeStream(spark, f"{work_dir}/src", sf0001, work_dir=f"{work_dir}/state")
+    first.run()
+    os.rename(f"{work_dir}/late.parquet", f"{work_dir}/src/002.parquet")
+    later = MailIntakeStream(spark, f"{work_dir}/src", sf0001, work_dir=f"{work_dir}/state")
+    later.run()
+    got, batch = later.current(), mail.intake_job(spark, sf0001).select(*later.current().columns)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+    assert len([e for e in os.listdir(f"{later.root}/lines") if e.startswith("epoch=")]) == 3
+
+    # the same tables, but without ledger rows
+    os.makedirs(f"{work_dir}/other")
+    for name in ("blocked_debtors", "judicial_cases"):
+        spark.read.parquet(table_path(sf0001, name)).write.parquet(table_path(f"{work_dir}/other", name))
+    spark.read.parquet(table_path(sf0001, "ledger_moves")).limit(0).write.parquet(table_path(f"{work_dir}/other", "ledger_moves"))
+    unlisted = MailIntakeStream(spark, f"{work_dir}/src", f"{work_dir}/other", work_dir=f"{work_dir}/state")
+    unlisted.run()
+    assert unlisted.root == later.root and unlisted.current().count() > got.count()
+
+
+def test_failed_profile_is_reported_beside_the_metrics_of_the_others(spark, sf0001, work_dir, monkeypatch):
+    def broken(*args, **kwargs):
+        raise ValueError("no pages")
+
+    monkeypatch.setattr(runs, "erp_run", broken)
+    out = runs.all_profiles_run(spark, sf0001, work_dir=work_dir)
+    assert {r.profile for r in out.select("profile").distinct().collect()} == {"mail", "notary"}
+    status = spark.read.parquet(f"{work_dir}/acerto/all/reports/*/status").collect()
+    assert {r.profile: r.error for r in status} == {"mail": None, "erp": "ValueError('no pages')", "notary": None}
