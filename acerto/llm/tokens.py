@@ -39,8 +39,8 @@ def _block_hashes(block: bytes) -> np.ndarray:
     if not len(starts):
         return np.empty(0, np.uint64)
     size = 1 << max(12, int((ends - starts).max()).bit_length())
-    at = np.arange(len(b)) - np.repeat(np.concatenate([[0], starts[1:]]), np.diff(np.concatenate([[0], starts[1:], [len(b)]])))
-    at[: starts[0]] = 0
+    at = np.zeros(len(b), np.int64)
+    at[starts[0] :] = np.arange(starts[0], len(b)) - np.repeat(starts, np.diff(np.append(starts, len(b))))
     values = (b.astype(np.uint64) + np.uint64(1)) * _powers(size)[np.minimum(at, size - 1)]
     values[~inside[1:-1]] = 0
     return mix(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from acerto.llm import benchmark_overlap, fingerprints, mixing, near_duplicates, private_data, pseudo_likelihood, repeated_text, shards, toxicity, url_reputation
+from acerto.llm import benchmark_overlap, fingerprints, mixing, near_duplicates, private_data, pseudo_likelihood, repeated_text, shards, tokens, toxicity, url_reputation
 from acerto.llm.components import connected_components
 
 WORDS = ["ba", "do", "ki", "lemu", "norati", "pesolu", "rimato", "sutede", "vokani", "zelupi"]
@@ -73,6 +73,21 @@ def test_near_duplicates_equal_brute_force(docs, rows):
         assert r.id is None or r.n_shingles == len(sets[r.id])
 
 
+def test_shingles_do_not_depend_on_white_space():
+    for text in ("a b c d", "a b c d e f", prose(50, 5)):
+        for spaced in (" " + text, "\n\t  " + text + " ", text.replace(" ", "  ")):
+            assert np.array_equal(tokens.shingles(spaced), tokens.shingles(text))
+    long = " ".join([prose(1000, 6)] * (3 * tokens.BLOCK // len(prose(1000, 6))))
+    words = long.split()
+    assert len(long) > 2 * tokens.BLOCK and len(tokens.shingles(long)) == len({tuple(words[k : k + 5]) for k in range(len(words) - 4)})
+
+
+def test_texts_after_white_space_are_linked(spark):
+    texts = ["a b c d", " a b c d", "e f g h i j", "\n e f g h i j", "k l m n o p"]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "id long, text string"))
+    assert {r.id: r.component for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4}
+
+
 def test_links_between_components_finds_every_link(spark):
     texts = {k: prose(60, 5).split() for k in range(12)}
     for k, words in texts.items():
