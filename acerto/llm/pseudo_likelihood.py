@@ -1,141 +1,283 @@
 """Scoring documents by a small language model that sees both sides of a word.
 
-Frequent words are tokens of their own, all others fall into classes by
-length and characters. How often each token stands between each two
-neighbours is counted over the whole corpus. These counts are all that a
-network with one neighbour on either side can learn from, so it is trained on
-them instead of on the texts. A document's score sums the log-probability of
+Every word that the corpus holds often enough is a token of its own, so the
+vocabulary grows with the corpus; only rarer words fall into classes by length
+and characters. A network predicts each token from its two neighbours. It
+takes the steps of a binary tree over all tokens, frequent ones near the root,
+so a prediction costs a few steps however many tokens there are, and the
+probabilities of all tokens still sum to one. Tasks train on their own texts
+and their changes are averaged. A document's score sums the log-probability of
 every token given its neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acerto.llm.shared import table
-from acerto.llm.tokens import alnum_words
+from acerto.llm.shared import table, written
+from acerto.llm.tokens import ALNUM, word_hashes
 
 #: Classes of rare words: twelve lengths, each with letters a-z only, with digits, or with other characters.
 LENGTHS, SHAPES = 12, 3
-EDGE = 0
+CLASSES = LENGTHS * SHAPES
+#: A word of its own stands between documents; no text can hold it, as it is no letter or digit.
+EDGE = b"\x01"
+EDGE_HASH = word_hashes(EDGE).view(np.int64)[0]
+#: Bytes of text taken at once, and tokens in one training step.
+CHUNK, STEP = 1 << 20, 4096
+WIDTH = 16
+#: Rows of weights that come to the driver at a time.
+FETCHED = 500_000
 
 
-class Tokens(dict):
-    """Token number of a word; numbers of rare words are worked out on first use and kept for a while."""
+def _chunks(texts: pd.Series) -> Iterator[tuple[int, int, bytes]]:
+    """First and last row and the words of consecutive texts, an edge before each text and after the last."""
+    first, held, size = 0, [], 0
+    for k, text in enumerate(texts):
+        held.append((text or "").encode("utf-8", "surrogatepass").translate(ALNUM))
+        size += len(held[-1])
+        if size >= CHUNK or k == len(texts) - 1:
+            yield first, k + 1, EDGE + b" " + (b" " + EDGE + b" ").join(held) + b" " + EDGE
+            first, held, size = k + 1, [], 0
 
-    def __init__(self, frequent: list[str]):
-        super().__init__()
-        self.frequent = {w.encode(): k + 1 for k, w in enumerate(frequent)}
-        self.size = 1 + len(frequent) + LENGTHS * SHAPES
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        shape = 1 if any(48 <= c < 58 for c in word) else 0 if word.isalpha() else 2
-        found = self.frequent.get(word) or 1 + len(self.frequent) + (min(len(word), LENGTHS) - 1) * SHAPES + shape
-        self[word] = found
-        return found
+def _classes(words: bytes) -> np.ndarray:
+    """The class of each space-separated word by length and characters."""
+    found = []
+    for at in _blocks(words):
+        b = np.frombuffer(at, np.uint8)
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], b != 32, [False]])))
+        starts, ends = edges[::2], edges[1::2]
+        if len(starts):
+            shape = np.maximum.reduceat(np.where(b >= 128, 1, np.where((b >= 48) & (b < 58), 2, 0)).astype(np.int8), starts)
+            found.append((np.minimum(ends - starts, LENGTHS) - 1) * SHAPES + shape)
+    return np.concatenate(found) if found else np.empty(0, np.int64)
 
-    def of(self, text: str | None) -> np.ndarray:
-        """The tokens of a text between two edges; empty if it has no words."""
-        words = alnum_words(text)
-        return np.array([EDGE, *map(self.__getitem__, words), EDGE], dtype=np.int64) if words else np.empty(0, np.int64)
 
+def _blocks(words: bytes) -> Iterator[bytes]:
+    at = 0
+    while at < len(words):
+        end = words.find(b" ", at + CHUNK)
+        end = len(words) if end < 0 else end
+        yield words[at:end]
+        at = end
 
-def frequent_words(docs: DataFrame, most: int = 60) -> list[str]:
-    """The most frequent words of all documents, ties by the word."""
-    words = F.split(F.regexp_replace(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "), " ")
-    counted = docs.select(F.explode(words).alias("word")).where("word != ''").groupBy("word").count()
-    return [r.word for r in counted.orderBy(F.desc("count"), "word").limit(most).collect()]
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """word (its hash), class and n, the number of uses, of every distinct word of ``docs`` (text)."""
 
-def neighbour_counts(docs: DataFrame, frequent: list[str]) -> np.ndarray:
-    """counts[left, right, token] over all documents; its size depends on the number of tokens only."""
-    size = Tokens(frequent).size
+    def summed(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat(parts).groupby("word", sort=False, as_index=False).agg({"class": "first", "n": "sum"})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, total = Tokens(frequent), np.zeros(size**3, np.int64)
+        parts, held = [], 0
         for batch in batches:
-            for text in batch["text"]:
-                t = tokens.of(text)
-                if len(t):
-                    cells = (t[:-2] * size + t[2:]) * size + t[1:-1]
-                    if len(cells) < 50_000:
-                        np.add.at(total, cells, 1)
-                    else:
-                        total += np.bincount(cells, minlength=size**3)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": used.astype(np.int32), "n": total[used]})
-
-    found = docs.select("text").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(size**3)
-    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return counts.reshape(size, size, size)
-
-
-def train(counts: np.ndarray, width: int = 32, steps: int = 300, rate: float = 0.03, seed: int = 5) -> np.ndarray:
-    """log P(token | left, right) as an array like ``counts``, from a network with one hidden layer.
-
-    Both neighbours are embedded and added, passed through tanh and turned
-    into a softmax over all tokens. Full-batch Adam steps on the mean
-    log-probability of all counted tokens.
+            for _, _, words in _chunks(batch["text"]):
+                found, first, n = np.unique(word_hashes(words).view(np.int64), return_index=True, return_counts=True)
+                parts.append(pd.DataFrame({"word": found, "class": _classes(words)[first].astype(np.int32), "n": n}))
+                held += len(found)
+                if held > 2_000_000:
+                    yield summed(parts)
+                    parts, held = [], 0
+        if parts:
+            yield summed(parts)
+
+    found = docs.select("text").mapInPandas(count, "word long, class int, n long").where(F.col("word") != int(EDGE_HASH))
+    return found.groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("n"))
+
+
+@dataclass
+class Model:
+    """The vocabulary, the tree over its tokens and the weights of the network.
+
+    Tokens are the ``words`` (sorted hashes), then the classes of rare words,
+    then the edge, which is never predicted. ``parent`` and ``side`` (1 or -1)
+    lead from each token or inner node of the tree to the one above; ``depth``
+    is a token's distance from the root. ``weights`` holds a row for each token
+    as left neighbour, for each as right neighbour, and for each inner node,
+    whose last value is its bias.
+    """
+
+    words: np.ndarray
+    parent: np.ndarray
+    side: np.ndarray
+    depth: np.ndarray
+    weights: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return len(self.words) + CLASSES
+
+    def tokens(self, words: bytes) -> np.ndarray:
+        """The token of each word."""
+        h = word_hashes(words).view(np.int64)
+        at = np.searchsorted(self.words, h)
+        known = np.append(self.words, 0)[at] == h
+        known &= at < len(self.words)
+        return np.where(h == EDGE_HASH, self.size, np.where(known, at, len(self.words) + _classes(words)))
+
+    def hidden(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The network's inner values for neighbours, with a one for the bias."""
+        h = np.tanh(self.weights[left] + self.weights[self.size + 1 + right])
+        h[:, -1] = 1
+        return h
+
+    def steps(self, token: np.ndarray, hidden: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """From the tokens up to the root: the nodes' rows and weights, the side taken and its log-odds.
+
+        Tokens come deepest first, so each step concerns the first few of them.
+        """
+        at, depth = token, -self.depth[token]
+        for level in range(1, 1 - int(depth[0]) if len(depth) else 1):
+            at = at[: np.searchsorted(depth, -level, side="right")]
+            rows, side = self.parent[at] + self.size + 2, self.side[at]
+            node = self.weights[rows]
+            yield rows, node, side, np.einsum("ij,ij->i", node, hidden[: len(at)]) * side
+            at = self.parent[at]
+
+    def log_probability(self, left: np.ndarray, right: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """log P(token | left, right) of each position."""
+        out = np.zeros(len(token))
+        for k in range(0, len(token), STEP):
+            order = k + np.argsort(-self.depth[token[k : k + STEP]], kind="stable")
+            found = np.zeros(len(order))
+            for _, _, _, odds in self.steps(token[order], self.hidden(left[order], right[order])):
+                found[: len(odds)] -= np.logaddexp(np.float32(0), -odds)
+            out[order] = found
+        return out
+
+    def learn(self, left: np.ndarray, right: np.ndarray, token: np.ndarray, spread: np.ndarray, uses: np.ndarray, rate: float) -> None:
+        """One Adagrad step on the log-probability of all given positions; ``uses`` counts what each row learnt from."""
+        order = np.argsort(-self.depth[token], kind="stable")
+        left, right, token = left[order], right[order], token[order]
+        hidden = self.hidden(left, right)
+        back, rows, grads = np.zeros_like(hidden), [], []
+        for above, node, side, odds in self.steps(token, hidden):
+            error = (side / (1 + np.exp(np.clip(odds, -60, 60))))[:, None]
+            back[: len(odds)] += error * node
+            rows.append(above)
+            grads.append(error * hidden[: len(odds)])
+        back *= 1 - hidden**2
+        rows = np.concatenate([*rows, left, self.size + 1 + right])
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        grad = np.add.reduceat(np.concatenate([*grads, back, back])[order], starts, axis=0)
+        used = rows[starts]
+        uses[used] += np.diff(np.append(starts, len(rows)))
+        spread[used] += (grad**2).mean(1)
+        self.weights[used] += rate * grad / np.sqrt(spread[used] + 1e-6)[:, None]
+
+
+def untrained(words: np.ndarray, counts: np.ndarray, seed: int = 5) -> Model:
+    """A model that gives each token its share of all uses, whatever its neighbours.
+
+    ``counts`` are the uses of the sorted ``words`` and then of the classes.
+    The tree is Huffman's: the two rarest parts are joined first.
     """
     size = len(counts)
-    seen = counts.reshape(size * size, size)
-    used = np.flatnonzero(seen.sum(1))
-    target = seen[used].astype(np.float32)
-    if not len(used):
-        return np.full(counts.shape, -np.log(size), np.float32)
-    target /= target.sum()
-    weight = target.sum(1, keepdims=True)
-    left, right = np.divmod(used, size)
-    rng = np.random.default_rng(seed)
-    params = [rng.normal(0, 0.3, shape).astype(np.float32) for shape in ((size, width), (size, width), (width, size))]
-    params.append(np.log(target.sum(0) + 1e-6).astype(np.float32))
-    mean, spread = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-
-    def forward(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(params[0][a] + params[1][b])
-        logits = hidden @ params[2] + params[3]
-        logits -= logits.max(1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(1, keepdims=True))
-
-    for step in range(1, steps + 1):
-        hidden, logp = forward(left, right)
-        error = np.exp(logp) * weight - target
-        inner = (error @ params[2].T) * (1 - hidden**2)
-        grads = [np.zeros_like(params[0]), np.zeros_like(params[1]), hidden.T @ error, error.sum(0)]
-        np.add.at(grads[0], left, inner)
-        np.add.at(grads[1], right, inner)
-        for p, g, m, v in zip(params, grads, mean, spread, strict=True):
-            m += 0.1 * (g - m)
-            v += 0.001 * (g * g - v)
-            p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    every = np.arange(size * size)
-    return forward(*np.divmod(every, size))[1].reshape(counts.shape)
-
-
-def score(docs: DataFrame, frequent: list[str], logp: np.ndarray) -> DataFrame:
+    weight = np.concatenate([counts + 1.0, np.zeros(size - 1)])
+    order, parent = np.argsort(counts, kind="stable").tolist(), np.zeros(2 * size - 1, np.int32)
+    side, n, leaf, inner = np.ones(2 * size - 1, np.float32), weight.tolist(), 0, size
+    bias = np.zeros(size - 1, np.float32)
+    for new in range(size, 2 * size - 1):
+        pair = []
+        for _ in range(2):
+            if leaf < size and (inner >= new or n[order[leaf]] <= n[inner]):
+                pair.append(order[leaf])
+                leaf += 1
+            else:
+                pair.append(inner)
+                inner += 1
+        a, b = pair
+        n[new], parent[a], parent[b], side[b] = n[a] + n[b], new, new, -1
+        bias[new - size] = np.log(n[a] / n[b])
+    depth = np.zeros(2 * size - 1, np.int16)
+    for node in range(2 * size - 3, -1, -1):
+        depth[node] = depth[parent[node]] + 1
+    weights = np.zeros((2 * (size + 1) + size - 1, WIDTH), np.float32)
+    weights[: 2 * (size + 1)] = np.random.default_rng(seed).normal(0, 0.3, (2 * (size + 1), WIDTH))
+    weights[2 * (size + 1) :, -1] = bias
+    return Model(words, parent, side, depth, weights)
+
+
+def vocabulary(docs: DataFrame, least: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all words used ``least`` times or more, and the uses of these and of each class of rarer words."""
+    counted = written(word_counts(docs))
+    common = counted.where(F.col("n") >= least).select("word", "n").toArrow().sort_by("word")
+    rare = np.zeros(CLASSES, np.int64)
+    for r in counted.where(F.col("n") < least).groupBy("class").agg(F.sum("n").alias("n")).collect():
+        rare[r["class"]] = r.n
+    return common["word"].to_numpy(), np.concatenate([common["n"].to_numpy(), rare])
+
+
+def train(docs: DataFrame, least: int = 10, rounds: int = 2, rate: float = 0.1, enough: int = 5_000_000) -> Model:
+    """A model of all texts of ``docs``.
+
+    Each round takes its share of the texts, so every text is learnt from. Its
+    tasks start from the same weights; their changes are averaged by how much
+    each learnt about a row. Corpora of fewer than ``enough`` words are gone
+    through several times.
+    """
+    words, counts = vocabulary(docs, least)
+    model = untrained(words, counts)
+    passes = int(np.clip(enough // max(1, counts.sum()), 1, 50))
+    columns = [f"c{k}" for k in range(WIDTH)]
+
+    def changes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = Model(model.words, model.parent, model.side, model.depth, model.weights.copy())
+        spread, uses = np.zeros(len(own.weights), np.float32), np.zeros(len(own.weights), np.int64)
+        rng = np.random.default_rng(1)
+        for batch in batches:
+            for _, _, chunk in _chunks(batch["text"]):
+                t = own.tokens(chunk)
+                inside = np.flatnonzero(t != own.size)
+                for _ in range(passes):
+                    rng.shuffle(inside)
+                    for k in range(0, len(inside), STEP):
+                        at = inside[k : k + STEP]
+                        own.learn(t[at - 1], t[at + 1], t[at], spread, uses, rate)
+        learnt = np.flatnonzero(uses)
+        for k in range(0, len(learnt), 50_000):
+            rows = learnt[k : k + 50_000]
+            change = (own.weights[rows] - model.weights[rows]) * uses[rows, None]
+            yield pd.DataFrame(change, columns=columns).assign(row=rows, uses=uses[rows])
+
+    schema = ", ".join([*(f"{c} float" for c in columns), "row long", "uses long"])
+    for k in range(rounds):
+        part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k)
+        total = part.mapInPandas(changes, schema).groupBy("row").agg(F.sum("uses").alias("uses"), *[F.sum(c).alias(c) for c in columns])
+        total = written(total.select("row", *[(F.col(c) / F.col("uses")).cast("float").alias(c) for c in columns]))
+        for first in range(0, len(model.weights), FETCHED):
+            some = total.where(F.col("row").between(first, first + FETCHED - 1)).toArrow()
+            rows = some["row"].to_numpy()
+            for c, name in enumerate(columns):
+                model.weights[rows, c] += some[name].to_numpy()
+    return model
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, n_tokens, log_likelihood and mean_log_likelihood of each document.
 
     Null, empty and wordless texts have no tokens, a sum of 0 and no mean.
     """
-    size, flat = len(logp), logp.astype(np.float32).ravel()
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = Tokens(frequent)
         for batch in batches:
             count, total = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-            for k, text in enumerate(batch["text"]):
-                t = tokens.of(text)
-                if len(t):
-                    count[k] = len(t) - 2
-                    total[k] = flat[(t[:-2] * size + t[2:]) * size + t[1:-1]].sum(dtype=np.float64)
+            for first, last, chunk in _chunks(batch["text"]):
+                t = model.tokens(chunk)
+                inside = np.flatnonzero(t != model.size)
+                row = np.cumsum(t == model.size)[inside] - 1
+                found = model.log_probability(t[inside - 1], t[inside + 1], t[inside])
+                count[first:last] = np.bincount(row, minlength=last - first)
+                total[first:last] = np.bincount(row, found, minlength=last - first)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_tokens": count, "log_likelihood": total})
 
     out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(scored, "doc_id long, n_tokens long, log_likelihood double")
@@ -145,5 +287,4 @@ def score(docs: DataFrame, frequent: list[str], logp: np.ndarray) -> DataFrame:
 def pseudo_likelihood_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train on all documents of the folder and score them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    frequent = frequent_words(docs)
-    return score(docs, frequent, train(neighbour_counts(docs, frequent)))
+    return score(docs, train(docs))

@@ -187,14 +187,26 @@ def test_equal_texts_have_equal_fingerprints(docs):
 def test_language_model_prefers_held_out_text_of_its_corpus(spark):
     order = lambda k: " ".join(WORDS[(k + j) % len(WORDS)] for j in range(40))
     train = spark.createDataFrame([(k, order(k)) for k in range(40)] + [(99, None), (98, "")], "doc_id long, text string")
-    frequent = pseudo_likelihood.frequent_words(train)
-    logp = pseudo_likelihood.train(pseudo_likelihood.neighbour_counts(train, frequent))
-    assert np.allclose(np.exp(logp).sum(-1), 1, atol=1e-3)
+    model = pseudo_likelihood.train(train)
+    every = np.arange(model.size)
+    for left, right in ((0, 1), (3, 3), (model.size, 2), (model.size - 1, model.size)):
+        assert np.isclose(np.exp(model.log_probability(np.full(model.size, left), np.full(model.size, right), every)).sum(), 1, atol=1e-3)
     test = spark.createDataFrame([(1, order(7) + " " + order(7)), (2, " ".join(random.Random(1).choices(WORDS, k=80))), (3, None)], "doc_id long, text string")
-    score = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.score(test, frequent, logp).collect()}
+    score = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.score(test, model).collect()}
     assert score[1] > score[2] + 1 and score[3] is None
 
 
+def test_language_model_knows_every_common_word(spark):
+    names = [a + b for a in "bcdfghklmn" for b in ("arat", "erut", "imol", "opas", "ulek", "yrin", "anod", "esif", "itug", "ovam")]
+    pairs = [f"{names[k]} {names[(k + 1) % 100]} {names[(k + 2) % 100]}" for k in range(100)]
+    train = spark.createDataFrame([(k, " ".join(pairs[(k * 7 + j) % 100] for j in range(50))) for k in range(60)], "doc_id long, text string")
+    model = pseudo_likelihood.train(train)
+    assert len(model.words) == 100
+    right, wrong = pairs[40], f"{names[40]} {names[77]} {names[42]}"
+    score = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score(spark.createDataFrame([(1, right), (2, wrong)], "doc_id long, text string"), model).collect()}
+    assert score[1] > score[2] + 1
+
+
 def test_toxicity_grammar_and_learnt_words(spark):
     model = toxicity.grammar()
     weight = lambda text: toxicity.clause_weights(text, model)[0]
