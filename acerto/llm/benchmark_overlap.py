@@ -61,7 +61,7 @@ def find_windows(machine: ahocorasick.Automaton, text: str | None) -> tuple[int,
             spans[-1]["last"] = max(spans[-1]["last"], first + count - 1)
         else:
             spans.append({"first": first, "last": first + count - 1})
-    return len(words), merged(spans), sorted(items)
+    return len(words), merged(spans), sorted(items - {None})
 
 
 def merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
@@ -90,8 +90,8 @@ def finder(items: list[tuple[str, str]], width: int = WINDOW) -> Callable[[Colum
 
 
 def item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The items (item_id, text) in blocks of about ``block_bytes`` of text, one on the driver at a time."""
-    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null and item_id is not null")
+    """The items (item_id, text) in blocks of about ``block_bytes`` of text, one on the driver at a time; null texts are left out."""
+    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
     for k in range(blocks):
@@ -103,7 +103,8 @@ def mark_overlap(docs: DataFrame, benchmark: DataFrame, column: str = "overlap",
 
     One automaton holds up to ``block_bytes`` of benchmark text. A larger
     benchmark is taken in blocks, each read against all documents and written
-    before the next. Null and empty texts have no words. All other columns
+    before the next. Null and empty texts have no words. Items without an id
+    hit words like any other, but are not listed. All other columns
     stay as they are; one named like ``column`` is replaced.
     """
     docs = docs.drop(column)
@@ -137,6 +138,6 @@ def benchmark_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
         hit_words(F.col("spans")).alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
-        (F.size("items") > 0).alias("contaminated"),
+        (F.size("spans") > 0).alias("contaminated"),
         "spans",
     )
