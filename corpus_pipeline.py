@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     found = unused(docs, "overlap")
-    return mark_overlap(docs, table(spark, folder, "benchmark"), found).where(F.size(F.col(found)["items"]) == 0).drop(found)
+    return mark_overlap(docs, table(spark, folder, "benchmark"), found).where(F.size(F.col(found)["spans"]) == 0).drop(found)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
