@@ -28,6 +28,22 @@ def _fold_name(name: str) -> str:
     return re.sub(r"\s+", " ", re.sub(r"[*/\n]", " ", base)).strip()
 
 
+def match_headers(headers: Sequence[str], accepted: Mapping[str, Sequence[str]]) -> dict[str, int]:
+    """Position of each wanted column in a delivered header row; columns the row lacks are left out.
+
+    ``accepted`` maps a column to further names it may be delivered under.
+    Names are compared without accents and in upper case, white space, ``*``,
+    ``/`` and ``_`` counting as the same separator. The first cell that fits
+    wins, the column's own name before its other ones.
+    """
+    plain = lambda name: _fold_name(name.replace("\ufeff", "").replace("_", " ")).upper()
+    at: dict[str, int] = {}
+    for k, cell in enumerate(headers):
+        at.setdefault(plain(cell), k)
+    found = {column: [at[plain(n)] for n in (column, *names) if plain(n) in at] for column, names in accepted.items()}
+    return {column: places[0] for column, places in found.items() if places}
+
+
 def normalize_headers(df: DataFrame, fold: bool = False) -> DataFrame:
     """Trim and upper-case column names; ``fold`` also drops accents, turns ``*``, ``/`` and newlines into spaces."""
     names = [(_fold_name(c) if fold else c.strip()).upper() for c in df.columns]

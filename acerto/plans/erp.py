@@ -9,6 +9,7 @@ functions run a stage over the landed tables with the profile defaults.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,16 +105,20 @@ def treat_creditor(flat: DataFrame) -> DataFrame:
     return df.withColumn("outcome", R.outcome())
 
 
+def ledger_rules() -> list[R.Rule]:
+    """Why a row of the ledger extract is rejected; ``chave`` is its stripped item key."""
+    return [
+        ("CHAVE_VAZIA", is_blank("chave")),
+        ("CHAVE_FORMATO_INVALIDO", ~is_blank("chave") & ~full_match(F.col("chave"), ERP_KEY)),
+        *required_rules(["cpfcnpj_cliente", "numero_contrato", "parcela", "vencimento", "valor"]),
+    ]
+
+
 def treat_ledger(ledger: DataFrame, profile: ErpProfile = PROFILE) -> DataFrame:
     """The creditor's ledger extract with a strict numeric key and required fields."""
     df = ledger_extract(ledger, profile.creditor, profile.movement_status, profile.origins)
     df = df.withColumn("chave", strip("parcela")).withColumn("status_titulo", norm("status_titulo"))
-    df = R.apply_rules(df, [
-        ("CHAVE_VAZIA", is_blank("chave")),
-        ("CHAVE_FORMATO_INVALIDO", ~is_blank("chave") & ~full_match(F.col("chave"), ERP_KEY)),
-        *required_rules(["cpfcnpj_cliente", "numero_contrato", "parcela", "vencimento", "valor"]),
-    ])
-    return reject_repeated(df).withColumn("outcome", R.outcome())
+    return reject_repeated(R.apply_rules(df, ledger_rules())).withColumn("outcome", R.outcome())
 
 
 def prepare_receipts(receipts: DataFrame) -> DataFrame:
@@ -160,8 +165,11 @@ def intake(creditor: DataFrame, ledger_valid: DataFrame, judicial: DataFrame,
 
 
 def settlement(ledger_valid: DataFrame, creditor: DataFrame, agreements: DataFrame, prepared: DataFrame,
-               profile: ErpProfile = PROFILE) -> DataFrame:
-    """Open items of the settlement campaign the creditor no longer lists, minus agreements, with receipts."""
+               profile: ErpProfile = PROFILE, keep: Sequence[str] = ()) -> DataFrame:
+    """Open items of the settlement campaign the creditor no longer lists, minus agreements, with receipts.
+
+    ``keep`` adds ledger columns.
+    """
     lrows = ledger_valid.filter((F.col("campanha_id") == profile.settlement_campaign)
                                 & F.col("status_titulo").isin(*profile.settlement_open))
     ckeys = key_set(creditor, "chave", "_ck")
@@ -172,15 +180,15 @@ def settlement(ledger_valid: DataFrame, creditor: DataFrame, agreements: DataFra
     r = prepared.filter(F.col("chave").isNotNull()).select(
         F.col("chave").alias("_rk"), "data_recebimento", "valor_recebido")
     out = rest.join(r, F.col("chave") == F.col("_rk"), "left")
-    return out.select("movimentacoes_id", "chave", "cpfcnpj", parse_money("valor").alias("valor"),
+    return out.select("movimentacoes_id", "chave", "cpfcnpj", parse_money("valor", "careful").alias("valor"),
                       F.lit(profile.settlement_status).alias("status_acordo"), "data_recebimento", "valor_recebido",
                       (F.col("data_recebimento").isNotNull() & F.col("valor_recebido").isNotNull())
-                      .alias("com_recebimento"))
+                      .alias("com_recebimento"), *keep)
 
 
 def returns(ledger_valid: DataFrame, creditor: DataFrame, prepared: DataFrame, campaigns: DataFrame,
-            judicial: DataFrame, profile: ErpProfile = PROFILE) -> DataFrame:
-    """Open campaign items the creditor does not list as open and that have no receipt."""
+            judicial: DataFrame, profile: ErpProfile = PROFILE, keep: Sequence[str] = ()) -> DataFrame:
+    """Open campaign items the creditor does not list as open and that have no receipt; ``keep`` adds ledger columns."""
     labels = campaigns.select(F.col("campanha_id").alias("_cid"), F.col("nome").alias("_label"))
     opened = (ledger_valid.filter(F.col("status_titulo").isin(*profile.open_status))
                           .join(F.broadcast(labels), F.col("campanha_id") == F.col("_cid"), "inner")
@@ -194,9 +202,9 @@ def returns(ledger_valid: DataFrame, creditor: DataFrame, prepared: DataFrame, c
     routed = rest.withColumn("cpfcnpj", d).join(ids, F.col("cpfcnpj") == F.col("_j"), "left")
     return routed.select(
         "movimentacoes_id", "chave", "cpfcnpj", parse_date("vencimento").alias("vencimento"),
-        parse_money("valor").alias("valor"), F.lit(profile.return_status).alias("status"),
+        parse_money("valor", "careful").alias("valor"), F.lit(profile.return_status).alias("status"),
         lit_date(profile.as_of).alias("data_devolucao"),
-        F.when(F.col("_j").isNotNull(), "judicial").otherwise("extrajudicial").alias("route"))
+        F.when(F.col("_j").isNotNull(), "judicial").otherwise("extrajudicial").alias("route"), *keep)
 
 
 def returns_funnel(ledger_valid: DataFrame, creditor: DataFrame, prepared: DataFrame, campaigns: DataFrame,

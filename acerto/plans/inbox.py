@@ -42,8 +42,9 @@ def select_feed_messages(messages: DataFrame, as_of: dt.datetime = dt.datetime(2
     (feed, class) is a grouped ``max`` over (time, message id). With
     ``require_all`` the job fails when a feed has no matching message.
     """
-    start = as_of - dt.timedelta(days=days_back)
-    window = (F.col("recebido_em") >= F.lit(start)) & (F.col("recebido_em") < F.lit(as_of))
+    # bounds as text are read in the session's time zone, like the times of the messages
+    start, end = (F.lit(str(x)).cast("timestamp") for x in (as_of - dt.timedelta(days=days_back), as_of))
+    window = (F.col("recebido_em") >= start) & (F.col("recebido_em") < end)
     m = messages.filter(window).select(
         "message_id", "anexo", "recebido_em", F.lower(strip("remetente")).alias("_from"),
         F.lower("assunto").alias("_subj"), F.lower("anexo").alias("_name"))

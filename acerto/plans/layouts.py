@@ -41,37 +41,24 @@ def notary_intake(creditor_id: str = "", negotiator: str = "") -> list:
             ("VENCIMENTO", "vencimento"), ("OBSERVACAO CONTRATO", "campanha"), ("NUMERO CONTRATO", "chave")]
 
 
-def settlement(creditor_id: str = "") -> list:
-    """Settlement file of the mail and notary profiles."""
-    return [("NOME CLIENTE", "nome_razao_social"), ("CPF/CNPJ CLIENTE", "cpfcnpj"), ("CNPJ CREDOR", _const(creditor_id)),
-            ("NUMERO DOC", "chave"), ("VALOR DA PARCELA", "valor"), ("DT. VENCIMENTO", "vencimento"),
-            ("STATUS ACORDO", "status_acordo"), ("DT. PAGAMENTO", "data_pagamento"),
-            ("VALOR RECEBIDO", "valor_recebido")]
-
-
-def erp_settlement(creditor_id: str = "") -> list:
-    """Settlement file of the erp profile."""
-    return [("CNPJ CREDOR", _const(creditor_id)), ("CPF/CNPJ CLIENTE", "cpfcnpj"), ("NOME CLIENTE", "nome"),
-            ("NUMERO DOC", "chave"), ("DT. VENCIMENTO", "vencimento"), ("VALOR DA PARCELA", "valor"),
-            ("STATUS ACORDO", "status_acordo"), ("DT. PAGAMENTO", "data_recebimento"),
-            ("VALOR RECEBIDO", "valor_recebido")]
-
-
-def returns(creditor_id: str = "") -> list:
-    """Return file of every profile."""
-    return [("CNPJ CREDOR", _const(creditor_id)), ("CPFCNPJ CLIENTE", "cpfcnpj"),
-            ("NOME / RAZAO SOCIAL", "nome_razao_social"), ("PARCELA", "chave"), ("VENCIMENTO", "vencimento"),
-            ("VALOR", "valor"), ("TIPO PARCELA", "tipo_parcela"), ("DATA DEVOLUCAO", "data_devolucao"),
-            ("STATUS", "status")]
-
-
-def contacts() -> list:
-    """Contact list of every profile: one phone or e-mail per row."""
-    return [("CPFCNPJ CLIENTE", "cpfcnpj"),
-            ("TELEFONE", F.when(F.col("tipo") == "TELEFONE", F.col("contato")).otherwise(F.lit(""))),
-            ("EMAIL", F.when(F.col("tipo") == "EMAIL", F.col("contato")).otherwise(F.lit(""))),
-            ("OBSERVACAO", "observacao"), ("NOME", "nome"),
-            ("TELEFONE PRINCIPAL", F.when(F.col("principal"), F.lit("SIM")).otherwise(F.lit("NAO")))]
+#: Settlement files of the mail and notary profiles, from the columns of ``loader.records``.
+SETTLEMENT_FILE = [("NOME CLIENTE", "nome"), ("CPF/CNPJ CLIENTE", "cpfcnpj"), ("CNPJ CREDOR", "cnpj_credor"),
+                   ("NUMERO DOC", "documento"), ("VALOR DA PARCELA", "valor"), ("DT. VENCIMENTO", "vencimento"),
+                   ("STATUS ACORDO", "status"), ("DT. PAGAMENTO", "data"), ("VALOR RECEBIDO", "valor_recebido")]
+
+#: Settlement file of the erp profile.
+ERP_SETTLEMENT_FILE = [("CNPJ CREDOR", "cnpj_credor"), ("CPF/CNPJ CLIENTE", "cpfcnpj"), ("NOME CLIENTE", "nome"),
+                       ("NUMERO DOC", "documento"), ("DT. VENCIMENTO", "vencimento"), ("VALOR DA PARCELA", "valor"),
+                       ("STATUS ACORDO", "status"), ("DT. PAGAMENTO", "data"), ("VALOR RECEBIDO", "valor_recebido")]
+
+#: Return file of every profile.
+RETURN_FILE = [("CNPJ CREDOR", "cnpj_credor"), ("CPFCNPJ CLIENTE", "cpfcnpj"), ("NOME / RAZAO SOCIAL", "nome"),
+               ("PARCELA", "documento"), ("VENCIMENTO", "vencimento"), ("VALOR", "valor"), ("TIPO PARCELA", "tipo_parcela"),
+               ("DATA DEVOLUCAO", "data"), ("STATUS", "status")]
+
+#: Contact list of every profile: one phone or e-mail per row.
+CONTACT_FILE = [("CPFCNPJ CLIENTE", "cpfcnpj"), ("TELEFONE", "telefone"), ("EMAIL", "email"), ("OBSERVACAO", "observacao"),
+                ("NOME", "nome"), ("TELEFONE PRINCIPAL", "principal")]
 
 
 def lay_out(df: DataFrame, layout: list, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -19,6 +19,7 @@ of ``folder`` with the profile defaults.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -73,6 +74,7 @@ def treat_creditor(raw: DataFrame) -> DataFrame:
         "line_no",
         chave.alias("chave"),
         digits("cpfcnpj_cliente").alias("cpfcnpj"),
+        "cpfcnpj_cliente",
         is_blank("cpfcnpj_cliente").alias("_no_tax_id"),
         strip("nome_razao_social").alias("nome_razao_social"),
         strip("numero_contrato").alias("numero_contrato"),
@@ -135,19 +137,22 @@ def reject_repeated(df: DataFrame, key: str = "chave", reason: str = "CHAVE_DUPL
                          .otherwise(F.col("reasons"))).drop("_copies")
 
 
-def treat_ledger(ledger: DataFrame, profile: MailProfile = PROFILE) -> DataFrame:
-    """The creditor's ledger extract with ``reasons`` and ``outcome``."""
-    df = ledger_extract(ledger, profile.creditor, profile.movement_status, profile.origins)
-    df = df.withColumn("chave", strip("parcela")).withColumn("_venc", parse_date("vencimento"))
-    df = R.apply_rules(df, [
+def ledger_rules() -> list[R.Rule]:
+    """Why a row of the ledger extract is rejected; ``chave`` is its stripped item key."""
+    return [
         ("CHAVE_VAZIA", is_blank("chave")),
         ("CHAVE_FORMATO_INVALIDO", ~is_blank("chave") & ~full_match(F.col("chave"), MAIL_KEY)),
         *required_rules(["cpfcnpj_cliente", "numero_contrato", "parcela", "vencimento", "valor"]),
-        ("VENCIMENTO_INVALIDO", ~is_blank("vencimento") & F.col("_venc").isNull()),
-    ])
-    df = reject_repeated(df)
-    return (df.withColumn("vencimento_raw", F.col("vencimento")).withColumn("vencimento", F.col("_venc"))
-              .drop("_venc").withColumn("outcome", R.outcome()))
+        ("VENCIMENTO_INVALIDO", ~is_blank("vencimento") & parse_date("vencimento").isNull()),
+    ]
+
+
+def treat_ledger(ledger: DataFrame, profile: MailProfile = PROFILE) -> DataFrame:
+    """The creditor's ledger extract with ``reasons`` and ``outcome``."""
+    df = ledger_extract(ledger, profile.creditor, profile.movement_status, profile.origins)
+    df = reject_repeated(R.apply_rules(df.withColumn("chave", strip("parcela")), ledger_rules()))
+    return (df.withColumn("vencimento_raw", F.col("vencimento")).withColumn("vencimento", parse_date("vencimento"))
+              .withColumn("outcome", R.outcome()))
 
 
 def valid_ledger(treated_ledger: DataFrame) -> DataFrame:
@@ -278,8 +283,8 @@ def open_ledger(ledger_valid: DataFrame, profile: MailProfile = PROFILE) -> Data
 
 
 def settlement(creditor_kept: DataFrame, ledger_valid: DataFrame, blocked: DataFrame,
-               profile: MailProfile = PROFILE) -> DataFrame:
-    """Paid creditor items still open in the ledger; routed by the snapshot's flow flag."""
+               profile: MailProfile = PROFILE, keep: Sequence[str] = ()) -> DataFrame:
+    """Paid creditor items still open in the ledger, routed by the snapshot's flow flag; ``keep`` adds creditor columns."""
     paid = paid_rows(creditor_kept, blocked, profile)
     still_open = paid.join(key_set(open_ledger(ledger_valid, profile), "chave", "_lk"),
                            F.col("chave") == F.col("_lk"), "left_semi")
@@ -287,7 +292,7 @@ def settlement(creditor_kept: DataFrame, ledger_valid: DataFrame, blocked: DataF
         "chave", "cpfcnpj", "nome_razao_social", "valor", "vencimento",
         F.lit(profile.settlement_status).alias("status_acordo"),
         F.col("data_baixa").alias("data_pagamento"), "valor_recebido",
-        route_by_flag(F.col("tipo_fluxo"), truthy=("JUDICIAL",)).alias("route"))
+        route_by_flag(F.col("tipo_fluxo"), truthy=("JUDICIAL",)).alias("route"), *keep)
 
 
 def snapshot_date(raw: DataFrame, fallback: dt.date | None = None) -> DataFrame:
@@ -304,8 +309,8 @@ def returns(ledger_valid: DataFrame, creditor_kept: DataFrame, blocked: DataFram
 
 
 def returns_of(ledger_valid: DataFrame, elig: DataFrame, cases: DataFrame, settled: DataFrame, raw: DataFrame,
-               profile: MailProfile = PROFILE) -> DataFrame:
-    """Returns from already eligible creditor rows."""
+               profile: MailProfile = PROFILE, keep: Sequence[str] = ()) -> DataFrame:
+    """Returns from already eligible creditor rows; ``keep`` adds ledger columns."""
     opened = open_ledger(ledger_valid, profile)
     rest = (opened.join(key_set(elig, "chave", "_ek"), F.col("chave") == F.col("_ek"), "left_anti")
                   .join(key_set(settled, "chave", "_sk"), F.col("chave") == F.col("_sk"), "left_anti"))
@@ -314,8 +319,8 @@ def returns_of(ledger_valid: DataFrame, elig: DataFrame, cases: DataFrame, settl
     date = snapshot_date(raw, profile.as_of)
     return routed.crossJoin(F.broadcast(date)).select(
         "chave", "cpfcnpj", strip("nome_razao_social").alias("nome_razao_social"), "vencimento",
-        parse_money("valor").alias("valor"), strip("tipo_parcela").alias("tipo_parcela"),
-        F.col("data_referencia").alias("data_devolucao"), F.lit(profile.return_status).alias("status"), "route")
+        parse_money("valor", "careful").alias("valor"), strip("tipo_parcela").alias("tipo_parcela"),
+        F.col("data_referencia").alias("data_devolucao"), F.lit(profile.return_status).alias("status"), "route", *keep)
 
 
 def returns_funnel(ledger_valid: DataFrame, elig: DataFrame, settled: DataFrame,

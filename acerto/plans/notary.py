@@ -9,6 +9,7 @@ table, ``settlement`` and ``fee_check``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -168,26 +169,26 @@ def campaign_counts(treated: DataFrame, profile: NotaryProfile = PROFILE) -> Dat
                         F.count_distinct(F.when(moved, F.col("chave"))).alias("moved_keys")))
 
 
-def treat_ledger(ledger: DataFrame, profile: NotaryProfile = PROFILE) -> DataFrame:
-    """The notary ledger extract with every key and due-date reason."""
-    df = ledger_extract(ledger, profile.creditor, profile.movement_status, profile.origins)
-    chave = strip("parcela")
-    venc = strip("vencimento")
-    parsed = parse_date(venc, min_year=None)
-    blank_venc = is_blank("vencimento")
-    bad_format = ~blank_venc & parsed.isNull()
-    df = df.withColumn("chave", chave).withColumn("vencimento_raw", F.col("vencimento"))
-    df = R.apply_rules(df, [
+def ledger_rules() -> list[R.Rule]:
+    """Every reason to reject a row of the ledger extract; ``chave`` is its stripped protocol."""
+    parsed, blank_venc = parse_date("vencimento", min_year=None), is_blank("vencimento")
+    return [
         ("CHAVE_VAZIA", is_blank("chave")),
         ("CHAVE_COM_VIRGULA", F.col("chave").contains(",")),
         ("CHAVE_FORMATO_DATA", F.col("chave").rlike(r"^\d{1,2}/")),
         ("CHAVE_COM_HIFEN", F.col("chave").contains("-")),
         ("CHAVE_UM_DIGITO", F.col("chave").rlike(r"^\d\z")),
         ("VENCIMENTO_VAZIO", blank_venc),
-        ("VENCIMENTO_FORMATO", bad_format),
-        ("VENCIMENTO_ANO", ~blank_venc & ~bad_format & (F.year(parsed) < 1900)),
-    ])
-    return df.withColumn("vencimento", parsed).withColumn("outcome", R.outcome())
+        ("VENCIMENTO_FORMATO", ~blank_venc & parsed.isNull()),
+        ("VENCIMENTO_ANO", ~blank_venc & (F.year(parsed) < 1900)),
+    ]
+
+
+def treat_ledger(ledger: DataFrame, profile: NotaryProfile = PROFILE) -> DataFrame:
+    """The notary ledger extract with every key and due-date reason."""
+    df = ledger_extract(ledger, profile.creditor, profile.movement_status, profile.origins)
+    df = R.apply_rules(df.withColumn("chave", strip("parcela")).withColumn("vencimento_raw", F.col("vencimento")), ledger_rules())
+    return df.withColumn("vencimento", parse_date("vencimento", min_year=None)).withColumn("outcome", R.outcome())
 
 
 def prepare_fees(fees: DataFrame) -> DataFrame:
@@ -265,14 +266,17 @@ def not_listed(ledger_valid: DataFrame, creditor: DataFrame, profile: NotaryProf
 
 
 def settlement(ledger_valid: DataFrame, creditor: DataFrame, fees: DataFrame,
-               profile: NotaryProfile = PROFILE) -> DataFrame:
-    """Open ledger protocols no longer listed, once per matching fee row; paid on the extraction date."""
+               profile: NotaryProfile = PROFILE, keep: Sequence[str] = ()) -> DataFrame:
+    """Open ledger protocols no longer listed, once per matching fee row; paid on the extraction date.
+
+    ``keep`` adds ledger columns.
+    """
     rest = not_listed(ledger_valid, creditor, profile)
     f = fees.select(F.col("protocolo").alias("_fp"), "total_pago")
     return rest.join(f, F.col("chave") == F.col("_fp"), "inner").select(
         "movimentacoes_id", "chave", digits("cpfcnpj_cliente").alias("cpfcnpj"), parse_money("valor", "careful").alias("valor"),
         "vencimento", F.lit(profile.settlement_status).alias("status_acordo"),
-        lit_date(profile.extraction_date).alias("data_pagamento"), F.col("total_pago").alias("valor_recebido"))
+        lit_date(profile.extraction_date).alias("data_pagamento"), F.col("total_pago").alias("valor_recebido"), *keep)
 
 
 def fee_check(ledger_valid: DataFrame, creditor: DataFrame, fees: DataFrame,

@@ -125,6 +125,33 @@ WHERE st.cpfcnpj IN (SELECT cpfcnpj FROM aged)
   AND st.chave NOT IN (SELECT chave FROM lv WHERE chave IS NOT NULL)
 """
 
+# Mail intake from delivered archives: the same rows with the delivered name, null when blank.
+MAIL_DELIVERY_INTAKE_SQL = f"""
+SELECT chave, cpfcnpj, CASE WHEN NOT {_blank('nome_razao_social')} THEN nome_razao_social END AS nome_razao_social,
+       numero_contrato, parcela, vencimento, valor, tipo_parcela, route
+FROM ({MAIL_INTAKE_SQL})
+"""
+
+# Client run: the first failed check of each line, and whether the ledger holds those that pass.
+CONFIGURED_CLIENT_RUN_SQL = f"""
+WITH l AS (
+  SELECT line_no,
+         CASE WHEN NOT {_blank('numero_contrato')} AND NOT {_blank('parcela')}
+              THEN {_strip('numero_contrato')} || '-' || {_strip('parcela')} END AS chave,
+         CASE WHEN {_blank('cpfcnpj_cliente')} OR {_blank('numero_contrato')} OR {_blank('parcela')} THEN 'required'
+              WHEN coalesce(upper({_strip('status_titulo')}), '') NOT IN ('ABERTO', 'EM ABERTO') THEN 'status'
+              WHEN {_date('vencimento', False)} NOT BETWEEN DATE '1900-01-01' AND DATE '2026-11-30' THEN 'due_date'
+              WHEN {_digits('cpfcnpj_cliente')} IN (SELECT {_digits('documento')} FROM blocked_debtors
+                                                    WHERE {_digits('documento')} <> '') THEN 'blocklist' END AS falha
+  FROM mail_feed)
+SELECT *, CASE WHEN falha IS NOT NULL THEN 'rejeitado'
+               WHEN chave IN (SELECT {_strip('parcela')} FROM ledger_moves
+                              WHERE upper({_strip('credor')}) = '{MAIL_CREDITOR}' AND status_mov IN (0, 1)
+                                AND upper({_strip('origem')}) IN ('C', 'I') AND parcela IS NOT NULL) THEN 'existente'
+               ELSE 'novo' END AS destino
+FROM l
+"""
+
 # Mail settlement: paid creditor items still open in the valid ledger.
 MAIL_SETTLEMENT_SQL = f"""
 WITH c AS (SELECT * FROM ({MAIL_TREAT_CREDITOR_SQL}) WHERE outcome = 'kept'),
@@ -291,6 +318,7 @@ BY_QUERY = {
     "mail_treat_creditor": MAIL_TREAT_CREDITOR_SQL,
     "mail_treat_ledger": MAIL_TREAT_LEDGER_SQL,
     "mail_intake": MAIL_INTAKE_SQL,
+    "configured_client_run": CONFIGURED_CLIENT_RUN_SQL,
     "mail_settlement": MAIL_SETTLEMENT_SQL,
     "reason_counts": REASON_COUNTS_SQL,
     "key_format_check": KEY_FORMAT_CHECK_SQL,

@@ -22,7 +22,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from acerto.session import checkpoint_dir
@@ -91,32 +91,51 @@ class StageStore:
     def done(self, stage: str) -> bool:
         return path_exists(self.spark, f"{self.path(stage)}/_SUCCESS")
 
-    def read(self, stage: str) -> DataFrame:
-        """Read a committed stage with the schema recorded at commit (empty outputs have no files)."""
-        fs, p = filesystem(self.spark, f"{self.path(stage)}/_schema.json")
+    def _read_json(self, path: str):
+        fs, p = filesystem(self.spark, path)
         stream = fs.open(p)
         try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        schema = StructType.fromJson(json.loads(text))
+
+    def _write_json(self, path: str, value) -> None:
+        fs, p = filesystem(self.spark, path)
+        out = fs.create(p, True)
+        out.write(bytearray(json.dumps(value).encode("utf-8")))
+        out.close()
+
+    def read(self, stage: str) -> DataFrame:
+        """Read a committed stage with the schema recorded at commit (empty outputs have no files)."""
+        schema = StructType.fromJson(self._read_json(f"{self.path(stage)}/_schema.json"))
         return self.spark.read.schema(schema).parquet(self.path(stage))
 
-    def stage(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
-        """Return the persisted output of ``name``, computing and committing it when absent."""
+    def counts(self, stage: str) -> dict[str, int]:
+        """The figures that a committed stage recorded while it was written."""
+        return self._read_json(f"{self.path(stage)}/_counts.json")
+
+    def stage(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None,
+              counts: dict[str, Column] | None = None) -> DataFrame:
+        """Return the persisted output of ``name``, computing and committing it when absent.
+
+        ``counts`` are aggregates over the output, taken while it is written.
+        """
         if not self.done(name):
             tmp = f"{self.base}/_incoming/{name}-{uuid.uuid4().hex}"
             df = build()
             if name in self.hooks:
                 df = df.transform(self.hooks[name])
+            seen = Observation() if counts else None
+            if seen is not None:
+                df = df.observe(seen, *[c.alias(k) for k, c in counts.items()])
             w = df.write.mode("errorifexists")
             if partition_by:
                 w = w.partitionBy(partition_by)
             w.parquet(tmp)
             fs, src = filesystem(self.spark, tmp)
-            out = fs.create(filesystem(self.spark, f"{tmp}/_schema.json")[1], True)
-            out.write(bytearray(self._stored_schema(df, partition_by).json().encode("utf-8")))
-            out.close()
+            self._write_json(f"{tmp}/_schema.json", self._stored_schema(df, partition_by).jsonValue())
+            if seen is not None:
+                self._write_json(f"{tmp}/_counts.json", seen.get)
             _, dst = filesystem(self.spark, self.path(name))
             fs.mkdirs(dst.getParent())
             if not fs.rename(src, dst) and not self.done(name):

@@ -15,13 +15,15 @@ import io
 import posixpath
 import zipfile
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acerto.functions.text import strip
+from acerto.operators.shaping import match_headers
 
 ROW_SCHEMA = "path string, member string, row_no long, values array<string>"
 _ARROW_ROWS = pa.schema([("path", pa.string()), ("member", pa.string()), ("row_no", pa.int64()),
@@ -36,11 +38,6 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
                           inferSchema=False)
 
 
-def _decode(raw: bytes) -> str:
-    """UTF-8 text with an optional byte-order mark."""
-    return raw.decode("utf-8-sig", errors="replace")
-
-
 def pick_member(names: Sequence[str], member: str | None = None, prefer: str | None = None) -> str | None:
     """The member to read: a named one, else a TXT whose name holds ``prefer``, else the first CSV, else a TXT."""
     files = [n for n in names if not n.endswith("/")]
@@ -60,9 +57,12 @@ def pick_member(names: Sequence[str], member: str | None = None, prefer: str | N
     return None
 
 
-def _rows_of(path: str, member: str, text: str, sep: str) -> Iterator[tuple]:
-    for i, values in enumerate(csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"')):
-        yield path, member, i, values
+def _records(archive: zipfile.ZipFile, member: str, sep: str, password: bytes | None = None) -> Iterator[list[str]]:
+    """Records of a delimited member (UTF-8, byte-order mark optional), unpacked as they are read; blank lines are skipped."""
+    csv.field_size_limit(2**31 - 1)
+    with archive.open(member, pwd=password) as packed:
+        text = io.TextIOWrapper(packed, encoding="utf-8-sig", errors="replace", newline="")
+        yield from filter(None, csv.reader(text, delimiter=sep, quotechar='"'))
 
 
 def _emit(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +90,8 @@ def _zip_rows(member: str | None, prefer: str | None, sep: str, all_csv: bool, p
                         if not chosen or chosen == [None]:
                             raise ValueError(f"{path}: no readable member among {names}")
                         for m in chosen:
-                            yield from _rows_of(path, m, _decode(zf.read(m, pwd=pwd)), sep)
+                            for i, values in enumerate(_records(zf, m, sep, pwd)):
+                                yield path, m, i, values
         yield from _emit(rows())
 
     return run
@@ -119,6 +120,52 @@ def read_zipped_csv(spark: SparkSession, paths: str | Sequence[str], member: str
     return _table_from_rows(rows)
 
 
+def read_deliveries(spark: SparkSession, paths: str | Sequence[str], accepted: Mapping[str, Sequence[str]],
+                    required: Sequence[str] = (), prefer: str | None = None, sep: str = ";") -> DataFrame:
+    """The data member of each archive as all-text columns, whatever order and spelling its header has.
+
+    ``accepted`` names the columns and the other names each may be delivered
+    under (see ``shaping.match_headers``); columns that a file lacks are null.
+    ``path`` is the archive and ``row_no`` counts its records from 1. A file
+    without one of the ``required`` columns stops the job with its name.
+    """
+    names = list(accepted)
+    types = pa.schema([("path", pa.string()), ("row_no", pa.int64())] + [(n, pa.string()) for n in names])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
+                    member = pick_member(archive.namelist(), prefer=prefer)
+                    if member is None:
+                        raise ValueError(f"{path}: no readable member among {archive.namelist()}")
+                    records = _records(archive, member, sep)
+                    at = match_headers(next(records, []), accepted)
+                    if missing := [c for c in required if c not in at]:
+                        raise ValueError(f"{path}: missing required columns {missing} in {member}")
+                    row_no = 0
+                    for rows in batched(records, _BATCH):
+                        values = [[r[at[n]] if n in at and at[n] < len(r) else None for r in rows] for n in names]
+                        numbers = range(row_no + 1, row_no + len(rows) + 1)
+                        row_no += len(rows)
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([[path] * len(rows), numbers, *values], types.types, strict=True)], schema=types)
+
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return files.mapInArrow(run, ", ".join(["path string", "row_no long", *(f"`{n}` string" for n in names)]))
+
+
+def number_lines(rows: DataFrame, name: str = "line_no") -> DataFrame:
+    """``rows`` of several files with one running number, files in the order of their path.
+
+    ``rows`` is read twice, so it should be a written table. The counts per
+    file are one row each.
+    """
+    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("path").agg(F.count(F.lit(1)).alias("_lines"))
+    offsets = counts.select(F.col("path").alias("_path"), F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    return rows.join(offsets, F.col("path") == F.col("_path")).withColumn(name, F.col("_before") + F.col("row_no")).drop("_path", "_before", "row_no")
+
+
 def read_zip_members(spark: SparkSession, paths: str | Sequence[str], sep: str = ";",
                      password: str | None = None) -> DataFrame:
     """Every CSV member of each archive stacked, with an ``origem`` tag from the member name.

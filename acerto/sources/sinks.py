@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
 
@@ -104,3 +105,43 @@ def write_bundle(df: DataFrame, path: str, by: str = "route", archive: bool = Fa
         return files.groupBy(by).agg(F.count(F.lit(1)).alias("rows")).withColumnRenamed(by, "route").select(
             "route", F.lit(path).alias("file"), "rows")
     return text.mapInPandas(_zip_writer(path, by, columns, sep), "route string, file string, rows long")
+
+
+def _join_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Writes each file from its heading and its parts, copied as bytes one after the other."""
+    from pyarrow import fs as pafs
+
+    for frame in frames:
+        for row in frame.itertuples():
+            filesystem, target = pafs.FileSystem.from_uri(row.file)
+            filesystem.create_dir(target.rpartition("/")[0], recursive=True)
+            attempt = f"{target}.{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(attempt) as out:
+                out.write(f"{row.heading}\r\n".encode())
+                for part in row.parts:
+                    with filesystem.open_input_stream(pafs.FileSystem.from_uri(part)[1]) as source:
+                        while block := source.read(1 << 22):
+                            out.write(block)
+            filesystem.move(attempt, target)  # a repeated task writes the same file again
+            yield pd.DataFrame({"name": [row.name], "file": [row.file]})
+
+
+def write_ordered_files(lines: DataFrame, headings: dict[str, str], path: str, order: Sequence[str]) -> DataFrame:
+    """One text file ``<path>/<name>.csv`` for each name (letters, digits, ``_``) in ``lines`` (name, line), sorted by ``order``.
+
+    All tasks sort and write parts of every file side by side. The parts of a
+    file are then copied together behind its heading, so no task ever holds or
+    sorts a whole file. Names without lines get no file. Returns (name, file).
+    """
+    spark = lines.sparkSession
+    parts = f"{path}/_parts"
+    by = [F.col("name"), *map(F.col, order)]
+    sorted_lines = lines.repartitionByRange(*by).sortWithinPartitions(*by)
+    sorted_lines.select("name", "line").write.partitionBy("name").option("lineSep", "\r\n").text(parts)
+    written = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(parts).where(F.col("length") > 0)
+    name = F.regexp_extract("path", r"/name=([^/]*)/", 1)
+    # one row for each part written; the number in its name follows the order of the lines
+    found = written.select(name.alias("name"), "path").groupBy("name").agg(F.array_sort(F.collect_list("path")).alias("parts"))
+    titles = spark.createDataFrame([(n, h, f"{path}/{n}.csv") for n, h in headings.items()], "name string, heading string, file string")
+    jobs = found.join(titles, "name").select("name", "heading", "file", "parts")
+    return spark.createDataFrame(jobs.repartition("name").mapInPandas(_join_parts, "name string, file string").collect(), "name string, file string")

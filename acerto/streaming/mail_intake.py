@@ -16,11 +16,12 @@ handled in ``foreachBatch``:
    anti-join with the valid ledger, routing); the rows and the list of
    touched debtors are committed as the epoch's update.
 
-Lines and the stream's checkpoint belong to the source path alone, so a restart
-continues after the last completed batch, also when files were added. Updates
-depend on the ledger, the lists and the code as well: when one of these
-changes, the intake is built anew from the committed lines. Each file of the
-source is read once; a file must not change afterwards.
+Lines and the stream's checkpoint belong to the source path, so a restart
+continues after the last completed batch, also when files were added. Each file
+is read once. When a file that was read has since changed, such as a snapshot
+delivered anew under its old name, the stream starts over from the files as
+they are. Updates depend on the ledger, the lists and the code as well: when one
+of these changes, the intake is built anew from the committed lines.
 
 The current intake takes, for
 each debtor, its rows from the latest update that touched it. A batch
@@ -61,6 +62,16 @@ def _commit(spark: SparkSession, df: DataFrame, final: str, scratch: str) -> Non
         raise RuntimeError(f"could not commit {final}")
 
 
+def source_files(spark: SparkSession, source: str) -> list[list]:
+    """Path, size and modification time of every file of the source."""
+    fs, p = filesystem(spark, source)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append([f.getPath().toString(), f.getLen(), f.getModificationTime()])
+    return found
+
+
 class MailIntakeStream:
     """A restartable streaming intake over snapshot files, with static ledger, block list and judicial list."""
 
@@ -73,7 +84,7 @@ class MailIntakeStream:
         from acerto.plans.runs import code_fingerprint
         statics = [table_path(folder, n) for n in ("ledger_moves", "blocked_debtors", "judicial_cases")]
         stamp = {"inputs": input_fingerprint(spark, statics), "profile": dataclasses.asdict(profile), "code": code_fingerprint()}
-        self.root = f"{run_root(spark, work_dir, 'mail_stream')}/{self._digest(source)}"
+        self.root = self._current_root(f"{run_root(spark, work_dir, 'mail_stream')}/{self._digest(source)}")
         self.results = f"{self.root}/results/{self._digest(stamp)}"
         self.max_files = max_files_per_trigger
         self.schema = spark.read.parquet(source).schema
@@ -82,11 +93,26 @@ class MailIntakeStream:
     def _digest(value) -> str:
         return hashlib.sha256(json.dumps(value, default=str, sort_keys=True).encode()).hexdigest()[:20]
 
-    def _last(self, folder: str) -> int:
-        """The last epoch committed under ``folder``, or -1."""
+    def _current_root(self, base: str) -> str:
+        """The folder of the lines read so far, or a new one if any file read for it has changed."""
+        files = {f[0]: f[1:] for f in source_files(self.spark, self.source)}
+        number = self._last(base, "start=")
+        if number >= 0:
+            read = self.spark.read.parquet(f"{base}/start={number}/files/*").collect()
+            if all(files.get(r.path, [r.size, r.time]) == [r.size, r.time] for r in read):
+                return f"{base}/start={number}"
+        return f"{base}/start={number + 1}"
+
+    def _note_files(self) -> None:
+        """Record the size and time of every file before the stream reads it."""
+        files = self.spark.createDataFrame(source_files(self.spark, self.source), "path string, size long, time long")
+        files.coalesce(1).write.parquet(f"{self.root}/files/{uuid.uuid4().hex}")
+
+    def _last(self, folder: str, prefix: str = "epoch=") -> int:
+        """The highest number of the folders under ``folder`` whose name starts with ``prefix``, or -1."""
         fs, p = filesystem(self.spark, folder)
         names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-        return max((int(n.split("=")[1]) for n in names if n.startswith("epoch=")), default=-1)
+        return max((int(n.split("=")[1]) for n in names if n.startswith(prefix)), default=-1)
 
     def _catch_up(self) -> None:
         """Treat the ledger once, and build the intake of lines that were committed under another ledger or code."""
@@ -145,6 +171,7 @@ class MailIntakeStream:
 
     def run(self) -> None:
         """Process every line available now, then stop; a later call continues from the checkpoint."""
+        self._note_files()
         self._catch_up()
         reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.max_files)
         fs, p = filesystem(self.spark, self.source)

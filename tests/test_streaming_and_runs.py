@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 
-from acerto.plans import mail, runs
+import pytest
+from pyspark.sql import functions as F
+
+from acerto.plans import erp, mail, notary, runs
+from acerto.plans.inbox import select_feed_messages
 from acerto.plans.store import StageStore
-from acerto.sources.tables import table_path
+from acerto.sources.tables import Tables, table_path
 from acerto.streaming.mail_intake import MailIntakeStream
 
 
@@ -40,11 +44,11 @@ def test_mail_run_metrics_match_stages_and_resume(spark, sf0001, work_dir, monke
     calls = []
     original = StageStore.stage
 
-    def stop_at_returns(self, name, build, partition_by=None):
+    def stop_at_returns(self, name, build, partition_by=None, **more):
         if name == "returns" and not calls:
             calls.append(name)
             raise RuntimeError("stopped")
-        return original(self, name, build, partition_by)
+        return original(self, name, build, partition_by, **more)
 
     monkeypatch.setattr(StageStore, "stage", stop_at_returns)
     try:
@@ -122,3 +126,78 @@ def test_failed_profile_is_reported_beside_the_metrics_of_the_others(spark, sf00
     assert {r.profile for r in out.select("profile").distinct().collect()} == {"mail", "notary"}
     status = spark.read.parquet(f"{work_dir}/acerto/all/reports/*/status").collect()
     assert {r.profile: r.error for r in status} == {"mail": None, "erp": "ValueError('no pages')", "notary": None}
+
+
+def test_shared_ledger_is_treated_as_each_profile_treats_it(spark, data_root):
+    modules = {"mail": mail, "erp": erp, "notary": notary}
+    for folder in ("sf0.001", "odd"):
+        ledger = Tables(spark, str(data_root / folder)).ledger_moves
+        shared = runs.treat_shared_ledger(ledger)
+        for name, module in modules.items():
+            own = module.treat_ledger(ledger)
+            part = runs.part_of(shared, name).select(*own.columns)
+            assert part.exceptAll(own).count() == own.exceptAll(part).count() == 0 and own.count() == part.count() > 0
+
+
+def test_strict_runs_stop_before_the_intake(spark, sf0001, work_dir):
+    with pytest.raises(RuntimeError, match="repeat an item key"):
+        runs.mail_run(spark, sf0001, work_dir=work_dir, strict=True)
+    keep_one = {"treat_creditor": lambda df: df.filter("outcome != 'duplicate'"), "treat_ledger": lambda df: df.limit(0)}
+    with pytest.raises(RuntimeError, match="treat_ledger: no valid row"):
+        runs.mail_run(spark, sf0001, work_dir=work_dir, hooks=keep_one, strict=True)
+    assert not os.path.exists(f"{work_dir}/acerto/mail/published") and not any("intake" in names for _, names, _ in os.walk(work_dir))
+
+
+def test_runs_see_changed_hooks_and_changed_ledger_files(spark, sf0001, work_dir):
+    key = lambda **more: runs.run_store(spark, sf0001, work_dir, mail.PROFILE, **more).key
+    hook = {"intake": lambda df: df.limit(1)}
+    assert key() == key() != key(hooks=hook) != key(hooks=hook)
+    assert key(hooks=hook, run_name="x") == key(hooks=hook, run_name="x") != key(hooks=hook, run_name="y")
+    ledger, path = Tables(spark, sf0001).ledger_moves, f"{work_dir}/given"
+    ledger.limit(0).write.parquet(path)
+    first = key(ledger=spark.read.parquet(path))
+    assert first == key(ledger=spark.read.parquet(path)) != key()
+    ledger.write.mode("overwrite").parquet(path)
+    assert key(ledger=spark.read.parquet(path)) != first
+
+
+def test_stream_starts_over_when_a_snapshot_is_replaced(spark, sf0001, work_dir):
+    raw, source = Tables(spark, sf0001).mail_feed, f"{work_dir}/src"
+    os.makedirs(source)
+
+    def deliver(rows, name):
+        rows.coalesce(1).write.parquet(f"{work_dir}/{name}")
+        part = next(f for f in os.listdir(f"{work_dir}/{name}") if f.endswith(".parquet"))
+        os.replace(f"{work_dir}/{name}/{part}", f"{source}/feed.parquet")
+
+    current = lambda: MailIntakeStream(spark, source, sf0001, work_dir=f"{work_dir}/state")
+    deliver(raw.filter("line_no % 3 = 0"), "first")
+    first = current()
+    first.run()
+    deliver(raw, "second")
+    second = current()
+    second.run()
+    got, batch = second.current(), mail.intake_job(spark, sf0001).select(*second.current().columns)
+    assert second.root != first.root and got.exceptAll(batch).count() == batch.exceptAll(got).count() == 0
+    assert current().root == second.root
+
+
+def test_message_window_follows_the_session_time_zone(spark):
+    rows = [(1, "carteira@vivenda-urbana.example", "base", "2026-12-01 23:00:00", "a.zip"), (2, "carteira@vivenda-urbana.example", "base", "2026-12-02 00:30:00", "b.zip")]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/Sao_Paulo", "Asia/Tokyo", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            messages = spark.createDataFrame(rows, "message_id long, remetente string, assunto string, recebido_em string, anexo string")
+            found = select_feed_messages(messages.withColumn("recebido_em", F.col("recebido_em").cast("timestamp")), require_all=False)
+            assert [r.message_id for r in found.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_junk_amounts_of_returns_are_null(spark, sf0001, work_dir):
+    t = Tables(spark, sf0001)
+    ledger = mail.valid_ledger(mail.treat_ledger(t.ledger_moves)).withColumn("valor", F.lit("12a,50"))
+    kept = mail.kept(mail.treat_creditor(t.mail_feed)).limit(0)
+    settled = mail.settlement(kept, ledger, t.blocked_debtors)
+    assert {r.valor for r in mail.returns(ledger, kept, t.blocked_debtors, t.judicial_cases, settled, t.mail_feed).collect()} == {None}
