@@ -134,7 +134,8 @@ def _search_block(docs: DataFrame, items: list[tuple], id_type: str, top: int) -
     best = written(best_classes(classes, queries, weight, top))
     # the first documents of each class are all that a query can need of it
     turn = F.row_number().over(Window.partitionBy(*same).orderBy(F.col("doc_id").asc_nulls_last()))
-    members = bags.join(best.select(*same).distinct(), same).withColumn("turn", turn).where(F.col("turn") <= top).drop("turn")
+    keys = best.select("key").distinct()  # ``top`` numbers for each query of the block, so small enough to broadcast
+    members = bags.join(F.broadcast(keys), "key").withColumn("turn", turn).where(F.col("turn") <= top).drop("turn")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last()))
     ranked = best.join(members, same).withColumn("rank", rank).where(F.col("rank") <= top)
     names = docs.sparkSession.createDataFrame([(k, item_id) for k, (item_id, _) in enumerate(items)], "query long, item_id string")

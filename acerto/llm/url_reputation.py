@@ -11,9 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acerto.llm import line_quality
+from acerto.llm.shared import table, written
+
+MARKUP = r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*>"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -31,6 +36,10 @@ class Rule:
         return self.site[len(self.host) :]
 
 
+#: Sites that are listed by hand, whatever their pages are like.
+RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "example.com/de/"), Rule("allow", "org/fr/")]
+
+
 def split_url(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty without ``://`` or for null."""
     at = F.instr(url, "://")
@@ -56,6 +65,18 @@ def registered_domain(host: Column, long_suffixes: tuple[str, ...] = ("co.uk", "
     return F.when(labels == -3, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
+def page_outcomes(pages: DataFrame, model: line_quality.Chain | None, least_quality: float = 0.7) -> DataFrame:
+    """url and bad (1 when the text is below ``least_quality``) of each page of ``pages`` (url, html) with any text.
+
+    Scripts, styles, comments and tags are no text. Without a model no page
+    has an outcome.
+    """
+    texts = pages.select("url", F.trim(F.regexp_replace("html", MARKUP, " ")).alias("text")).where("text != ''")
+    if model is None:
+        return texts.select("url", F.lit(None).cast("int").alias("bad"))
+    return texts.select("url", (line_quality.scorer(model)("text") < least_quality).cast("int").alias("bad"))
+
+
 def _shrunk(own: DataFrame, above: DataFrame, key: str, parent: str, strength: float) -> DataFrame:
     """Posterior of each ``key``: its counts plus ``strength`` pages at the rate of its ``parent``."""
     rate = above.select(F.col(parent), F.col("mean").alias("prior"))
@@ -79,6 +100,7 @@ def host_reputation(outcomes: DataFrame, strength: float = 10.0, z: float = 1.64
         .withColumn("domain", registered_domain(F.col("host")))
         .withColumn("suffix", F.expr("substr(domain, instr(domain, '.') + 1)"))
     )
+    hosts = written(hosts)  # one row for each host, read at every level
     add = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*add)
     suffixes = domains.groupBy("suffix").agg(*add).withColumn("everywhere", F.lit(0))
@@ -105,3 +127,14 @@ def judge_pages(pages: DataFrame, rules: list[Rule], outcomes: DataFrame, most_b
     for rule in rules:
         verdict = F.when(F.col("rule") == rule.site, rule.verdict).otherwise(verdict)
     return judged.join(known, "host", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "reputation")
+
+
+def judge_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page of the folder with its rule and verdict.
+
+    The pages have no labelled outcomes. A page counts as bad when its own text
+    is of low quality, by the model learnt from the labelled documents.
+    """
+    pages = table(spark, folder, "pages")
+    model = line_quality.fit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return judge_pages(pages.select("page_id", "url"), RULES, page_outcomes(pages, model))

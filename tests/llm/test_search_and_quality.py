@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from acerto.llm import hard_negatives, lexical_search, line_quality
+from acerto.llm import hard_negatives, lexical_search, line_quality, url_reputation
 
 WORDS = ["ba", "do", "ki", "lemu", "norati", "pesolu", "rimato", "sutede", "vokani", "zelupi", "Água", "x1"]
 
@@ -169,3 +169,39 @@ def test_quality_without_labels_or_text(spark):
     scores = [r[0] for r in table.select(line_quality.scorer(chain)("text")).collect()]
     assert scores[:2] == [0.8, 0.8] and all(0 <= s <= 1 for s in scores)
     assert table.limit(0).select(line_quality.scorer(chain)("text")).count() == 0
+
+
+# -------------------------------------------------------- URL reputation
+
+
+def test_page_outcomes_follow_the_text_and_not_the_markup(spark):
+    rows = [(k, (" ".join(f"{w}%%#" for w in prose(20, k).split()) if k % 2 else prose(20, k)), k % 2 ^ 1) for k in range(200)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = line_quality.fit(known, known)
+    pages = [("a", f"<style>%%# %%#</style><p class='%%#'>{prose(20, 900)}</p>"), ("b", f"<p>{rows[1][1]}</p>"), ("c", "<p></p>"), ("d", None), (None, prose(20, 901))]
+    found = url_reputation.page_outcomes(spark.createDataFrame(pages, "url string, html string"), model)
+    assert {r.url: r.bad for r in found.collect()} == {"a": 0, "b": 1, None: 0}
+    assert {r.bad for r in url_reputation.page_outcomes(spark.createDataFrame(pages, "url string, html string"), None).collect()} == {None}
+
+
+def test_host_rates_are_shrunk_towards_their_parents(spark):
+    r = random.Random(8)
+    hosts = ["a.one.test", "b.one.test", "two.test", "w.three.co.uk", "three.co.uk", "x.other"]
+    rows = [(f"http://{r.choice(hosts)}/{k}", int(r.random() < 0.3)) for k in range(300)] + [("http://rare.one.test/", 1), ("nothing", 1), (None, 0), ("http://two.test", None)]
+    strength, z = 10, 1.645
+    host = lambda u: u.split("://")[1].split("/")[0] if u and "://" in u else ""
+    domain = lambda h: ".".join(h.split(".")[-3 if h.endswith(".co.uk") else -2 :])
+    levels = [host, lambda u: domain(host(u)), lambda u: domain(host(u)).partition(".")[2], lambda u: "all"]
+    known = [(u, b) for u, b in rows if host(u) and b is not None]
+    rates = {"all": (sum(b for _, b in known) + 0.5) / (len(known) + 1)}
+    for level, above in zip(levels[2::-1], levels[:0:-1]):
+        groups = defaultdict(list)
+        for u, b in known:
+            groups[level(u), above(u)].append(b)
+        counts = {name: (len(b), (sum(b) + strength * rates[parent]) / (len(b) + strength)) for (name, parent), b in groups.items()}
+        rates = {name: rate for name, (_, rate) in counts.items()}
+    found = {r.host: r for r in url_reputation.host_reputation(spark.createDataFrame(rows, "url string, bad int"), strength, z).collect()}
+    assert set(found) == set(counts)
+    for name, (n, rate) in counts.items():
+        assert found[name].pages == n and found[name].mean == pytest.approx(rate)
+        assert found[name].lower == pytest.approx(rate - z * math.sqrt(rate * (1 - rate) / (n + strength + 1)))
