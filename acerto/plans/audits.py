@@ -179,6 +179,7 @@ def ledger_profile(ledger: DataFrame) -> DataFrame:
     """Per creditor: rows, blank and repeated keys, unreadable amounts and amount statistics."""
     df = ledger.select(norm("credor").alias("credor"), strip("parcela").alias("_k"), is_blank("parcela").alias("_bk"),
                        parse_money("valor").alias("_v"))
+    df = share(df)  # the counts, the repeated keys and the median read these four columns many times
     base = df.groupBy("credor").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("_bk").alias("blank_keys"),
         F.count_if(F.col("_v").isNull()).alias("bad_amounts"), F.min("_v").alias("min_valor"),

@@ -434,9 +434,9 @@ def settlement_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def returns_job(spark: SparkSession, folder: str) -> DataFrame:
     t, c, lv = _inputs(spark, folder)
-    c, lv = share(c), share(lv)
-    settled = settlement(c, lv, t.blocked_debtors)
-    return returns(lv, c, t.blocked_debtors, t.judicial_cases, settled, t.mail_feed)
+    c = share(c.select("chave", "cpfcnpj", "vencimento", "status_titulo", "tipo_parcela"))
+    # only open ledger items are returned, so one that is paid at the creditor is also one being settled
+    return returns(lv, c, t.blocked_debtors, t.judicial_cases, paid_rows(c, t.blocked_debtors), t.mail_feed)
 
 
 def contacts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1109,3 +1109,65 @@ FROM n LEFT JOIN c USING (check_name) GROUP BY n.check_name
 """
 
 BY_QUERY.update({"presence_audit": PRESENCE_AUDIT_SQL, "intake_difference_audit": INTAKE_DIFFERENCE_AUDIT_SQL})
+
+
+_TREATED_LEDGERS = {"mail": MAIL_TREAT_LEDGER_SQL, "erp": ERP_TREAT_LEDGER_SQL, "notary": NOTARY_TREAT_LEDGER_SQL}
+_OPEN = {"mail": ("ABERTO", "EM ABERTO"), "erp": ("ABERTO", "EM ABERTO", "VENCIDO", "A VENCER"), "notary": ("ABERTO", "EM ABERTO", "A", "0")}
+
+# Payments of the three creditors and the best state in which the ledger holds their items.
+PAYMENT_MATCHING_SQL = f"""
+WITH p AS (
+  SELECT 'mail' AS perfil, c.chave, {_date('f.data_baixa', False)} AS data, {_money('f.valor_recebido')} AS valor
+  FROM ({MAIL_TREAT_CREDITOR_SQL}) c JOIN mail_feed f USING (line_no) WHERE c.outcome = 'kept' AND c.status_titulo = 'BAIXADO'
+  UNION ALL SELECT 'erp', chave, data_recebimento, valor_recebido FROM ({ERP_PREPARE_RECEIPTS_SQL})
+  UNION ALL SELECT 'notary', protocolo, data_pagamento, total_pago FROM ({NOTARY_PREPARE_FEES_SQL})),
+l AS ({' UNION ALL '.join(f"""SELECT '{p}' AS perfil, chave, CASE WHEN outcome <> 'valid' THEN 1
+  WHEN upper({_strip('status_titulo')}) IN {_OPEN[p]} THEN 3 ELSE 2 END AS state FROM ({sql})""" for p, sql in _TREATED_LEDGERS.items())}),
+s AS (SELECT perfil, chave, max(state) AS state FROM l GROUP BY ALL)
+SELECT p.perfil, p.chave, p.data, p.valor,
+       CASE WHEN {_blank('p.chave')} OR s.state IS NULL THEN 'ausente' ELSE ['quarentena', 'fechado', 'aberto'][s.state] END AS situacao
+FROM p LEFT JOIN s ON p.perfil = s.perfil AND p.chave = s.chave
+"""
+
+# Intake items that ledger rows of the same creditor hold, and why the run did not see those rows.
+INTAKE_ALREADY_HELD_SQL = f"""
+WITH i AS (SELECT 'mail' AS perfil, chave FROM ({MAIL_INTAKE_SQL}) UNION ALL SELECT 'erp', chave FROM ({ERP_INTAKE_SQL})
+           UNION ALL SELECT 'notary', chave FROM ({NOTARY_INTAKE_SQL})),
+t AS ({' UNION ALL '.join(f"SELECT '{p}' AS perfil, movimentacoes_id, reasons FROM ({sql})" for p, sql in _TREATED_LEDGERS.items())}),
+m AS (SELECT movimentacoes_id, {_strip('parcela')} AS chave, CASE upper({_strip('credor')})
+        WHEN '{MAIL_CREDITOR}' THEN 'mail' WHEN '{ERP_CREDITOR}' THEN 'erp' WHEN '{NOTARY_CREDITOR}' THEN 'notary' END AS perfil
+      FROM ledger_moves)
+SELECT i.perfil, i.chave, count(DISTINCT m.movimentacoes_id) AS movimentos, list_sort(list(DISTINCT r.reason)) AS motivos
+FROM i JOIN m USING (perfil, chave) LEFT JOIN t USING (perfil, movimentacoes_id),
+     LATERAL (SELECT unnest(coalesce(t.reasons, ['FORA_DO_EXTRATO'])) AS reason) r
+GROUP BY ALL
+"""
+
+# Why each mail and erp item is handed back.
+RETURN_REASONS_SQL = f"""
+WITH c AS (SELECT * FROM ({MAIL_TREAT_CREDITOR_SQL})),
+k AS (SELECT *, coalesce(status_titulo = 'EM ABERTO', false) AS st, coalesce(tipo_parcela IN ('PROSOLUTO', 'ITBI', 'EVOLUCAO DE OBRA'), false) AS ty
+      FROM c WHERE outcome = 'kept'),
+aged AS (SELECT cpfcnpj FROM k WHERE st AND ty GROUP BY cpfcnpj HAVING max(DATE '2026-11-30' - vencimento) >= 90),
+e AS (SELECT * FROM ({ERP_TREAT_CREDITOR_SQL})),
+r AS (
+  SELECT 'mail' AS perfil, m.chave, m.valor, k.status_titulo AS status_credor, k.valor AS theirs,
+         CASE WHEN m.chave NOT IN (SELECT chave FROM c WHERE chave IS NOT NULL) THEN 'nao_listado' WHEN k.chave IS NULL THEN 'rejeitado'
+              WHEN NOT k.st THEN 'status' WHEN NOT k.ty THEN 'tipo' WHEN k.cpfcnpj NOT IN (SELECT cpfcnpj FROM aged) THEN 'aging'
+              WHEN k.cpfcnpj IN (SELECT {_digits('documento')} FROM blocked_debtors WHERE {_digits('documento')} <> '') THEN 'bloqueado' END AS motivo
+  FROM ({MAIL_RETURNS_SQL}) m LEFT JOIN k ON m.chave = k.chave
+  UNION ALL
+  SELECT 'erp', m.chave, m.valor, v.status_titulo, v.valor,
+         CASE WHEN m.chave NOT IN (SELECT chave FROM e WHERE chave IS NOT NULL) THEN 'nao_listado' WHEN v.chave IS NULL THEN 'rejeitado'
+              WHEN v.status_titulo IS NULL OR v.status_titulo NOT IN ('ABERTO', 'EM ABERTO', 'VENCIDO', 'A VENCER') THEN 'status' END
+  FROM ({ERP_RETURNS_SQL}) m LEFT JOIN (SELECT * FROM e WHERE outcome = 'valid') v ON m.chave = v.chave)
+SELECT perfil, chave, motivo, status_credor, valor,
+       CASE WHEN valor > 10000 OR abs(valor - theirs) > theirs / 2 THEN 'ALTA' WHEN valor >= 1000 THEN 'MEDIA' ELSE 'BAIXA' END AS prioridade
+FROM r
+"""
+
+BY_QUERY.update({
+    "payment_matching": PAYMENT_MATCHING_SQL,
+    "intake_already_held": INTAKE_ALREADY_HELD_SQL,
+    "return_reasons": RETURN_REASONS_SQL,
+})
