@@ -7,6 +7,7 @@ data with no Python evaluation.
 
 from __future__ import annotations
 
+import json
 import unicodedata
 
 import pandas as pd
@@ -67,37 +68,39 @@ def has_line_break(col: Column | str) -> Column:
     return F.coalesce(_c(col).rlike(r"[\r\n]"), F.lit(False))
 
 
+def _decomposed(text: str) -> str:
+    """Compatibility decomposition without combining marks."""
+    return "".join(x for x in unicodedata.normalize("NFKD", text) if not unicodedata.category(x).startswith("M"))
+
+
 def _fold_tables() -> tuple[str, str, dict[str, str]]:
-    """Derive the accent-folding tables from the Unicode database.
-
-    Each code point of the Basic Multilingual Plane whose compatibility
-    decomposition (NFKD) without combining marks is one other character
-    becomes a one-to-one translation; decompositions into several
-    characters in the Latin, punctuation and ligature blocks become
-    string replacements.  Combining marks themselves are removed by a
-    regular expression afterwards.
+    """Characters that fold to one other character, these, and characters that fold to several.
+
+    Derived from the Unicode database. Combining marks stand at the end of the
+    first text and have no counterpart, so that a translation drops them.
+    Korean syllables are left out: their parts follow from their number.
     """
-    src, dst, multi = [], [], {}
-    for cp in range(0xA0, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        if unicodedata.category(ch).startswith("M"):
-            continue
-        dec = unicodedata.normalize("NFKD", ch)
-        base = "".join(x for x in dec if not unicodedata.category(x).startswith("M"))
-        if base == ch or base == "":
+    one, several, dropped = {}, {}, []
+    for cp in range(0xA0, 0x110000):
+        if 0xD800 <= cp <= 0xDFFF or 0xAC00 <= cp <= 0xD7A3:
             continue
-        if len(base) == 1:
-            src.append(ch)
-            dst.append(base)
-        elif cp < 0x0250 or 0x1E00 <= cp < 0x2200 or 0xFB00 <= cp <= 0xFB06:
-            multi[ch] = base
-    return "".join(src), "".join(dst), multi
+        base = _decomposed(chr(cp))
+        if not base:
+            dropped.append(chr(cp))
+        elif base != chr(cp):
+            (one if len(base) == 1 else several)[chr(cp)] = base
+    return "".join([*one, *dropped]), "".join(one.values()), several
 
 
-_FOLD_SRC, _FOLD_DST, _FOLD_MULTI = _fold_tables()
-_FOLD_MULTI_CLASS = "[" + "".join(_FOLD_MULTI) + "]"
+_FOLD_FROM, _FOLD_TO, _FOLD_SEVERAL = _fold_tables()
+
+
+def _korean_parts(syllable: Column) -> Column:
+    """The two or three letters of a Korean syllable."""
+    n = F.ascii(syllable) - 0xAC00
+    first, vowel, last = F.floor(n / 588) + 0x1100, F.floor(n % 588 / 28) + 0x1161, n % 28 + 0x11A7
+    letters = F.concat(F.hex(first), F.hex(vowel), F.when(n % 28 > 0, F.hex(last)).otherwise(""))
+    return F.decode(F.unhex(letters), "UTF-16BE")
 
 
 def fold(col: Column | str) -> Column:
@@ -105,28 +108,23 @@ def fold(col: Column | str) -> Column:
 
     Applies the compatibility decomposition through derived translation
     tables, removes combining marks, strips white space at both ends and
-    upper-cases. Inner white space is kept as is.
+    upper-cases. Inner white space is kept as is. Only texts with characters
+    that decompose into several are taken apart into characters.
     """
     c = _c(col)
-    multi = c
-    for ch, rep in _FOLD_MULTI.items():
-        multi = F.replace(multi, F.lit(ch), F.lit(rep))
-    expanded = F.when(c.rlike(_FOLD_MULTI_CLASS), multi).otherwise(c)
-    base = F.translate(expanded, _FOLD_SRC, _FOLD_DST)
-    return F.upper(strip(F.regexp_replace(base, r"\p{M}+", "")))
+    several = F.from_json(F.lit(json.dumps(_FOLD_SEVERAL)), "map<string, string>")
+    letters = F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
+    apart = F.transform(letters, lambda x: F.when(x.between("\uAC00", "\uD7A3"), _korean_parts(x)).otherwise(F.coalesce(F.element_at(several, x), x)))
+    needed = c.rlike("[\uAC00-\uD7A3]") | (F.translate(c, "".join(_FOLD_SEVERAL), "") != c)
+    return F.upper(strip(F.translate(F.when(needed, F.array_join(apart, "")).otherwise(c), _FOLD_FROM, _FOLD_TO)))
 
 
 def fold_unicode(col: Column | str) -> Column:
-    """Like ``fold``, for every character of Unicode.
-
-    Spark has no compatibility decomposition of its own, so Python's is
-    applied to whole batches of texts.
-    """
+    """The same text as ``fold``, by Python's decomposition of whole batches; faster for long texts in many scripts."""
 
     @F.pandas_udf("string")
     def decomposed(texts: pd.Series) -> pd.Series:
-        marks = lambda t: "".join(x for x in unicodedata.normalize("NFKD", t) if not unicodedata.category(x).startswith("M"))
-        return texts.map(lambda t: t if t is None or t.isascii() else marks(t))
+        return texts.map(lambda t: t if t is None or t.isascii() else _decomposed(t))
 
     return F.upper(strip(decomposed(_c(col))))
 

@@ -1,4 +1,4 @@
-"""Export of stage outputs for the agency's loaders: one file set per route plus the quarantine."""
+"""Export of the mail profile's stage outputs: one file set for each stage and route, plus the quarantine."""
 
 from __future__ import annotations
 
@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.operators import rules as R
-from acerto.plans import layouts, mail
+from acerto.plans import layouts, loader, mail
 from acerto.plans.store import filesystem, run_root
+from acerto.session import share
 from acerto.sources.sinks import write_bundle, write_delimited
 from acerto.sources.tables import Tables
 
 
 def export_bundle(spark: SparkSession, folder: str, work_dir: str | None = None, archive: bool = False,
                   creditor_id: str = "") -> DataFrame:
-    """Write the mail intake in the loaders' layout per route and the creditor quarantine; returns the manifest.
+    """Write intake, settlement, returns and contacts in the loaders' layouts, and the creditor quarantine; returns the manifest.
 
     Each export goes to a new folder named by time; a ``published`` marker
     names the current one, so a new export replaces the previous one in a
@@ -32,6 +33,12 @@ def export_bundle(spark: SparkSession, folder: str, work_dir: str | None = None,
     intake = mail.intake(mail.kept(tc), lv, t.blocked_debtors, t.judicial_cases)
     laid_out = layouts.lay_out(intake, layouts.mail_intake(creditor_id), keep=("route",))
     manifest = write_bundle(laid_out, f"{out}/intake", by="route", archive=archive).withColumn("output", F.lit("intake"))
+    records = share(loader.mail_records(t, creditor_id or loader.CREDITOR_IDS["mail"]))
+    for stage, output in {"baixa": "settlement", "devolucao": "returns", "contato": "contacts"}.items():
+        rows = records.filter(F.col("etapa") == stage).withColumn("route", F.col("arquivo"))
+        if not rows.isEmpty():
+            files = write_bundle(layouts.lay_out(rows, loader.layout_of("mail", stage), keep=("route",)), f"{out}/{output}", by="route", archive=archive)
+            manifest = manifest.unionByName(files.withColumn("output", F.lit(output)))
     quarantine = tc.filter(~R.is_valid()).select("line_no", "chave", "cpfcnpj",
                                                  F.array_join("reasons", "; ").alias("motivo"))
     wrote = write_delimited(quarantine, f"{out}/quarantine")

@@ -56,7 +56,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", decimal: str = ","
     return True
 
 
-def _zip_writer(path: str, by: str, columns: list[str], sep: str):
+def _zip_writer(path: str, by: str, headings: list[str], sep: str):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
         from pyspark import TaskContext
@@ -66,13 +66,13 @@ def _zip_writer(path: str, by: str, columns: list[str], sep: str):
         groups: dict[str, list[pd.DataFrame]] = {}
         for pdf in frames:
             for route, g in pdf.groupby(by, dropna=False, sort=False):
-                groups.setdefault(str(route), []).append(g[columns])
+                groups.setdefault(str(route), []).append(g.drop(columns=by))
         written = []
         for route, parts in groups.items():
             data = pd.concat(parts)
             buf = io.StringIO()
             w = csv.writer(buf, delimiter=sep, lineterminator="\r\n")
-            w.writerow(columns)
+            w.writerow(headings)
             w.writerows(data.itertuples(index=False, name=None))
             blob = io.BytesIO()
             with zipfile.ZipFile(blob, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -104,7 +104,8 @@ def write_bundle(df: DataFrame, path: str, by: str = "route", archive: bool = Fa
         files = df.sparkSession.read.option("header", True).option("sep", sep).csv(path)
         return files.groupBy(by).agg(F.count(F.lit(1)).alias("rows")).withColumnRenamed(by, "route").select(
             "route", F.lit(path).alias("file"), "rows")
-    return text.mapInPandas(_zip_writer(path, by, columns, sep), "route string, file string, rows long")
+    plain = text.toDF(*[c if c == by else f"_{k}" for k, c in enumerate(text.columns)])  # headings may hold dots
+    return plain.mapInPandas(_zip_writer(path, by, columns, sep), "route string, file string, rows long")
 
 
 def _join_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

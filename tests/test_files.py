@@ -111,3 +111,16 @@ def test_landed_messages_round_trip(spark, work_dir):
     picked = {(r.feed, r.classe): r.anexo for r in select_feed_messages(indexed).collect()}
     assert picked == {("mail", "carteira"): "carteira.zip", ("notary", "carteira"): "protestos.zip",
                       ("notary", "custas"): "custas_pagas.xlsx"}
+
+
+def test_delimited_text_and_the_latest_snapshot(spark, work_dir):
+    for name, body in (("old.csv", "\ufeffCHAVE;VALOR\n001;\"1;5\"\n"), ("new.csv", "CHAVE;VALOR\n002;\"a \"\"b\"\" c\"\n003;\n")):
+        with open(f"{work_dir}/{name}", "w", encoding="utf-8") as f:
+            f.write(body)
+    os.utime(f"{work_dir}/old.csv", (1_000_000_000, 1_000_000_000))
+    assert files.latest_snapshot(spark, f"{work_dir}/*.csv").endswith("/new.csv")
+    rows = lambda name: sorted(map(tuple, files.read_delimited(spark, f"{work_dir}/{name}").collect()))
+    assert rows("old.csv") == [("001", "1;5")] and rows("new.csv") == [("002", 'a "b" c'), ("003", None)]
+    _zip(f"{work_dir}/older.zip", {"a.csv": "K\n1\n"})
+    os.utime(f"{work_dir}/older.zip", (900_000_000, 900_000_000))
+    assert files.latest_snapshot(spark, f"{work_dir}/*.*").endswith("/older.zip")

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from acerto.functions import text
 from acerto.functions.dates import date_from_subject, format_date, parse_date
 from acerto.functions.ids import clean_phone, clean_postal_code, mask_tax_id, parse_flag, valid_phone
 from acerto.functions.keys import MAIL_KEY, full_match
@@ -98,3 +99,10 @@ def test_fold_laws(spark):
 def test_mail_key_format(spark):
     assert one(spark, ["A-1", "SEMFORMATO", "", "VU1-001", "A--1", "A-1\n", None],
                lambda c: full_match(c, MAIL_KEY)) == [True, False, False, True, False, False, False]
+
+
+def test_fold_equals_python_for_every_character(spark):
+    points = [cp for cp in range(1, 0x110000) if not 0xD800 <= cp <= 0xDFFF]
+    texts = [("a" + "".join(map(chr, points[k : k + 100])) + "b",) for k in range(0, len(points), 100)]
+    df = spark.createDataFrame([*texts, (None,), ("",), (" \u00a0 caf\u00e9 \U0001d400 \uac01 \u338f ",)], "t string").repartition(8)
+    assert df.where(~text.fold("t").eqNullSafe(text.fold_unicode("t"))).count() == 0

@@ -98,3 +98,17 @@ def test_exact_median_with_narrow_bracket(spark):
     want = pd.DataFrame(rows, columns=["g", "v"]).groupby("g").v.median().to_dict()
     got = {r.g: r.median for r in audits.exact_median(df, "g", "v", accuracy=50).collect()}
     assert got == want
+
+
+def test_routes_by_value_and_block_list_modes(spark):
+    from acerto.operators.joins import apply_blocklist
+    from acerto.operators.routing import route_by_value
+
+    df = spark.createDataFrame([(1, " ab "), (2, "abc"), (3, "cab"), (4, None)], "n int, t string").orderBy("n")
+    rules = [("AB", "x"), ("c", "y")]
+    routes = lambda mode: [r[0] for r in df.select(route_by_value(F.col("t"), rules, mode, default="z")).collect()]
+    assert routes("exact") == ["x", "z", "z", "z"] and routes("prefix") == ["x", "x", "y", "z"]
+    assert routes("suffix") == ["x", "y", "x", "z"] and routes("contains") == ["x", "x", "x", "z"]
+    listed = spark.createDataFrame([("abc",)], "_id string")
+    found = lambda mode: sorted(r.n for r in apply_blocklist(df, listed, "t", mode).collect())
+    assert found("exclude") == [1, 3, 4] and found("include") == [2]
