@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import functions as F
 
 from acerto.plans import erp, mail, notary, portfolio
 from acerto.sources.tables import Tables
@@ -64,8 +67,11 @@ def test_notary_quarantine_lists_every_reason(spark):
                    7: ["DATA_ANUENCIA_ANTERIOR_1900", "QUEBRA_LINHA_DEVEDOR", "QUEBRA_LINHA_CREDOR"]}
 
 
-def test_portfolio_movements_add_up(spark, sf0001, work_dir):
-    rows = {(r.perfil, r.movimento): r for r in portfolio.roll_forward(spark, sf0001, work_dir).collect()}
+def test_portfolio_movements_add_up(spark, sf0001):
+    parts = portfolio.portfolios(spark, sf0001)
+    rows = {(r.perfil, r.movimento): r for r in portfolio.roll_forward(parts).collect()}
+    left = {r.perfil: r for r in portfolio.open_items(parts).groupBy("perfil").agg(F.count("*").alias("itens"), F.sum("valor").alias("valor")).collect()}
+    assert all((left[name].itens, left[name].valor) == (rows[name, "fechamento"].itens, rows[name, "fechamento"].valor) for name in parts)
     assert len(rows) == 15
     for name in ("mail", "erp", "notary"):
         for column in ("itens", "valor"):
@@ -76,3 +82,21 @@ def test_portfolio_movements_add_up(spark, sf0001, work_dir):
     assert rows["erp", "devolucao"].itens == erp.returns_job(spark, sf0001).count()
     settled = notary.settlement_job(spark, sf0001).select("movimentacoes_id").distinct().count()
     assert rows["notary", "baixa"].itens == settled
+
+
+def test_call_list_joins_items_and_phones_by_padded_ids(spark):
+    # debtors and phones made up for the test
+    day = dt.date(2020, 1, 2)
+    items = [("mail", "1.234.567-89", " ", 5, None), ("erp", "00123456789", " Ana ", None, day), ("notary", "123456789012", None, 7, None),
+             ("mail", None, "Bia", 1, day), ("mail", "--", "Bia", 1, day), ("mail", "55", "Caio", 1, day), ("erp", "66", "Davi", 1, day)]
+    items = spark.createDataFrame([(p, d, n, v and Decimal(v), w) for p, d, n, v, w in items], "perfil string, documento string, nome string, valor decimal(18,2), vencimento date")
+    feed = [(2, "123456789", "x", "(11) 3333-4444", "11 95555-6666"), (1, "123456789", None, "123", ""), (3, None, "1133334444", None, None)]
+    feed = spark.createDataFrame(feed, "line_no long, cpfcnpj_cliente string, tel_residencial string, tel_comercial string, tel_celular string")
+    records = [(1, 1, "123456789", "1177778888"), (2, 0, "00123456789012", "011 2222-3333"), (1, 5, "00123456789012", "+55 11 98888-7777")]
+    records = spark.createDataFrame(records, "page_id long, pos int, cpf string, telefone string")
+    spared = spark.createDataFrame([("055",), ("55",), (None,)], "cpfcnpj string")
+    phones = portfolio.first_phones(feed, records)
+    got = {r.cpfcnpj: tuple(r)[1:] for r in portfolio.call_list(items, phones, spared).collect()}
+    assert got == {"00123456789": ("Ana", ["erp", "mail"], 2, 5, day, "1133334444"), "00123456789012": (None, ["notary"], 1, 7, None, "11988887777"),
+                   "00000000066": ("Davi", ["erp"], 1, 1, day, None)}
+    assert portfolio.call_list(items.limit(0), phones, spared).count() == 0
