@@ -26,9 +26,11 @@ TAGS = {
     "insult": "idiot idiots moron morons loser losers stupid pathetic worthless disgusting scum trash clown imbecile vermin filth idiota imbécil estúpido estúpida basura dummkopf abschaum idioten connard connasse ordure",
     "threat": "kill hurt destroy beat burn stab shoot matar töten tuer",
     "target": "you your yours they them he him she her people du ihr euch tu vous usted ustedes",
-    "not": "not never isn't aren't ain't nicht kein keine jamais nunca",
+    "not": "not never no nicht kein keine keiner pas jamais nunca",
     "says": "said says say called calls wrote writes quote quoted according sagte dijo écrit",
 }
+#: "aren't" is read as "are not".
+SHORT_NOT = re.compile(r"n['\u2019]t\b")
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
 #: How often a word must be met in toxic texts, each time between other words, and its least share of all its uses.
 LEAST_CONTEXTS, LEAST_SHARE, LEAST_GAIN = 6, 0.8, 12.0
@@ -58,10 +60,12 @@ NEGATION = Transducer(
 )
 #: Reported speech reaches to the end of the clause.
 REPORT = Transducer({(0, "*"): (0, "="), (0, "says"): (1, "="), (1, "*"): (1, "="), (1, "insult"): (1, "quoted"), (1, "threat"): (1, "quoted")})
+#: Weights of denied and quoted insults and threats.
+DENIED, QUOTED = 0.3, 0.5
 #: State 1: a target was named; 2: a threat waits for its target.
 WEIGHTS = Transducer(
     {(s, "*"): (s, 0.0) for s in (0, 1, 2)}
-    | {(s, tag): (s, w) for s in (0, 1, 2) for tag, w in (("denied", 0.3), ("quoted", 0.5))}
+    | {(s, tag): (s, w) for s in (0, 1, 2) for tag, w in (("denied", DENIED), ("quoted", QUOTED))}
     | {(0, "insult"): (0, 1.0), (1, "insult"): (1, 1.5), (2, "insult"): (2, 1.5)}
     | {(0, "target"): (1, 0.0), (1, "target"): (1, 0.0), (2, "target"): (1, 1.0)}
     | {(s, "threat"): (2, 0.0) for s in (0, 1, 2)}
@@ -73,7 +77,7 @@ class Model:
     """Tagged words and the weights of a logistic score."""
 
     tags: dict[bytes, str]
-    weights: tuple[float, float, float] = (-3.0, 4.0, 1.0)
+    weights: tuple[float, ...] = (-3.0, 4.0, 1.0, 0.0, 0.0)
     strong: frozenset[bytes] = field(default=frozenset())
 
 
@@ -84,23 +88,27 @@ def grammar(learnt: list[str] = ()) -> Model:
     return Model(tags, strong=frozenset(w for w, tag in tags.items() if tag in ("insult", "threat")))
 
 
-def clause_weights(text: str | None, model: Model) -> tuple[float, float]:
-    """The sum of all clause weights of a text and the largest one."""
+def clause_weights(text: str | None, model: Model) -> tuple[float, float, int, int]:
+    """The sum of all clause weights of a text, the largest without denied and quoted words, and the numbers of these."""
     text = (text or "").lower()
     if model.strong.isdisjoint(alnum_words(text)):
-        return 0.0, 0.0
-    total = most = 0.0
-    for clause in CLAUSE_END.split(text):
+        return 0.0, 0.0, 0, 0
+    total, most, denied, quoted = 0.0, 0.0, 0, 0
+    for clause in CLAUSE_END.split(SHORT_NOT.sub(" not", text)):
         words = alnum_words(clause)
         if not model.strong.isdisjoint(words):
-            weight = sum(WEIGHTS.run(REPORT.run(NEGATION.run([model.tags.get(w, "other") for w in words]))))
-            total, most = total + weight, max(most, weight)
-    return total, most
+            read = REPORT.run(NEGATION.run([model.tags.get(w, "other") for w in words]))
+            weights = WEIGHTS.run(read)
+            total += sum(weights)
+            most = max(most, sum(w for tag, w in zip(read, weights, strict=True) if tag not in ("denied", "quoted")))
+            denied, quoted = denied + read.count("denied"), quoted + read.count("quoted")
+    return total, most, denied, quoted
 
 
 def _features(texts: pd.Series, model: Model) -> np.ndarray:
-    found = np.array([clause_weights(t, model) for t in texts], dtype=float).reshape(-1, 2)
-    return np.column_stack([np.ones(len(found)), np.minimum(1, found[:, 1] * 2), np.log1p(found[:, 0])])
+    total, most, denied, quoted = np.array([clause_weights(t, model) for t in texts], dtype=float).reshape(-1, 4).T
+    direct = np.maximum(0, total - DENIED * denied - QUOTED * quoted)
+    return np.column_stack([np.ones(len(total)), np.minimum(1, most * 2), np.log1p(direct), np.log1p(denied), np.log1p(quoted)])
 
 
 def scorer(model: Model):
@@ -127,7 +135,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return known.groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
 
 
-def learnt_insults(sample: DataFrame, most: int = 5000) -> list[str]:
+def learnt_insults(sample: DataFrame) -> list[str]:
     """Words that occur in toxic texts far more often than chance allows, the clearest first.
 
     Each use between the same two neighbours counts once, so copies of one
@@ -145,7 +153,7 @@ def learnt_insults(sample: DataFrame, most: int = 5000) -> list[str]:
     clean = F.col("n") - F.col("t")
     gain = F.col("t") * F.log(F.col("t") / (F.col("n") * share)) + F.when(clean > 0, clean * F.log(clean / (F.col("n") * (1 - share)))).otherwise(0.0)
     found = counts.where((F.col("t") >= LEAST_CONTEXTS) & (F.col("t") >= LEAST_SHARE * F.col("n"))).withColumn("gain", gain)
-    return [r.word for r in found.where(F.col("gain") >= LEAST_GAIN).orderBy(F.desc("gain"), "word").limit(most).collect()]
+    return [r.word for r in found.where(F.col("gain") >= LEAST_GAIN).orderBy(F.desc("gain"), "word").collect()]
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 10_000) -> Model:
@@ -165,10 +173,10 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 10_000) -> Mode
     if len({r.toxic for r in rows}) < 2:
         return model
     x, y, n = (np.array([r[k] for r in rows], dtype=float) for k in ("x", "toxic", "n"))
-    w = np.zeros(3)
+    w = np.zeros(x.shape[1])
     for _ in range(30):  # Newton steps with a small ridge, so that separable labels give finite weights
         p = 1 / (1 + np.exp(-x @ w))
-        w -= np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (n * (p - y)) + 0.1 * w)
+        w -= np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), x.T @ (n * (p - y)) + 0.1 * w)
     return Model(model.tags, tuple(float(v) for v in w), model.strong)
 
 
