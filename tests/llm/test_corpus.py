@@ -166,6 +166,15 @@ def test_shards_are_even_and_gapless(docs, rows):
     assert {r.text_crc32 for r in found} == {zlib.crc32((t or "").encode()) for _, t, _ in rows}
 
 
+def test_shards_keep_pairs_whole(spark):
+    found = shards.shard_rows(spark.range(8000).select(F.col("id").alias("doc_id"), (F.col("id") % 4000).cast("string").alias("text"))).collect()
+    of = defaultdict(set)
+    for r in found:
+        of[r.doc_id % 4000].add(r.shard)
+    assert sum(len(s) == 1 for s in of.values()) > 3600
+    assert max(n := Counter(r.shard for r in found).values()) - min(n) <= 1
+
+
 def test_close_fingerprints_equal_brute_force(spark):
     r = random.Random(3)
     near = [0]
@@ -211,6 +220,9 @@ def test_toxicity_grammar_and_learnt_words(spark):
     model = toxicity.grammar()
     weight = lambda text: toxicity.clause_weights(text, model)[0]
     assert weight("you idiot") > weight("an idiot") > weight("he said idiot") > weight("not an idiot") > weight("a clear day") == weight(None) == 0
+    score = lambda text: 1 / (1 + np.exp(-toxicity._features([text], model) @ np.array(model.weights)))[0]
+    for mild in ("you aren't an idiot", "You aren\u2019t an idiot.", "you are not an idiot", "He said you are an idiot", "", None):
+        assert score(mild) < 0.5 < score("you are an idiot")
     texts = [(k, prose(40, 100 + k) + (f" grumbak {WORDS[k % 10]} grumbak" if k % 3 == 0 else ""), int(k % 3 == 0)) for k in range(240)]
     table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
     score = toxicity.scorer(toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic")))
