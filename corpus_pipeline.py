@@ -31,14 +31,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Of documents that share an id, each different text stays once.
+    """
     groups = near_duplicate_groups(docs.select(F.col("doc_id").cast("long").alias("id"), "text"))
     repeats, drop = unused(docs, "repeats"), unused(docs, "drop")
     state = groups.where("id is not null").groupBy(F.col("id").alias("doc_id"))
-    state = state.agg((F.count("*") > 1).alias(repeats), (F.min("component") != F.col("id")).alias(drop)).where(F.col(repeats) | F.col(drop))
+    state = state.agg((F.count("*") > 1).alias(repeats), ((F.count("*") == 1) & (F.min("component") != F.col("id"))).alias(drop)).where(F.col(repeats) | F.col(drop))
     marked = docs.join(written(state), "doc_id", "left").where(~F.coalesce(F.col(drop), F.lit(False)))
     again = F.coalesce(F.col(repeats), F.lit(False))
-    return marked.where(~again).unionByName(marked.where(again).dropDuplicates(["doc_id"])).select(*[f"`{c}`" for c in docs.columns])
+    return marked.where(~again).unionByName(marked.where(again).dropDuplicates(["doc_id", "text"])).select(*[f"`{c}`" for c in docs.columns])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,8 +60,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Shard and slot of every row, equal texts together where a shard has room for them."""
-    return shard_rows(docs)
+    """Every row with its text, shard and slot, equal texts together where a shard has room for them."""
+    text = F.coalesce("text", F.lit(""))
+    keys = [F.octet_length(text) + 8, F.crc32(text.cast("binary"))]
+    texts = docs.groupBy(F.col("doc_id").alias("of"), keys[0].cast("long").alias("bytes"), keys[1].alias("crc")).agg(F.first("text").alias("text"))
+    dealt = shard_rows(docs)
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("size") == F.col("bytes")) & (F.col("text_crc32") == F.col("crc"))
+    return dealt.join(texts, same).drop("of", "bytes", "crc")
 
 
 STAGES = [
