@@ -13,7 +13,7 @@ every token given its neighbours.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -32,8 +32,8 @@ EDGE_HASH = word_hashes(EDGE).view(np.int64)[0]
 #: Bytes of text taken at once, and tokens in one training step.
 CHUNK, STEP = 1 << 20, 4096
 WIDTH = 16
-#: Rows of weights that come to the driver at a time.
-FETCHED = 500_000
+#: Rows of weights that are packed and averaged together.
+BLOCK = 4096
 
 
 def _chunks(texts: pd.Series) -> Iterator[tuple[int, int, bytes]]:
@@ -99,7 +99,8 @@ class Model:
     Tokens are the ``words`` (sorted hashes), then the classes of rare words,
     then the edge, which is never predicted. ``parent`` and ``side`` (1 or -1)
     lead from each token or inner node of the tree to the one above; ``depth``
-    is a token's distance from the root. ``weights`` holds a row for each token
+    is a token's distance from the root, and ``place`` its place among the leaves
+    from one side of the tree to the other. ``weights`` holds a row for each token
     as left neighbour, for each as right neighbour, and for each inner node,
     whose last value is its bias.
     """
@@ -108,6 +109,7 @@ class Model:
     parent: np.ndarray
     side: np.ndarray
     depth: np.ndarray
+    place: np.ndarray
     weights: np.ndarray
 
     @property
@@ -153,26 +155,38 @@ class Model:
         return out
 
     def learn(self, left: np.ndarray, right: np.ndarray, token: np.ndarray, spread: np.ndarray, uses: np.ndarray, rate: float) -> None:
-        """One Adagrad step on the log-probability of all given positions; ``uses`` counts what each row learnt from."""
-        order = np.argsort(-self.depth[token], kind="stable")
+        """One Adagrad step on the log-probability of all given positions; ``uses`` counts what each row learnt from.
+
+        Positions are taken in the order of the tree's leaves. Those below one
+        inner node are then neighbours, so its change is the sum of a run.
+        """
+        order = np.argsort(self.place[token])
         left, right, token = left[order], right[order], token[order]
-        hidden = self.hidden(left, right)
-        back, rows, grads = np.zeros_like(hidden), [], []
-        for above, node, side, odds in self.steps(token, hidden):
+        hidden, depth, at = self.hidden(left, right), self.depth[token], token.copy()
+        back = np.zeros_like(hidden)
+        for level in range(int(depth.max()), 0, -1):
+            here = np.flatnonzero(depth >= level)
+            own = slice(None) if len(here) == len(at) else here
+            rows, side, h = self.parent[at[own]], self.side[at[own]], hidden[own]
+            at[own] = rows
+            rows = rows + self.size + 2
+            node = self.weights[rows]
+            odds = np.einsum("ij,ij->i", node, h) * side
             error = (side / (1 + np.exp(np.clip(odds, -60, 60))))[:, None]
-            back[: len(odds)] += error * node
-            rows.append(above)
-            grads.append(error * hidden[: len(odds)])
+            back[own] += error * node
+            self._add(rows, error * h, spread, uses, rate)
         back *= 1 - hidden**2
-        rows = np.concatenate([*rows, left, self.size + 1 + right])
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
+        for rows in (left, self.size + 1 + right):
+            order = np.argsort(rows)
+            self._add(rows[order], back[order], spread, uses, rate)
+
+    def _add(self, rows: np.ndarray, grad: np.ndarray, spread: np.ndarray, uses: np.ndarray, rate: float) -> None:
+        """Change the weights of ``rows``, whose equal values are neighbours, by the sums of their gradients."""
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        grad = np.add.reduceat(np.concatenate([*grads, back, back])[order], starts, axis=0)
-        used = rows[starts]
+        used, grad = rows[starts], np.add.reduceat(grad, starts, axis=0)
         uses[used] += np.diff(np.append(starts, len(rows)))
-        spread[used] += (grad**2).mean(1)
-        self.weights[used] += rate * grad / np.sqrt(spread[used] + 1e-6)[:, None]
+        spread[used] += np.einsum("ij,ij->i", grad, grad) / WIDTH
+        self.weights[used] += grad * (rate / np.sqrt(spread[used] + 1e-6))[:, None]
 
 
 def untrained(words: np.ndarray, counts: np.ndarray, seed: int = 5) -> Model:
@@ -186,6 +200,7 @@ def untrained(words: np.ndarray, counts: np.ndarray, seed: int = 5) -> Model:
     order, parent = np.argsort(counts, kind="stable").tolist(), np.zeros(2 * size - 1, np.int32)
     side, n, leaf, inner = np.ones(2 * size - 1, np.float32), weight.tolist(), 0, size
     bias = np.zeros(size - 1, np.float32)
+    leaves = [1] * size + [0] * (size - 1)
     for new in range(size, 2 * size - 1):
         pair = []
         for _ in range(2):
@@ -198,13 +213,16 @@ def untrained(words: np.ndarray, counts: np.ndarray, seed: int = 5) -> Model:
         a, b = pair
         n[new], parent[a], parent[b], side[b] = n[a] + n[b], new, new, -1
         bias[new - size] = np.log(n[a] / n[b])
-    depth = np.zeros(2 * size - 1, np.int16)
+        leaves[new] = leaves[a] + leaves[b]
+    depth, place = np.zeros(2 * size - 1, np.int16), np.zeros(2 * size - 1, np.int32)
     for node in range(2 * size - 3, -1, -1):
-        depth[node] = depth[parent[node]] + 1
+        above = parent[node]
+        depth[node] = depth[above] + 1
+        place[node] = place[above] + (leaves[above] - leaves[node] if side[node] < 0 else 0)
     weights = np.zeros((2 * (size + 1) + size - 1, WIDTH), np.float32)
     weights[: 2 * (size + 1)] = np.random.default_rng(seed).normal(0, 0.3, (2 * (size + 1), WIDTH))
     weights[2 * (size + 1) :, -1] = bias
-    return Model(words, parent, side, depth, weights)
+    return Model(words, parent, side, depth, place[:size], weights)
 
 
 def vocabulary(docs: DataFrame, least: int = 10) -> tuple[np.ndarray, np.ndarray]:
@@ -217,21 +235,20 @@ def vocabulary(docs: DataFrame, least: int = 10) -> tuple[np.ndarray, np.ndarray
     return common["word"].to_numpy(), np.concatenate([common["n"].to_numpy(), rare])
 
 
-def train(docs: DataFrame, least: int = 10, rounds: int = 2, rate: float = 0.1, enough: int = 5_000_000) -> Model:
+def train(docs: DataFrame, least: int = 10, rounds: int = 2, rate: float = 0.1, enough: int = 5_000_000, learners: int = 12) -> Model:
     """A model of all texts of ``docs``.
 
     Each round takes its share of the texts, so every text is learnt from. Its
-    tasks start from the same weights; their changes are averaged by how much
+    tasks, ``learners`` at most, start from the same weights; their changes are averaged by how much
     each learnt about a row. Corpora of fewer than ``enough`` words are gone
     through several times.
     """
     words, counts = vocabulary(docs, least)
     model = untrained(words, counts)
     passes = int(np.clip(enough // max(1, counts.sum()), 1, 50))
-    columns = [f"c{k}" for k in range(WIDTH)]
 
     def changes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Model(model.words, model.parent, model.side, model.depth, model.weights.copy())
+        own = replace(model, weights=model.weights.copy())
         spread, uses = np.zeros(len(own.weights), np.float32), np.zeros(len(own.weights), np.int64)
         rng = np.random.default_rng(1)
         for batch in batches:
@@ -244,21 +261,28 @@ def train(docs: DataFrame, least: int = 10, rounds: int = 2, rate: float = 0.1,
                         at = inside[k : k + STEP]
                         own.learn(t[at - 1], t[at + 1], t[at], spread, uses, rate)
         learnt = np.flatnonzero(uses)
-        for k in range(0, len(learnt), 50_000):
-            rows = learnt[k : k + 50_000]
-            change = (own.weights[rows] - model.weights[rows]) * uses[rows, None]
-            yield pd.DataFrame(change, columns=columns).assign(row=rows, uses=uses[rows])
+        for rows in np.split(learnt, np.flatnonzero(np.diff(learnt // BLOCK)) + 1):
+            if len(rows):
+                change = (own.weights[rows] - model.weights[rows]).astype(np.float16)
+                packed = [(rows % BLOCK).astype(np.int32).tobytes(), uses[rows].tobytes(), change.tobytes()]
+                yield pd.DataFrame([[rows[0] // BLOCK, *packed]], columns=["block", "rows", "uses", "change"])
+
+    def averaged(parts: pd.DataFrame) -> pd.DataFrame:
+        total, weight = np.zeros((BLOCK, WIDTH)), np.zeros(BLOCK)
+        for part in parts.itertuples():  # one from each learner
+            rows, uses = np.frombuffer(part.rows, np.int32), np.frombuffer(part.uses, np.int64)
+            total[rows] += np.frombuffer(part.change, np.float16).reshape(-1, WIDTH) * uses[:, None].astype(float)
+            weight[rows] += uses
+        change = (total / np.maximum(weight, 1)[:, None]).astype(np.float32)
+        return pd.DataFrame({"block": parts["block"].iloc[:1], "change": [change.tobytes()]})
 
-    schema = ", ".join([*(f"{c} float" for c in columns), "row long", "uses long"])
     for k in range(rounds):
-        part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k)
-        total = part.mapInPandas(changes, schema).groupBy("row").agg(F.sum("uses").alias("uses"), *[F.sum(c).alias(c) for c in columns])
-        total = written(total.select("row", *[(F.col(c) / F.col("uses")).cast("float").alias(c) for c in columns]))
-        for first in range(0, len(model.weights), FETCHED):
-            some = total.where(F.col("row").between(first, first + FETCHED - 1)).toArrow()
-            rows = some["row"].to_numpy()
-            for c, name in enumerate(columns):
-                model.weights[rows, c] += some[name].to_numpy()
+        part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k).coalesce(learners)
+        packed = part.mapInPandas(changes, "block long, rows binary, uses binary, change binary")
+        total = written(packed.groupBy("block").applyInPandas(averaged, "block long, change binary"))
+        for r in total.toLocalIterator():
+            rows = model.weights[r.block * BLOCK : (r.block + 1) * BLOCK]
+            rows += np.frombuffer(r.change, np.float32).reshape(BLOCK, WIDTH)[: len(rows)]
     return model
 
 
