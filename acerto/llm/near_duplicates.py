@@ -85,6 +85,16 @@ def keyed(rows: DataFrame) -> DataFrame:
     return rows.select("id", F.explode(keys("signature")).alias("key"))
 
 
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys`` (id, key) whose key other rows have too, with their number ``n``.
+
+    Spark sizes exploded keys as if each text had one. Without the hint it
+    takes them for a small table and collects them all to broadcast them.
+    """
+    met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return keys.join(met.hint("merge"), "key")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose shingle sets share at least ``percent`` of their union."""
 
@@ -177,9 +187,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     linkable = F.col("signature").isNotNull() & F.col("id").isNotNull()
     sets = rows.where(linkable).groupBy("same_set").agg(F.min(F.struct("id", "signature")).alias("first"))
     sets = written(sets.select("same_set", "first.*"))
-    keys = keyed(sets)
-    met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    keys = written(keys.join(met, "key"))
+    keys = written(shared_keys(keyed(sets)))
     # the least edited text of a group shares keys with most others: it is the one to compare them with
     central = keys.groupBy("id").agg(F.struct(F.sum("n").alias("meets"), (-F.col("id")).alias("first")).alias("rank"))
     heads = keys.join(central, "id").groupBy("key").agg((-F.max("rank")["first"]).alias("head"))

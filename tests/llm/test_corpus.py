@@ -54,6 +54,14 @@ def test_repeated_text_equals_brute_force(docs, rows):
     assert sum(r[2] for r in found) > 0
 
 
+def test_exploded_keys_are_never_broadcast(spark):
+    texts = spark.createDataFrame([(k, f"one two three four five {k % 3}") for k in range(30)], "id long, text string")
+    keys = near_duplicates.shared_keys(near_duplicates.keyed(near_duplicates.signed(texts)))
+    plan = keys._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert keys.count() == 30 * 64 and keys.agg(F.min("n")).first()[0] >= 10
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     def shingle_set(text):
         w = (text or "").lower().split()
