@@ -9,6 +9,7 @@ route, so no route is ever gathered into a single task.
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import io
 import uuid
@@ -56,6 +57,13 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", decimal: str = ","
     return True
 
 
+@contextlib.contextmanager
+def packed_text(archive: zipfile.ZipFile, name: str) -> Iterator[io.TextIOWrapper]:
+    """A new text member of ``archive``, packed as it is written, so its size takes no memory."""
+    with archive.open(name, "w", force_zip64=True) as member, io.TextIOWrapper(member, encoding="utf-8", newline="") as text:
+        yield text
+
+
 def _zip_writer(path: str, by: str, headings: list[str], sep: str):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -63,27 +71,24 @@ def _zip_writer(path: str, by: str, headings: list[str], sep: str):
 
         part = TaskContext.get().partitionId()
         filesystem, base = pafs.FileSystem.from_uri(path)
-        groups: dict[str, list[pd.DataFrame]] = {}
-        for pdf in frames:
-            for route, g in pdf.groupby(by, dropna=False, sort=False):
-                groups.setdefault(str(route), []).append(g.drop(columns=by))
-        written = []
-        for route, parts in groups.items():
-            data = pd.concat(parts)
-            buf = io.StringIO()
-            w = csv.writer(buf, delimiter=sep, lineterminator="\r\n")
-            w.writerow(headings)
-            w.writerows(data.itertuples(index=False, name=None))
-            blob = io.BytesIO()
-            with zipfile.ZipFile(blob, "w", zipfile.ZIP_DEFLATED) as zf:
-                zf.writestr(f"{route}.csv", "\ufeff" + buf.getvalue())
-            target = f"{base}/{by}={route}"
-            filesystem.create_dir(target, recursive=True)
-            name = f"{target}/part-{part:05d}.zip"
-            with filesystem.open_output_stream(name) as out:
-                out.write(blob.getvalue())
-            written.append((route, name, len(data)))
-        yield pd.DataFrame(written, columns=["route", "file", "rows"])
+        names, writers, rows = {}, {}, {}
+        with contextlib.ExitStack() as opened:
+            for pdf in frames:
+                for route, g in pdf.groupby(by, dropna=False, sort=False):
+                    route = str(route)
+                    if route not in writers:
+                        target = f"{base}/{by}={route}"
+                        filesystem.create_dir(target, recursive=True)
+                        names[route], rows[route] = f"{target}/part-{part:05d}.zip", 0
+                        out = opened.enter_context(filesystem.open_output_stream(names[route]))
+                        archive = opened.enter_context(zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED))
+                        text = opened.enter_context(packed_text(archive, f"{route}.csv"))
+                        text.write("\ufeff")
+                        writers[route] = csv.writer(text, delimiter=sep, lineterminator="\r\n")
+                        writers[route].writerow(headings)
+                    writers[route].writerows(g.drop(columns=by).itertuples(index=False, name=None))
+                    rows[route] += len(g)
+        yield pd.DataFrame([(r, names[r], rows[r]) for r in names], columns=["route", "file", "rows"])
 
     return run
 

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import io
 import os
+import tracemalloc
 import zipfile
 from decimal import Decimal
+from types import SimpleNamespace
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from acerto.sources import files, sinks
@@ -124,3 +128,22 @@ def test_delimited_text_and_the_latest_snapshot(spark, work_dir):
     _zip(f"{work_dir}/older.zip", {"a.csv": "K\n1\n"})
     os.utime(f"{work_dir}/older.zip", (900_000_000, 900_000_000))
     assert files.latest_snapshot(spark, f"{work_dir}/*.*").endswith("/older.zip")
+
+
+def _peak_mb(work) -> float:
+    """MB of Python memory that ``work`` takes at most."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_zipping_a_route_holds_one_batch_at_a_time(work_dir, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", staticmethod(lambda: SimpleNamespace(partitionId=lambda: 0)))
+    frames = (pd.DataFrame({"route": "judicial", "nota": [f"{k}-{n}-" + "x" * 1000 for n in range(1000)]}) for k in range(40))
+    write = sinks._zip_writer(work_dir, "route", ["NOTA"], ";")
+    assert _peak_mb(lambda: list(write(frames))) < 10
+    with zipfile.ZipFile(f"{work_dir}/route=judicial/part-00000.zip") as zf:
+        assert zf.read("judicial.csv").count(b"\r\n") == 40_001
