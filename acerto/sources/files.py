@@ -82,8 +82,8 @@ def _zip_rows(member: str | None, prefer: str | None, sep: str, all_csv: bool, p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for b in batches:
-                for path, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
-                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                for path, content in zip(b.column("path").to_pylist(), b.column("content"), strict=True):
+                    with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as zf:
                         names = zf.namelist()
                         chosen = ([n for n in names if n.lower().endswith(".csv")] if all_csv
                                   else [pick_member(names, member, prefer)])

@@ -10,6 +10,7 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -140,6 +141,17 @@ def _peak_mb(work) -> float:
         tracemalloc.stop()
 
 
+def test_reading_an_archive_copies_none_of_it():
+    blob = io.BytesIO()
+    with zipfile.ZipFile(blob, "w") as zf:
+        zf.writestr("foto.jpg", bytes(40_000_000))
+        zf.writestr("base.csv", "CHAVE\r\nA-1\r\n")
+    batch = pa.RecordBatch.from_pydict({"path": ["a.zip"], "content": [blob.getvalue()]})
+    for every in (False, True):
+        read = files._zip_rows(None, None, ";", every, None)
+        assert _peak_mb(lambda: [b.num_rows for b in read(iter([batch]))]) < 10
+
+
 def test_zipping_a_route_holds_one_batch_at_a_time(work_dir, monkeypatch):
     monkeypatch.setattr(TaskContext, "get", staticmethod(lambda: SimpleNamespace(partitionId=lambda: 0)))
     frames = (pd.DataFrame({"route": "judicial", "nota": [f"{k}-{n}-" + "x" * 1000 for n in range(1000)]}) for k in range(40))
