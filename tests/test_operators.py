@@ -100,6 +100,18 @@ def test_exact_median_with_narrow_bracket(spark):
     assert got == want
 
 
+def test_exact_median_never_sorts_a_group_in_one_task(spark):
+    df = spark.range(1000).selectExpr("if(id % 10 = 0, 'b', 'a') as g", "cast(id as double) as v")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table was small
+    try:
+        medians = audits.exact_median(df, "g", "v")
+        assert "SortMergeJoin" not in medians._jdf.queryExecution().sparkPlan().toString()
+        assert {r.g: r.median for r in medians.collect()} == {"a": 500.0, "b": 495.0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_routes_by_value_and_block_list_modes(spark):
     from acerto.operators.joins import apply_blocklist
     from acerto.operators.routing import route_by_value
