@@ -1,7 +1,7 @@
 """Mail intake kept current while snapshot lines arrive as a stream.
 
-Snapshot lines are read with Structured Streaming from Parquet files
-(``maxFilesPerTrigger`` bounds each micro-batch). Each micro-batch is
+Snapshot lines are read with Structured Streaming from Parquet files; a number
+of files or, without one, their size bounds each micro-batch. Each micro-batch is
 handled in ``foreachBatch``:
 
 1. the batch's lines are committed to a ``lines`` table under the stream's
@@ -26,7 +26,9 @@ of these changes, the intake is built anew from the committed lines.
 The current intake takes, for
 each debtor, its rows from the latest update that touched it. A batch
 treats only the lines of the debtors and keys it touches; finding them is a
-semi-join against the committed lines.
+semi-join against the committed lines. The first batch has no earlier lines to
+search. Batches bounded by size keep the number of those searches small, however
+many files hold the lines.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ from acerto.session import share
 from acerto.plans.store import filesystem, input_fingerprint, path_exists, run_root
 from acerto.sources.tables import Tables, table_path
 
+#: Bytes of new files that one micro-batch takes at most, or nearly so, when no number of files is given.
+BATCH_BYTES = 1 << 30
 OUTPUT_COLUMNS = ("chave", "cpfcnpj", "vencimento", "valor", "route")
 
 
@@ -76,7 +80,7 @@ class MailIntakeStream:
     """A restartable streaming intake over snapshot files, with static ledger, block list and judicial list."""
 
     def __init__(self, spark: SparkSession, source: str, folder: str, work_dir: str | None = None,
-                 profile: mail.MailProfile = mail.PROFILE, max_files_per_trigger: int = 1):
+                 profile: mail.MailProfile = mail.PROFILE, max_files_per_trigger: int | None = 1):
         self.spark = spark
         self.source = source
         self.tables = Tables(spark, folder)
@@ -108,11 +112,15 @@ class MailIntakeStream:
         files = self.spark.createDataFrame(source_files(self.spark, self.source), "path string, size long, time long")
         files.coalesce(1).write.parquet(f"{self.root}/files/{uuid.uuid4().hex}")
 
-    def _last(self, folder: str, prefix: str = "epoch=") -> int:
-        """The highest number of the folders under ``folder`` whose name starts with ``prefix``, or -1."""
+    def _epochs(self, folder: str, prefix: str = "epoch=") -> list[int]:
+        """The numbers of the folders under ``folder`` whose name starts with ``prefix``."""
         fs, p = filesystem(self.spark, folder)
         names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-        return max((int(n.split("=")[1]) for n in names if n.startswith(prefix)), default=-1)
+        return [int(n.split("=")[1]) for n in names if n.startswith(prefix)]
+
+    def _last(self, folder: str, prefix: str = "epoch=") -> int:
+        """The highest of these numbers, or -1."""
+        return max(self._epochs(folder, prefix), default=-1)
 
     def _catch_up(self) -> None:
         """Treat the ledger once, and build the intake of lines that were committed under another ledger or code."""
@@ -120,9 +128,13 @@ class MailIntakeStream:
         _commit(self.spark, lv, f"{self.results}/ledger", f"{self.root}/_incoming")
         last = self._last(f"{self.root}/lines")
         if last > self._last(f"{self.results}/updates"):
-            lines = self._lines()
-            debtors = self._keyed(lines).select(F.col("_d").alias("debtor")).filter("debtor is not null").distinct()
-            self._update(f"epoch={last:012d}", debtors, self._intake(lines))
+            self._update_all(f"epoch={last:012d}")
+
+    def _update_all(self, tag: str) -> None:
+        """Commit the intake of all lines as one update that touches every debtor."""
+        lines = self._lines()
+        debtors = self._keyed(lines).select(F.col("_d").alias("debtor")).filter("debtor is not null").distinct()
+        self._update(tag, debtors, self._intake(lines))
 
     def _update(self, tag: str, debtors: DataFrame, rows: DataFrame) -> None:
         _commit(self.spark, debtors, f"{self.results}/touched/{tag}", f"{self.root}/_incoming")
@@ -155,6 +167,9 @@ class MailIntakeStream:
         _commit(self.spark, batch, f"{self.root}/lines/{tag}", f"{self.root}/_incoming")
         if path_exists(self.spark, f"{self.results}/updates/{tag}/_SUCCESS"):
             return
+        if self._epochs(f"{self.root}/lines") == [epoch]:
+            self._update_all(tag)
+            return
         lines = self._keyed(self._lines())
         new = self._keyed(batch)
         new_keys = new.select(F.col("_k").alias("_nk")).filter(F.col("_nk").isNotNull()).distinct()
@@ -173,7 +188,8 @@ class MailIntakeStream:
         """Process every line available now, then stop; a later call continues from the checkpoint."""
         self._note_files()
         self._catch_up()
-        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.max_files)
+        bound = ("maxBytesPerTrigger", BATCH_BYTES) if self.max_files is None else ("maxFilesPerTrigger", self.max_files)
+        reader = self.spark.readStream.schema(self.schema).option(*bound)
         fs, p = filesystem(self.spark, self.source)
         if fs.getFileStatus(p).isFile():
             # A file source watches a folder: watch the file's folder, matching only its name.
@@ -200,7 +216,7 @@ class MailIntakeStream:
 
 
 def mail_intake_stream(spark: SparkSession, source: str, folder: str, work_dir: str | None = None,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     s = MailIntakeStream(spark, source, folder, work_dir, max_files_per_trigger=max_files_per_trigger)
     s.run()
     return s.current()

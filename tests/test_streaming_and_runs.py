@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -11,7 +12,7 @@ from acerto.plans import erp, mail, notary, runs
 from acerto.plans.inbox import select_feed_messages
 from acerto.plans.store import StageStore
 from acerto.sources.tables import Tables, table_path
-from acerto.streaming.mail_intake import MailIntakeStream
+from acerto.streaming.mail_intake import MailIntakeStream, mail_intake_stream
 
 
 def _split_snapshot(spark, folder, out, parts=3):
@@ -40,6 +41,21 @@ def test_stream_equals_batch_and_restarts(spark, sf0001, work_dir):
     assert len([e for e in os.listdir(f"{stream.root}/lines") if e.startswith("epoch=")]) == 3
 
 
+def test_batches_bounded_by_size_hold_many_files(spark, sf0001, work_dir):
+    os.makedirs(f"{work_dir}/src")
+    _split_snapshot(spark, sf0001, work_dir)
+    late = f"{work_dir}/002.parquet"
+    os.replace(f"{work_dir}/src/002.parquet", late)
+    batch = mail.intake_job(spark, sf0001)
+    for epochs in (1, 2):
+        got = mail_intake_stream(spark, f"{work_dir}/src", sf0001, work_dir=f"{work_dir}/state")
+        assert len(glob.glob(f"{work_dir}/state/acerto/mail_stream/*/start=*/lines/epoch=*")) == epochs
+        if epochs == 1:
+            os.replace(late, f"{work_dir}/src/002.parquet")
+    batch = batch.select(*got.columns)
+    assert got.exceptAll(batch).count() == batch.exceptAll(got).count() == 0
+
+
 def test_mail_run_metrics_match_stages_and_resume(spark, sf0001, work_dir, monkeypatch):
     calls = []
     original = StageStore.stage
