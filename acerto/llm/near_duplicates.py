@@ -95,6 +95,19 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     return keys.join(met.hint("merge"), "key")
 
 
+def central_texts(keys: DataFrame) -> DataFrame:
+    """For each id of ``keys`` (id, key, n) the id ``a`` of the central text that it shares most keys with.
+
+    Written keys take far less room in their files than in memory, so the
+    hints keep them out of a broadcast here as well.
+    """
+    # the least edited text of a group shares keys with most others: it is the one to compare them with
+    central = keys.groupBy("id").agg(F.struct(F.sum("n").alias("meets"), (-F.col("id")).alias("first")).alias("rank"))
+    heads = keys.join(central.hint("merge"), "id").groupBy("key").agg((-F.max("rank")["first"]).alias("head"))
+    shared = keys.join(heads.hint("merge"), "key").where("id != head").groupBy("id", "head").agg(F.count("*").alias("shared"))
+    return shared.groupBy("id").agg(F.max(F.struct("shared", "head"))["head"].alias("a"))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose shingle sets share at least ``percent`` of their union."""
 
@@ -188,18 +201,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = rows.where(linkable).groupBy("same_set").agg(F.min(F.struct("id", "signature")).alias("first"))
     sets = written(sets.select("same_set", "first.*"))
     keys = written(shared_keys(keyed(sets)))
-    # the least edited text of a group shares keys with most others: it is the one to compare them with
-    central = keys.groupBy("id").agg(F.struct(F.sum("n").alias("meets"), (-F.col("id")).alias("first")).alias("rank"))
-    heads = keys.join(central, "id").groupBy("key").agg((-F.max("rank")["first"]).alias("head"))
-    shared = keys.join(heads, "key").where("id != head").groupBy("id", "head").agg(F.count("*").alias("shared"))
-    best = written(shared.groupBy("id").agg(F.max(F.struct("shared", "head"))["head"].alias("a")))
+    best = written(central_texts(keys))
     texts = docs.select("id", "text")
     links = written(confirmed(best.select("a", F.col("id").alias("b")), texts, sets, percent))
     member = written(connected_components(links).select(F.col("node").alias("id"), "component"))
 
     placed = keys.select("key", "id").join(member, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    apart = placed.join(mixed, "key").select("id", "component").distinct()
+    apart = placed.join(mixed.hint("merge"), "key").select("id", "component").distinct()
     more = links_between(written(apart), texts, percent)
     member = connected_components(links.unionByName(more)).select(F.col("node").alias("id"), "component")
     classes = sets.select("same_set", "id").join(member, "id", "left").select("same_set", F.coalesce("component", "id").alias("component"))

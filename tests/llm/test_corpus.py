@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from acerto.llm import benchmark_overlap, fingerprints, mixing, near_duplicates, private_data, pseudo_likelihood, repeated_text, shards, tokens, toxicity, url_reputation
 from acerto.llm.components import connected_components
+from acerto.llm.shared import written
 
 WORDS = ["ba", "do", "ki", "lemu", "norati", "pesolu", "rimato", "sutede", "vokani", "zelupi"]
 
@@ -60,6 +61,11 @@ def test_exploded_keys_are_never_broadcast(spark):
     plan = keys._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert keys.count() == 30 * 64 and keys.agg(F.min("n")).first()[0] >= 10
+    central = near_duplicates.central_texts(written(keys))
+    plan = central._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    found = {r.id: r.a for r in central.collect()}
+    assert sorted(found) == list(range(1, 30)) and set(found.values()) <= {0, 1, 2}
 
 
 def test_near_duplicates_equal_brute_force(docs, rows):
