@@ -1,24 +1,26 @@
 """Delivered files: delimited text, ZIP archives and XLSX workbooks, read in parallel.
 
-Archives and workbooks are listed and loaded with Spark's ``binaryFile``
-source, one row per file, and opened on the executors inside
-``mapInArrow`` with the standard library (``zipfile``, ``csv``,
-``xml.etree``). Many deliveries are therefore read in parallel, and only
+Archives and workbooks are listed with Spark's ``binaryFile`` source, one
+row per file, and opened on the executors inside ``mapInArrow`` with the
+standard library (``zipfile``, ``csv``, ``xml.etree``). Workbooks are loaded
+whole, archives piece by piece. Many deliveries are therefore read in parallel, and only
 each file's header row reaches the driver, to name the columns. Every
 value is read as text; typing happens later in the treat stages.
 """
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import io
 import posixpath
 import zipfile
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import batched
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,27 +78,102 @@ def _emit(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([dict(zip(_ARROW_ROWS.names, b)) for b in buf], schema=_ARROW_ROWS)
 
 
-def _zip_rows(member: str | None, prefer: str | None, sep: str, all_csv: bool, password: str | None):
-    pwd = password.encode() if password else None
+def _found_archives(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Path of each archive, with its content only where tasks cannot open the path themselves."""
+    found = spark.read.format("binaryFile").load(paths)
+    first = found.select("path").first()
+    try:
+        fs.FileSystem.from_uri(first["path"] if first else "file:///")
+    except (OSError, ValueError, NotImplementedError):
+        return found.select("path", "content")
+    return found.select("path", F.lit(None).cast("binary").alias("content"))
+
+
+@contextlib.contextmanager
+def _opened(path: str, content: pa.BinaryScalar) -> Iterator[zipfile.ZipFile]:
+    """An archive that is read piece by piece, so that its size takes no memory."""
+    with contextlib.ExitStack() as opened:
+        if content.is_valid:
+            source = pa.BufferReader(content.as_buffer())
+        else:
+            store, at = fs.FileSystem.from_uri(path)
+            source = io.BufferedReader(opened.enter_context(store.open_input_file(at)), 1 << 20)
+        yield opened.enter_context(zipfile.ZipFile(source))
+
+
+def _archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, zipfile.ZipFile]]:
+    """Path and opened archive of each row of ``_found_archives``."""
+    for b in batches:
+        for path, content in zip(b.column("path").to_pylist(), b.column("content"), strict=True):
+            with _opened(path, content) as archive:
+                yield path, archive
+
+
+def _members(batches: Iterator[pa.RecordBatch], member: str | None, prefer: str | None, sep: str, all_csv: bool,
+             password: str | None) -> Iterator[tuple[str, str, list[str], Iterator[list[str]]]]:
+    """Archive, name, header and further records of each member to read."""
+    for path, archive in _archives(batches):
+        names = archive.namelist()
+        chosen = [n for n in names if n.lower().endswith(".csv")] if all_csv else [pick_member(names, member, prefer)]
+        if not chosen or chosen == [None]:
+            raise ValueError(f"{path}: no readable member among {names}")
+        for m in chosen:
+            records = _records(archive, m, sep, password.encode() if password else None)
+            yield path, m, [h.replace("\ufeff", "").strip() for h in next(records, [])], records
+
+
+def _zip_headers(*choice):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, header, _ in _members(batches, *choice):
+            yield pa.RecordBatch.from_pydict({"header": pa.array([header], pa.list_(pa.string()))})
+
+    return run
+
+
+def _zip_rows(member: str | None, prefer: str | None, sep: str, all_csv: bool, password: str | None, names: Sequence[str] = ()):
+    """Reads path, member, row_no and the columns called ``names``, as ``_0``, ``_1`` and so on."""
+    types = pa.schema([("path", pa.string()), ("member", pa.string()), ("row_no", pa.int64()), *((f"_{k}", pa.string()) for k in range(len(names)))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows():
-            for b in batches:
-                for path, content in zip(b.column("path").to_pylist(), b.column("content"), strict=True):
-                    with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as zf:
-                        names = zf.namelist()
-                        chosen = ([n for n in names if n.lower().endswith(".csv")] if all_csv
-                                  else [pick_member(names, member, prefer)])
-                        if not chosen or chosen == [None]:
-                            raise ValueError(f"{path}: no readable member among {names}")
-                        for m in chosen:
-                            for i, values in enumerate(_records(zf, m, sep, pwd)):
-                                yield path, m, i, values
-        yield from _emit(rows())
+        for path, m, header, records in _members(batches, member, prefer, sep, all_csv, password):
+            at = [header.index(n) if n in header else None for n in names]
+            for first, rows in _numbered(records):
+                yield _batch([[path] * len(rows), [m] * len(rows), range(first, first + len(rows)), *_columns(rows, at)], types)
 
     return run
 
 
+def _read_members(spark: SparkSession, paths: str | Sequence[str], *choice) -> DataFrame:
+    """Members of each archive as all-text rows, each named by its own header.
+
+    The headers are read first, and only distinct ones reach the driver. Each
+    member is then read once, its values straight into their columns.
+    """
+    found = _found_archives(spark, paths)
+    headers = found.mapInArrow(_zip_headers(*choice), "header array<string>").distinct().collect()
+    names = list(dict.fromkeys(n for h in headers for n in h["header"]))
+    schema = ", ".join(["path string, member string, row_no long", *(f"_{k} string" for k in range(len(names)))])
+    rows = found.mapInArrow(_zip_rows(*choice, names), schema)
+    return rows.select("path", "member", "row_no", *[F.col(f"_{k}").alias(n) for k, n in enumerate(names)])
+
+
+def _numbered(records: Iterator[list[str]]) -> Iterator[tuple[int, tuple[list[str], ...]]]:
+    """Records in groups, each with the number of its first record, counted from 1."""
+    first = 1
+    for rows in batched(records, _BATCH):
+        yield first, rows
+        first += len(rows)
+
+
+def _columns(rows: Sequence[list[str]], at: Sequence[int | None]) -> list[list[str | None]]:
+    """The values at each position of ``at``; null where a record is too short or has no such column."""
+    return [[None] * len(rows) if k is None else [r[k] if k < len(r) else None for r in rows] for k in at]
+
+
+def _batch(columns: Sequence[Iterable], types: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.types, strict=True)], schema=types)
+
+
 def _table_from_rows(rows: DataFrame, keys: Sequence[str] = ("path", "member")) -> DataFrame:
     """Name the columns from each file's header row (row 0); only distinct header rows reach the driver."""
     clean = F.transform("values", lambda x: strip(F.replace(x, F.lit("\ufeff"), F.lit(""))))
@@ -115,9 +192,7 @@ def read_zipped_csv(spark: SparkSession, paths: str | Sequence[str], member: str
     is supported by the standard library. Fails when an archive has no
     readable member.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    rows = files.mapInArrow(_zip_rows(member, prefer, sep, False, password), ROW_SCHEMA)
-    return _table_from_rows(rows)
+    return _read_members(spark, paths, member, prefer, sep, False, password)
 
 
 def read_deliveries(spark: SparkSession, paths: str | Sequence[str], accepted: Mapping[str, Sequence[str]],
@@ -133,25 +208,18 @@ def read_deliveries(spark: SparkSession, paths: str | Sequence[str], accepted: M
     types = pa.schema([("path", pa.string()), ("row_no", pa.int64())] + [(n, pa.string()) for n in names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
-                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
-                    member = pick_member(archive.namelist(), prefer=prefer)
-                    if member is None:
-                        raise ValueError(f"{path}: no readable member among {archive.namelist()}")
-                    records = _records(archive, member, sep)
-                    at = match_headers(next(records, []), accepted)
-                    if missing := [c for c in required if c not in at]:
-                        raise ValueError(f"{path}: missing required columns {missing} in {member}")
-                    row_no = 0
-                    for rows in batched(records, _BATCH):
-                        values = [[r[at[n]] if n in at and at[n] < len(r) else None for r in rows] for n in names]
-                        numbers = range(row_no + 1, row_no + len(rows) + 1)
-                        row_no += len(rows)
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([[path] * len(rows), numbers, *values], types.types, strict=True)], schema=types)
+        for path, archive in _archives(batches):
+            member = pick_member(archive.namelist(), prefer=prefer)
+            if member is None:
+                raise ValueError(f"{path}: no readable member among {archive.namelist()}")
+            records = _records(archive, member, sep)
+            at = match_headers(next(records, []), accepted)
+            if missing := [c for c in required if c not in at]:
+                raise ValueError(f"{path}: missing required columns {missing} in {member}")
+            for first, rows in _numbered(records):
+                yield _batch([[path] * len(rows), range(first, first + len(rows)), *_columns(rows, [at.get(n) for n in names])], types)
 
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInArrow(run, ", ".join(["path string", "row_no long", *(f"`{n}` string" for n in names)]))
+    return _found_archives(spark, paths).mapInArrow(run, ", ".join(["path string", "row_no long", *(f"`{n}` string" for n in names)]))
 
 
 def number_lines(rows: DataFrame, name: str = "line_no") -> DataFrame:
@@ -172,9 +240,7 @@ def read_zip_members(spark: SparkSession, paths: str | Sequence[str], sep: str =
 
     ``extrajudicial`` is tested before ``judicial``, since the first name contains the second.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    rows = files.mapInArrow(_zip_rows(None, None, sep, True, password), ROW_SCHEMA)
-    out = _table_from_rows(rows)
+    out = _read_members(spark, paths, None, None, sep, True, password)
     name = F.lower("member")
     return out.withColumn("origem", F.when(name.contains("extrajudicial"), "extrajudicial")
                           .when(name.contains("judicial"), "judicial").otherwise(F.lit(None)))

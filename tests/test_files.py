@@ -152,6 +152,17 @@ def test_reading_an_archive_copies_none_of_it():
         assert _peak_mb(lambda: [b.num_rows for b in read(iter([batch]))]) < 10
 
 
+def test_an_archive_is_read_piece_by_piece(spark, work_dir):
+    with zipfile.ZipFile(f"{work_dir}/a.zip", "w") as zf:
+        zf.writestr("base.csv", "CHAVE;VALOR\r\nA-1;1,00\r\nB-2\r\n")
+        zf.writestr("outra.csv", "VALOR; CHAVE\r\n2,00;C-3\r\n")
+    found = files._found_archives(spark, f"{work_dir}/a.zip")
+    assert [r.content for r in found.collect()] == [None]  # tasks open the path, whatever its size
+    rows = files.read_zip_members(spark, f"{work_dir}/a.zip").select("member", "row_no", "CHAVE", "VALOR")
+    assert sorted(map(tuple, rows.collect())) == [("base.csv", 1, "A-1", "1,00"), ("base.csv", 2, "B-2", None), ("outra.csv", 1, "C-3", "2,00")]
+    assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_zipping_a_route_holds_one_batch_at_a_time(work_dir, monkeypatch):
     monkeypatch.setattr(TaskContext, "get", staticmethod(lambda: SimpleNamespace(partitionId=lambda: 0)))
     frames = (pd.DataFrame({"route": "judicial", "nota": [f"{k}-{n}-" + "x" * 1000 for n in range(1000)]}) for k in range(40))
