@@ -106,3 +106,11 @@ def test_fold_equals_python_for_every_character(spark):
     texts = [("a" + "".join(map(chr, points[k : k + 100])) + "b",) for k in range(0, len(points), 100)]
     df = spark.createDataFrame([*texts, (None,), ("",), (" \u00a0 caf\u00e9 \U0001d400 \uac01 \u338f ",)], "t string").repartition(8)
     assert df.where(~text.fold("t").eqNullSafe(text.fold_unicode("t"))).count() == 0
+
+
+def test_a_date_is_read_in_one_pass(spark):
+    days = {"1/2/2020": "2020-02-01", " 2020-2-1T10:30 ": "2020-02-01", "29/02/2024 1:02:03": "2024-02-29", "29/02/2023": None, "1/1/1900": "1900-01-01",
+            "31/12/1899": None, "2020-01": None, "2020": None, "2020-01-01Tx": None, "1/2/20200": None, "a\n01/02/2020": None, "": None}
+    rows = spark.createDataFrame(list(days.items()), "text string, day string").withColumn("read", parse_date("text").cast("string"))
+    assert {r.text: r.read for r in rows.collect()} == days
+    assert rows._jdf.queryExecution().analyzed().toString().count("regexp") == 1
