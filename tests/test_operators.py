@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from acerto.operators import rules as R
+from acerto.operators.contacts import unpivot_contacts
 from acerto.operators.dedupe import keep_first, keep_latest
 from acerto.operators.joins import digit_ids, missing_from, present_in
 from acerto.operators.routing import route_by_distinct, route_by_membership, route_by_patterns
@@ -124,3 +126,15 @@ def test_routes_by_value_and_block_list_modes(spark):
     listed = spark.createDataFrame([("abc",)], "_id string")
     found = lambda mode: sorted(r.n for r in apply_blocklist(df, listed, "t", mode).collect())
     assert found("exclude") == [1, 3, 4] and found("include") == [2]
+
+
+def test_contacts_are_reduced_by_hashing_before_any_sort(spark):
+    # names, phones and addresses are made up for this test
+    lines = spark.createDataFrame([("1", 2, "Ana", "11999999999", "b@x.example"), ("1", 1, " ", "11999999999", "B@x.example"), ("1", 3, "Eva", "1133334444", None)],
+                                  "d string, n long, name string, phone string, email string")
+    out = unpivot_contacts(lines, "d", "n", [("phone", F.col("phone"))], [("email", F.col("email"))], name=F.col("name"))
+    assert sorted((r.contato, r.nome, r.principal) for r in out.collect()) == [
+        ("1133334444", "Ana", False), ("11999999999", "Ana", True), ("B@x.example", "Ana", False)]
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    *branches, _ = re.split(r"LocalTableScan|Scan ExistingRDD", plan)
+    assert branches and all(re.findall(r"(\w+)Aggregate\(", b)[-1] == "Hash" for b in branches)
